@@ -24,7 +24,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -49,16 +49,20 @@ def rows_of_spark(df) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in df.collect())
 
 
-def rows_of_pandas(pdf: pd.DataFrame, columns) -> Counter:
+def rows_of_pandas(pdf: pd.DataFrame, columns, date_cols=()) -> Counter:
+    pdf = pdf[list(columns)].copy()
+    for c in date_cols:
+        pdf[c] = [None if pd.isna(v) else pd.Timestamp(v).date() for v in pdf[c]]
     out = Counter()
-    for rec in pdf[list(columns)].itertuples(index=False, name=None):
+    for rec in pdf.itertuples(index=False, name=None):
         out[tuple(_norm(None if (x is pd.NaT) else x) for x in rec)] += 1
     return out
 
 
 def assert_same(df, data_dir: str, sql: str) -> None:
     got = rows_of_spark(df)
-    want = rows_of_pandas(duck(data_dir, sql), df.columns)
+    dates = [f.name for f in df.schema.fields if f.dataType.typeName() == "date"]
+    want = rows_of_pandas(duck(data_dir, sql), df.columns, dates)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
