@@ -52,7 +52,13 @@ class Rate:
 
 
 class Limiter:
-    """A per-key admission rule: initial state and one step per request."""
+    """A per-key admission rule: initial state and one step per request.
+
+    For streaming state stores a state is encoded as ``(a, b, log)``: two
+    longs and a list of longs. ``expires`` gives the time after which the
+    state decides every later request exactly as the initial state would,
+    so a store may drop it then; ``None`` means never.
+    """
 
     name = "limiter"
 
@@ -62,6 +68,15 @@ class Limiter:
     def step(self, state: Any, t: int, aux: Any = None) -> tuple[Any, bool]:
         raise NotImplementedError
 
+    def encode(self, state: Any) -> tuple[int | None, int | None, list[int] | None]:
+        return state[0], state[1], None
+
+    def decode(self, a: int | None, b: int | None, log: list[int] | None) -> Any:
+        return (int(a), int(b))
+
+    def expires(self, state: Any) -> int | None:
+        return None
+
 
 class _Scaled:
     """Integer scale for a capacity and a rate: levels in units of 1/(per_us*D)."""
@@ -110,6 +125,12 @@ class TokenBucket(Limiter):
             return (level - s.token, t), True
         return (level, t), False
 
+    def expires(self, state):
+        level, last = state
+        if self.s.per_tick == 0:
+            return None
+        return last + -(-(self.s.cap - level) // self.s.per_tick)
+
 
 class LeakyBucketMeter(Limiter):
     """Starts empty; drains continuously; a request adds one unit if it fits.
@@ -141,6 +162,12 @@ class LeakyBucketMeter(Limiter):
             return (level + s.token, t), True
         return (level, t), False
 
+    def expires(self, state):
+        level, last = state
+        if self.s.per_tick == 0:
+            return None
+        return last + -(-level // self.s.per_tick)
+
 
 class AnchoredWindow(Limiter):
     """Fixed window that opens at the key's first request.
@@ -169,6 +196,9 @@ class AnchoredWindow(Limiter):
             return state, False
         return (start, count + 1), True
 
+    def expires(self, state):
+        return state[0] + self.width
+
 
 class SlidingLog(Limiter):
     """At most ``limit`` admitted requests in any closed span of ``width``.
@@ -198,6 +228,15 @@ class SlidingLog(Limiter):
             return log, True
         return log, False
 
+    def encode(self, state):
+        return None, None, list(state)
+
+    def decode(self, a, b, log):
+        return deque(int(x) for x in (log if log is not None else []))
+
+    def expires(self, state):
+        return state[-1] + self.width if state else None
+
 
 class ClockWindow(Limiter):
     """Fixed windows aligned to the epoch: the first ``limit`` requests of each pass."""
@@ -221,6 +260,9 @@ class ClockWindow(Limiter):
             return state, False
         return (k, state[1] + 1), True
 
+    def expires(self, state):
+        return (state[0] + 1) * self.width - 1
+
 
 class HomeNodeReset(Limiter):
     """Wraps a limiter whose state lives on the key's home node.

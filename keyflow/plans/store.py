@@ -263,7 +263,8 @@ def read_bucketed(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def upsert_snapshot(spark: SparkSession, root: str, updates: DataFrame, buckets: int = UPSERT_BUCKETS) -> str:
+def upsert_snapshot(spark: SparkSession, root: str, updates: DataFrame, buckets: int = UPSERT_BUCKETS,
+                    version_path: str | None = None) -> str:
     """Merge newer puts into a bucketed snapshot table as upserts.
 
     Only the buckets the updates touch are read and merged (the later of
@@ -271,15 +272,19 @@ def upsert_snapshot(spark: SparkSession, root: str, updates: DataFrame, buckets:
     a new version that holds just those buckets, and readers take every
     bucket from its newest version. Untouched buckets are neither read nor
     rewritten, nothing is deleted, and merging the same updates again gives
-    the same content.
+    the same content. A table with no version yet starts empty.
     """
     upd = snapshot_of(updates).withColumn("bucket", _bucket(buckets=buckets))
     touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
     if not touched:
         return sinks.current_path(spark, root) or root
-    current = read_bucketed(spark, root).filter(F.col("bucket").isin(touched))
-    merged = kvlog.latest(current.unionByName(upd), values=("value", "seq", "put_ts", "bucket"))
-    return sinks.publish(merged.select(*SNAPSHOT_COLUMNS, "bucket"), root, partition_by=["bucket"])
+    if sinks.current_path(spark, root) is None:
+        merged = upd
+    else:
+        current = read_bucketed(spark, root).filter(F.col("bucket").isin(touched))
+        merged = kvlog.latest(current.unionByName(upd), values=("value", "seq", "put_ts", "bucket"))
+    return sinks.publish(merged.select(*SNAPSHOT_COLUMNS, "bucket"), root, partition_by=["bucket"],
+                         path=version_path)
 
 
 def kv_snapshot_upsert(spark: SparkSession, data_dir: str, base_generation: int = RESTORED_GENERATIONS) -> DataFrame:

@@ -46,9 +46,13 @@ def new_version_path(root: str) -> str:
     return f"{root}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``root``; returns its path."""
-    path = new_version_path(root)
+def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (), path: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``; returns its path.
+
+    ``path`` names the version folder (below ``root``, starting ``v-``)
+    instead of a time-stamped one.
+    """
+    path = path or new_version_path(root)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
