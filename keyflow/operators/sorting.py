@@ -50,11 +50,14 @@ def range_splits(keyed: DataFrame, key: str, buckets: int) -> list[float]:
 
 
 def with_positions(df: DataFrame, value: str, identity: Sequence[str], groups: Sequence[str] = (),
-                   buckets: int | None = None, out: str = "position") -> DataFrame:
+                   buckets: int | None = None, out: str = "position", range_out: str | None = None) -> DataFrame:
     """Adds ``out``: 1-based place of each row in ascending ``value`` order within ``groups``.
 
     Positions run 1..n per group without gaps; equal values take consecutive
     positions. ``identity`` columns identify a row (they only spread ties).
+    With ``range_out``, each row also keeps the number of its value range:
+    ranges hold consecutive positions, and all rows of a range sit in the
+    same partition of the result.
     """
     spark = df.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -70,12 +73,26 @@ def with_positions(df: DataFrame, value: str, identity: Sequence[str], groups: S
         offsets = F.broadcast(offsets)
     inside = Window.partitionBy(*groups, "_b").orderBy("_k")
     ranked = bucketed.withColumn("_rn", F.row_number().over(inside))
-    return (ranked.join(offsets, [*groups, "_b"])
-            .withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint"))
-            .drop("_k", "_b", "_rn", "_off"))
+    result = (ranked.join(offsets, [*groups, "_b"])
+              .withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint")))
+    if range_out:
+        result = result.withColumnRenamed("_b", range_out)
+    return result.drop("_k", "_b", "_rn", "_off")
 
 
-def write_in_order(df: DataFrame, path: str, order_col: str = "position", files: int | None = None) -> None:
-    """Write ``df`` so that reading its part files in name order gives ``order_col`` ascending."""
+def write_in_order(df: DataFrame, path: str, order_col: str = "position", range_col: str | None = None,
+                   files: int | None = None) -> None:
+    """Write ``df`` so that reading its files in path order gives ``order_col`` ascending.
+
+    With ``range_col`` (the ranges of :func:`with_positions`), each range goes
+    to its own folder ``<range_col>=000042`` as one sorted file, with no
+    further shuffle or sampling pass. Otherwise the rows are range-partitioned
+    on ``order_col`` first, which samples the input once more.
+    """
+    if range_col:
+        padded = F.lpad(F.col(range_col).cast("string"), 6, "0")
+        (df.withColumn(range_col, padded).sortWithinPartitions(range_col, order_col)
+         .write.mode("errorifexists").partitionBy(range_col).parquet(path))
+        return
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df.repartitionByRange(n, order_col).sortWithinPartitions(order_col).write.mode("errorifexists").parquet(path)
