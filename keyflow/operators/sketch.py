@@ -6,10 +6,16 @@ map-side partial aggregate of each task holds at most ``width * depth`` keys
 whatever the data volume; two sketches of the same shape merge by union and
 sum; point estimates are an equi-join on the cell followed by a ``min``.
 
-Cell ``(r, b)`` counts the rows whose item hashes to bucket ``b`` in row ``r``:
-``b = md5_u32(str(r) + ':' + item) mod width``. Hashing the row number with the
-item makes the rows independent, and the seedless hash makes sketches built
-by different jobs mergeable.
+Cell ``(r, b)`` counts the rows whose item hashes to bucket ``b`` in row ``r``.
+Two cell hashes are offered, both taking the row number with the item so the
+rows are independent:
+
+* ``md5`` (default): ``b = md5_u32(str(r) + ':' + item) mod width``. Any engine
+  with MD5 can rebuild or probe such a sketch, so it is the choice for sketch
+  tables that are published, merged or compared elsewhere.
+* ``xxhash64``: ``b = pmod(xxhash64(r, item), width)``, Spark's built-in
+  64-bit hash with its fixed seed, several times cheaper per cell. Sketches
+  built this way merge with each other, but only Spark can probe them.
 """
 
 from __future__ import annotations
@@ -26,32 +32,46 @@ from pyspark.sql import types as T
 from keyflow.functions.hashing import md5_u32
 
 
+CELL_HASHES = ("md5", "xxhash64")
+
+
 @dataclass(frozen=True)
 class SketchShape:
     width: int
     depth: int
+    cell_hash: str = "md5"
 
     def __post_init__(self) -> None:
         if self.width < 1 or self.depth < 1:
             raise ValueError("sketch width and depth must be positive")
+        if self.cell_hash not in CELL_HASHES:
+            raise ValueError(f"cell_hash must be one of {CELL_HASHES}")
 
     @staticmethod
-    def from_error(eps: float, confidence: float) -> SketchShape:
+    def from_error(eps: float, confidence: float, cell_hash: str = "md5") -> SketchShape:
         """Width ``ceil(e / eps)`` and depth ``ceil(ln(1 / (1 - confidence)))``."""
         if not 0 < eps < 1 or not 0 < confidence < 1:
             raise ValueError("eps and confidence must lie strictly between 0 and 1")
-        return SketchShape(math.ceil(math.e / eps), math.ceil(math.log(1.0 / (1.0 - confidence))))
+        return SketchShape(math.ceil(math.e / eps), math.ceil(math.log(1.0 / (1.0 - confidence))), cell_hash)
 
 
-def cell_bucket(row_idx: Column, item: Column, width: int) -> Column:
+def cell_bucket(row_idx: Column, item: Column, width: int, cell_hash: str = "md5") -> Column:
     """Bucket of ``item`` in sketch row ``row_idx``."""
+    if cell_hash == "xxhash64":
+        return F.pmod(F.xxhash64(row_idx, item), F.lit(width)).cast("int")
     return F.pmod(md5_u32(F.concat(row_idx.cast("string"), F.lit(":"), item)), F.lit(width)).cast("int")
 
 
 def _exploded(df: DataFrame, item_col: str, shape: SketchShape, keep: Sequence[str]) -> DataFrame:
+    """One row per (input row, sketch row) with its cell; rows with a null item are dropped.
+
+    Build and estimate share this step, so when both start from the same
+    counts their plans agree and the counts are computed once.
+    """
     rows = F.explode(F.sequence(F.lit(0), F.lit(shape.depth - 1))).alias("row_idx")
-    out = df.select(*keep, F.col(item_col).alias("_item"), rows)
-    return out.withColumn("bucket", cell_bucket(F.col("row_idx"), F.col("_item"), shape.width))
+    src = df.filter(F.col(item_col).isNotNull())
+    out = src.select(*keep, F.col(item_col).alias("_item"), rows)
+    return out.withColumn("bucket", cell_bucket(F.col("row_idx"), F.col("_item"), shape.width, shape.cell_hash))
 
 
 def build(df: DataFrame, item_col: str, shape: SketchShape, groups: Sequence[str] = (),
@@ -62,12 +82,22 @@ def build(df: DataFrame, item_col: str, shape: SketchShape, groups: Sequence[str
     Rows with a null item are ignored.
     """
     keep = list(groups) + ([weight_col] if weight_col else [])
-    src = df.filter(F.col(item_col).isNotNull())
-    cells = _exploded(src, item_col, shape, keep)
+    cells = _exploded(df, item_col, shape, keep)
     weight = F.sum(weight_col).cast("bigint") if weight_col else F.count(F.lit(1))
     return cells.groupBy(*groups, "row_idx", "bucket").agg(weight.alias("cnt"))
 
 
+def build_from_counts(counts: DataFrame, item_col: str, count_col: str, shape: SketchShape,
+                      groups: Sequence[str] = ()) -> DataFrame:
+    """Sketch table from exact per-item counts ``(groups…, item, count)``.
+
+    Equal to :func:`build` over the rows the counts were taken from, but the
+    cell hash runs once per distinct item and sketch row instead of once per
+    input row; under a Zipf-like item mix that is far fewer hashes.
+    """
+    return build(counts, item_col, shape, groups, weight_col=count_col)
+
+
 def merge(*sketches: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Cell-wise sum of sketches of the same shape."""
     if not sketches:
@@ -79,15 +109,17 @@ def merge(*sketches: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def estimate(sketch: DataFrame, items: DataFrame, item_col: str, shape: SketchShape,
-             groups: Sequence[str] = (), est_col: str = "est") -> DataFrame:
+             groups: Sequence[str] = (), est_col: str = "est", carry: Sequence[str] = ()) -> DataFrame:
     """Point estimate (minimum over the sketch rows) for each row of ``items``.
 
-    ``items`` should hold each (group, item) once. An item none of whose cells
-    was hit gets 0.
+    ``items`` should hold each (group, item) once; null items get no row. An
+    item none of whose cells was hit gets 0. ``carry`` columns of ``items`` (one value per item, such as
+    its exact count) are passed through; when the sketch was built from the
+    same counts, both sides then share one plan and its shuffle is reused.
     """
-    probes = _exploded(items, item_col, shape, list(groups))
+    probes = _exploded(items, item_col, shape, [*groups, *carry])
     joined = probes.join(sketch, on=[*groups, "row_idx", "bucket"], how="left")
-    return (joined.groupBy(*groups, "_item")
+    return (joined.groupBy(*groups, "_item", *carry)
             .agg(F.min(F.coalesce(F.col("cnt"), F.lit(0))).cast("bigint").alias(est_col))
             .withColumnRenamed("_item", item_col))
 

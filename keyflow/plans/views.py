@@ -111,13 +111,14 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, item, views FROM r WHERE ran
 """
 
 
-def leaderboard_shape() -> SketchShape:
-    return SketchShape.from_error(LEADERBOARD_EPS, LEADERBOARD_CONFIDENCE)
+def leaderboard_shape(cell_hash: str = "md5") -> SketchShape:
+    return SketchShape.from_error(LEADERBOARD_EPS, LEADERBOARD_CONFIDENCE, cell_hash)
 
 
 def cms_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-Min sketch table of item views (eps 1e-5, confidence 0.9999)."""
-    return sketch.build(_views(spark, data_dir), "item", leaderboard_shape())
+    counts = item_views(_views(spark, data_dir))
+    return sketch.build_from_counts(counts, "item", "views", leaderboard_shape())
 
 
 CMS_BUILD_SQL = """
@@ -136,8 +137,8 @@ def cms_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     views = _views(spark, data_dir)
     cut = utc_timestamp(MERGE_SPLIT_AT)
     shape = leaderboard_shape()
-    first = sketch.build(views.filter(F.col("viewed_at") < cut), "item", shape)
-    second = sketch.build(views.filter(F.col("viewed_at") >= cut), "item", shape)
+    first = sketch.build_from_counts(item_views(views.filter(F.col("viewed_at") < cut)), "item", "views", shape)
+    second = sketch.build_from_counts(item_views(views.filter(F.col("viewed_at") >= cut)), "item", "views", shape)
     return sketch.merge(first, second)
 
 
@@ -145,10 +146,12 @@ def cms_estimate(spark: SparkSession, data_dir: str, eps: float = 0.002,
                  confidence: float = 0.99) -> DataFrame:
     """Per distinct item, its estimate from a small sketch (never below the truth)."""
     views = _views(spark, data_dir)
-    shape = SketchShape.from_error(eps, confidence)
-    cells = sketch.build(views, "item", shape)
-    items = views.select("item").distinct()
-    return sketch.estimate(cells, items, "item", shape, est_col="est_views")
+    # The sketch lives only inside this job, so the cheaper in-engine cell hash serves.
+    shape = SketchShape.from_error(eps, confidence, "xxhash64")
+    counts = item_views(views)
+    cells = sketch.build_from_counts(counts, "item", "views", shape)
+    est = sketch.estimate(cells, counts, "item", shape, est_col="est_views", carry=["views"])
+    return est.select("item", "est_views")
 
 
 def cms_error_audit(spark: SparkSession, data_dir: str, width: int = 512, depth: int = 4) -> DataFrame:
@@ -156,10 +159,9 @@ def cms_error_audit(spark: SparkSession, data_dir: str, width: int = 512, depth:
     views = _views(spark, data_dir)
     shape = SketchShape(width, depth)
     exact = item_views(views)
-    est = sketch.estimate(sketch.build(views, "item", shape), exact.select("item"), "item", shape,
-                          est_col="est_views")
-    return (exact.join(est, "item")
-            .select("item", "views", "est_views", (F.col("est_views") - F.col("views")).alias("over")))
+    cells = sketch.build_from_counts(exact, "item", "views", shape)
+    est = sketch.estimate(cells, exact, "item", shape, est_col="est_views", carry=["views"])
+    return est.select("item", "views", "est_views", (F.col("est_views") - F.col("views")).alias("over"))
 
 
 CMS_ERROR_AUDIT_SQL = """
@@ -177,20 +179,24 @@ SELECT item, views, est_views, est_views - views AS over FROM exact JOIN e USING
 def topk_items_approx(spark: SparkSession, data_dir: str, k: int = LEADERBOARD_K) -> DataFrame:
     """Leaderboard of the k items with the highest sketch estimates (eps 1e-5, conf 0.9999)."""
     views = _views(spark, data_dir)
-    shape = leaderboard_shape()
-    cells = sketch.build(views, "item", shape)
-    est = sketch.estimate(cells, views.select("item").distinct(), "item", shape, est_col="est_views")
+    # The sketch is probed only inside this job, so the cheaper in-engine cell hash serves.
+    shape = leaderboard_shape("xxhash64")
+    counts = item_views(views)
+    cells = sketch.build_from_counts(counts, "item", "views", shape)
+    est = sketch.estimate(cells, counts, "item", shape, est_col="est_views", carry=["views"])
     return frequency.top_k(est, k, "est_views", ["item"]).select(
         F.col("rank").cast("int"), "item", "est_views")
 
 
 def windowed_topk_items_approx(spark: SparkSession, data_dir: str, k: int = WINDOW_K) -> DataFrame:
     """Hourly top k items ranked by a fresh sketch per window (eps 1e-5, conf 0.9999)."""
-    views = _views(spark, data_dir).withColumn("window_start", utc_floor("viewed_at", US_PER_HOUR))
-    shape = leaderboard_shape()
-    cells = sketch.build(views, "item", shape, groups=["window_start"])
-    items = views.select("window_start", "item").distinct()
-    est = sketch.estimate(cells, items, "item", shape, groups=["window_start"], est_col="est_views")
+    # The explicit null filter equals the one the join would infer on the
+    # sketch side only, so both sides keep one plan and share its shuffle.
+    counts = windowed_item_views(_views(spark, data_dir)).filter(F.col("window_start").isNotNull())
+    shape = leaderboard_shape("xxhash64")
+    cells = sketch.build_from_counts(counts, "item", "views", shape, groups=["window_start"])
+    est = sketch.estimate(cells, counts, "item", shape, groups=["window_start"], est_col="est_views",
+                          carry=["views"])
     ranked = frequency.top_k_per_group(est, ["window_start"], k, "est_views", ["item"])
     return ranked.select("window_start", F.col("rank").cast("int"), "item", "est_views")
 

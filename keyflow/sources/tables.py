@@ -70,18 +70,22 @@ def split_on_null(df: DataFrame, id_col: str, required: str) -> Split:
 
 
 def unique_requests(df: DataFrame) -> DataFrame:
-    """Requests once per request_id with a client key (the unit every limiter decides)."""
-    return once_per_id(df, "request_id").filter(F.col("client_key").isNotNull())
+    """Requests once per request_id with a client key (the unit every limiter decides).
+
+    Copies are identical rows, so the null filter runs before the shuffle and
+    reaches the Parquet scan.
+    """
+    return once_per_id(df.filter(F.col("client_key").isNotNull()), "request_id")
 
 
 def unique_views(df: DataFrame) -> DataFrame:
     """Views once per view_id with an item (the unit every counter counts)."""
-    return once_per_id(df.select("view_id", "item", "viewed_at"), "view_id").filter(F.col("item").isNotNull())
+    return once_per_id(df.select("view_id", "item", "viewed_at").filter(F.col("item").isNotNull()), "view_id")
 
 
 def unique_puts(df: DataFrame) -> DataFrame:
     """Puts once per seq with a key (the put log a store replays)."""
-    return once_per_id(df, "seq").filter(F.col("key").isNotNull())
+    return once_per_id(df.filter(F.col("key").isNotNull()), "seq")
 
 
 def unique_probes(df: DataFrame) -> DataFrame:
