@@ -40,6 +40,25 @@ def latest(puts: DataFrame, key: str = "key", order: Sequence[str] = PUT_ORDER,
     return puts.groupBy(key).agg(best).select(key, *[F.col(f"_best.{v}").alias(prefix + v) for v in values])
 
 
+def read_amplification(probes: DataFrame, puts: DataFrame, key: str = "key",
+                       generation: str = "generation") -> DataFrame:
+    """Adds ``found_in_generation`` and ``generations_read`` to each probe.
+
+    A lookup reads flush generations from the newest down and stops at the
+    first that holds the key, so a key whose newest put lies in generation
+    ``g`` costs ``G - g + 1`` reads, ``G`` being the newest generation of the
+    log; a key in no generation costs all ``G``. Generations are numbered
+    1..G without gaps. The per-key newest generation is an aggregation with a
+    map-side partial step, so a much-written key is one row per task before
+    the shuffle; ``G`` is a scalar subquery.
+    """
+    newest = puts.groupBy(key).agg(F.max(generation).cast("bigint").alias("found_in_generation"))
+    top = newest.select(F.max("found_in_generation")).scalar()
+    # An absent key counts as found in generation 1: all G generations are read.
+    reads = top - F.coalesce(F.col("found_in_generation"), F.lit(1)) + F.lit(1)
+    return probes.join(newest, key, "left").withColumn("generations_read", reads.cast("bigint"))
+
+
 def lookup(probes: DataFrame, snapshot: DataFrame, key: str = "key") -> DataFrame:
     """Left join of probes to a snapshot on the exact key; absent keys give nulls."""
     return probes.join(snapshot, key, "left")

@@ -189,6 +189,30 @@ SELECT key, count(*) AS puts, count(DISTINCT value) AS distinct_values, min(put_
 """
 
 
+def kv_read_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key probe: the newest generation holding its key and the generations a lookup reads.
+
+    A newest-first lookup stops at the first generation holding the key, so
+    keys last written long ago, and absent keys, cost the most reads; the
+    figures show where compaction pays.
+    """
+    asked = probes(spark, data_dir).select("probe_id", "key")
+    return kvlog.read_amplification(asked, puts(spark, data_dir)).select(
+        "probe_id", "key", "found_in_generation", "generations_read")
+
+
+KV_READ_AMPLIFICATION_SQL = """
+WITH p AS (SELECT DISTINCT seq, key, generation FROM put_log WHERE key IS NOT NULL),
+     k AS (SELECT key, max(generation) AS found_in_generation FROM p GROUP BY key),
+     g AS (SELECT max(generation) AS top FROM p),
+     q AS (SELECT DISTINCT probe_id, key FROM key_probes)
+SELECT q.probe_id, q.key, k.found_in_generation,
+       CASE WHEN k.found_in_generation IS NULL THEN g.top ELSE g.top - k.found_in_generation + 1 END
+         AS generations_read
+FROM q LEFT JOIN k ON q.key = k.key CROSS JOIN g
+"""
+
+
 def kv_prefix_scan(spark: SparkSession, data_dir: str, prefix: str = PREFIX) -> DataFrame:
     """Current values of the keys starting with ``prefix`` (UTF-8 bytes), in key order.
 

@@ -18,6 +18,7 @@ from tests.oracle import assert_same, rows_of_spark
     (store.kv_changed_keys, store.KV_CHANGED_KEYS_SQL),
     (store.kv_generation_stats, store.KV_GENERATION_STATS_SQL),
     (store.kv_key_history, store.KV_KEY_HISTORY_SQL),
+    (store.kv_read_amplification, store.KV_READ_AMPLIFICATION_SQL),
     (store.kv_prefix_scan, store.KV_PREFIX_SCAN_SQL),
     (store.put_log_clean, store.PUT_LOG_CLEAN_SQL),
     (store.kv_sorted_snapshot, store.KV_SNAPSHOT_SQL),
@@ -31,6 +32,21 @@ def test_odd_tables(spark, data_root):
     odd = f"{data_root}/odd"
     assert_same(store.kv_snapshot(spark, odd), odd, store.KV_SNAPSHOT_SQL)
     assert_same(store.kv_lookup_as_of(spark, odd), odd, store.KV_LOOKUP_AS_OF_SQL)
+    assert_same(store.kv_read_amplification(spark, odd), odd, store.KV_READ_AMPLIFICATION_SQL)
+
+
+def test_read_amplification_small_log(spark):
+    # Made-up log: "a" rewritten in generations 1 and 3, "b" only in 1, a
+    # repeated put, and probes for a missing key, a null key and a key that
+    # differs only by case.
+    puts = spark.createDataFrame(
+        [(1, "a", 1), (2, "b", 1), (3, "a", 3), (3, "a", 3), (4, "c", 2)],
+        "seq long, key string, generation long").dropDuplicates(["seq"])
+    asked = spark.createDataFrame(
+        [(10, "a"), (11, "b"), (12, "zz"), (13, None), (14, "A"), (15, "c")], "probe_id long, key string")
+    got = {r["probe_id"]: (r["found_in_generation"], r["generations_read"])
+           for r in kvlog.read_amplification(asked, puts).collect()}
+    assert got == {10: (3, 1), 11: (1, 3), 12: (None, 3), 13: (None, 3), 14: (None, 3), 15: (2, 2)}
 
 
 def test_prefix_scan_pushes_filter(spark, sf001):
