@@ -88,6 +88,7 @@ def hot_clients_daily(spark: SparkSession, data_dir: str, phi: float = 0.01) ->
     reqs = once_per_id(api_requests(spark, data_dir).select("request_id", "client_key", "ts"), "request_id")
     per = frequency.count_by(reqs.withColumn("day", utc_day("ts")), ["day", "client_key"], "requests")
     totals = per.groupBy("day").agg(F.sum("requests").alias("_total"))
+    # One row per UTC day: its size follows the time span, never the request volume.
     joined = per.filter(F.col("client_key").isNotNull()).join(F.broadcast(totals), "day")
     return (joined.filter(frequency.reaches_share(F.col("requests"), phi, F.col("_total")))
             .select("day", "client_key", "requests", (F.col("requests") / F.col("_total")).alias("share")))
