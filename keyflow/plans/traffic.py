@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import US_PER_MINUTE, US_PER_SECOND, micros, utc_day
-from keyflow.operators import admission, frequency, shaping
+from keyflow.operators import admission, bucket_scan, frequency, shaping
 from keyflow.operators.admission import (AnchoredWindow, ClockWindow, LeakyBucketMeter, Rate, SlidingLog,
                                          TokenBucket)
 from keyflow.session import table_root
@@ -137,14 +137,19 @@ def _decide(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return admission.fold_decisions(requests(spark, data_dir), {"admitted": lim})
 
 
+def _bucket_decide(spark: SparkSession, data_dir: str, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    # Bucket limiters spread a hot client over its time chunks.
+    return bucket_scan.bucket_decisions(requests(spark, data_dir), limiters()[name], keep=keep)
+
+
 def token_bucket_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token bucket (capacity 5, 1 token per 60 s, starts full) decision per request."""
-    return _decide(spark, data_dir, "token_bucket")
+    return _bucket_decide(spark, data_dir, "token_bucket")
 
 
 def leaky_bucket_meter_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaky bucket meter (capacity 5, drains 1 per 60 s, starts empty) decision per request."""
-    return _decide(spark, data_dir, "leaky_bucket_meter")
+    return _bucket_decide(spark, data_dir, "leaky_bucket_meter")
 
 
 def fixed_window_anchored_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +241,7 @@ def token_bucket_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denied_by_client_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and token bucket denials per client and UTC day (one pass, no daily reset)."""
-    dec = admission.fold_decisions(requests(spark, data_dir), {"admitted": token_bucket()}, keep=["ts"])
+    dec = _bucket_decide(spark, data_dir, "token_bucket", keep=("ts",))
     return (dec.withColumn("day", utc_day("ts")).groupBy("client_key", "day")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.sum(F.when(F.col("admitted"), 0).otherwise(1)).cast("bigint").alias("denied")))
