@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions.timecols import US_PER_MINUTE, micros
-from keyflow.operators.admission import LeakyBucketMeter, TokenBucket, fold_decisions
+from keyflow.operators.admission import LeakyBucketMeter, TokenBucket
 
 DEFAULT_CHUNK_US = 10 * US_PER_MINUTE
 # Keys with at least this many requests are cut into time chunks.
@@ -139,13 +139,16 @@ _SUMMARY = T.StructType([
 def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key: str = "client_key",
                      ts: str = "ts", id_col: str = "request_id", keep: Sequence[str] = (),
                      out: str = "admitted", chunk_us: int = DEFAULT_CHUNK_US,
-                     hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                     hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
+                     level_out: str | None = None) -> DataFrame:
     """Decision of ``bucket`` for every row, per ``key`` in order of (``ts``, ``id_col``).
 
     Same result as :func:`keyflow.operators.admission.fold_decisions` with this
     one limiter; hot keys are computed over ``chunk_us`` time chunks. Output:
-    ``id_col``, ``key``, the ``keep`` columns and ``out``. Rows with a null key
-    should be removed before.
+    ``id_col``, ``key``, the ``keep`` columns and ``out``, plus with
+    ``level_out`` the bucket level right after each decision (in the
+    limiter's integer units, see ``bucket.s``). Rows with a null key should
+    be removed before.
     """
     if chunk_us <= 0 or hot_rows < 1 or max_hot_keys < 1:
         raise ValueError("chunk, hot_rows and max_hot_keys must be positive")
@@ -156,9 +159,11 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     total = counts.select(F.sum("_n")).scalar()
     threshold = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
     hot = counts.filter(F.col("_n") >= threshold).select(key, F.lit(True).alias("_hot"))
+    marker_cols = [F.lit(None).cast("bigint").alias("_level"), F.lit(None).cast("bigint").alias("_last")]
     if hot.isEmpty():
-        # No hot key: one ordered fold per key is the whole job.
-        return fold_decisions(df, {out: bucket}, key=key, ts=ts, id_col=id_col, keep=keep)
+        # No hot key: every key is one group, folded once.
+        whole = base.withColumn("_chunk", F.lit(WHOLE_KEY)).select("*", F.lit(1).alias("_kind"), *marker_cols)
+        return _final_pass(whole, bucket, key, id_col, passthrough, out, level_out)
     src = (base.join(F.broadcast(hot), key, "left")
            .withColumn("_chunk", F.when(F.col("_hot"), F.floor(F.col("_t") / F.lit(chunk_us)))
                        .otherwise(F.lit(WHOLE_KEY)).cast("bigint"))
@@ -225,15 +230,22 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
 
     # 3. Concrete fold of each chunk from its true start (a marker row sorted
     # first in its group); a whole key, with no marker, starts fresh.
-    marked = (src.withColumn("_kind", F.lit(1)).withColumn("_level", F.lit(None).cast("bigint"))
-              .withColumn("_last", F.lit(None).cast("bigint")))
+    marked = src.select("*", F.lit(1).alias("_kind"), *marker_cols)
     markers = starts.select(
         *[F.lit(None).cast(src.schema[c].dataType).alias(c) if c != key else F.col(key) for c in passthrough],
         F.lit(None).cast("bigint").alias("_t"), "_chunk", F.lit(0).alias("_kind"), "_level", "_last")
-    both = (marked.unionByName(markers).repartition(key, "_chunk")
-            .sortWithinPartitions(key, "_chunk", "_kind", "_t", id_col))
-    in_fields = {f.name: f for f in src.schema.fields}
-    out_schema = T.StructType([in_fields[c] for c in passthrough] + [T.StructField(out, T.BooleanType(), False)])
+    return _final_pass(marked.unionByName(markers), bucket, key, id_col, passthrough, out, level_out)
+
+
+def _final_pass(rows: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key: str, id_col: str,
+                passthrough: list[str], out: str, level_out: str | None) -> DataFrame:
+    """Fold every (key, chunk) group in order, starting from its marker's state or afresh."""
+    both = rows.repartition(key, "_chunk").sortWithinPartitions(key, "_chunk", "_kind", "_t", id_col)
+    in_fields = {f.name: f for f in rows.schema.fields}
+    out_fields = [in_fields[c] for c in passthrough] + [T.StructField(out, T.BooleanType(), False)]
+    if level_out:
+        out_fields.append(T.StructField(level_out, T.LongType(), False))
+    out_schema = T.StructType(out_fields)
     # Marker rows hold nulls, which turn integer columns of a batch into floats.
     integral = [c for c in passthrough if isinstance(in_fields[c].dataType, T.IntegralType)]
 
@@ -243,6 +255,7 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
         for pdf in batches:
             cols = [pdf[c].tolist() for c in (key, "_chunk", "_kind", "_level", "_last", "_t")]
             decided = []
+            levels = []
             for k, ch, kind, lv, ls, t in zip(*cols):
                 if (k, ch) != cur:
                     cur, state = (k, ch), None
@@ -251,12 +264,33 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
                     continue
                 state, ok = bucket.step(state, int(t))
                 decided.append(ok)
-            rows = pdf[pdf["_kind"] == 1]
-            if len(rows):
-                res = rows[passthrough].copy()
+                levels.append(state[0])
+            data = pdf[pdf["_kind"] == 1]
+            if len(data):
+                res = data[passthrough].copy()
                 for c in integral:
                     res[c] = res[c].astype("Int64")
                 res[out] = decided
+                if level_out:
+                    res[level_out] = levels
                 yield res
 
     return both.mapInPandas(decide, out_schema)
+
+
+def bucket_final_state(df: DataFrame, bucket: TokenBucket, key: str = "client_key", ts: str = "ts",
+                       id_col: str = "request_id", **chunking) -> DataFrame:
+    """Token bucket state of each key after its last request.
+
+    One row per key: key, ``last_ts``, ``tokens`` (level right after the last
+    decision, without later refill), ``requests`` and ``admitted``. Built from
+    the per-request decisions and levels by an aggregation with a map-side
+    partial step, so a hot key costs no more than any other.
+    """
+    dec = bucket_decisions(df, bucket, key=key, ts=ts, id_col=id_col, keep=(ts,), level_out="_level", **chunking)
+    order = F.struct(F.col(ts), F.col(id_col))
+    return dec.groupBy(key).agg(
+        F.max(ts).alias("last_ts"),
+        (F.max_by("_level", order) / F.lit(float(bucket.s.unit))).alias("tokens"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.col("admitted").cast("bigint")).alias("admitted"))

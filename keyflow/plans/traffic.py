@@ -234,7 +234,7 @@ SELECT client_key, count(*) AS requests, max(burst) AS peak_10min FROM b GROUP B
 
 def token_bucket_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each client's final token bucket state for a later run to resume from."""
-    state = admission.fold_final_state(requests(spark, data_dir), token_bucket())
+    state = bucket_scan.bucket_final_state(requests(spark, data_dir), token_bucket())
     root = table_root(spark, "token_bucket_state", data_dir)
     return spark.read.parquet(sinks.publish(state, root))
 

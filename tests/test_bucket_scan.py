@@ -80,3 +80,21 @@ def test_only_hot_keys_are_chunked(spark, sf001):
     assert plain.count() == reqs.count()
     with pytest.raises(TypeError):
         bucket_scan.bucket_decisions(reqs, admission.SlidingLog(10, 60 * US_PER_SECOND))
+
+
+@pytest.mark.parametrize("hot_rows", [1, 100_000])
+def test_final_state_equals_ordered_fold(spark, sf001, hot_rows):
+    reqs = traffic.requests(spark, sf001)
+    bucket = BUCKETS["token"]
+    want = {r["client_key"]: tuple(r) for r in admission.fold_final_state(reqs, bucket).collect()}
+    got = {r["client_key"]: (r["client_key"], r["last_ts"], r["tokens"], r["requests"], r["admitted"])
+           for r in bucket_scan.bucket_final_state(reqs, bucket, chunk_us=60 * US_PER_SECOND,
+                                                   hot_rows=hot_rows).collect()}
+    assert got == want
+
+
+def test_levels_follow_decisions(spark, sf001):
+    reqs = traffic.requests(spark, sf001)
+    bucket = BUCKETS["token"]
+    dec = bucket_scan.bucket_decisions(reqs, bucket, level_out="level", hot_rows=50)
+    assert dec.filter((F.col("level") < 0) | (F.col("level") > bucket.s.cap)).count() == 0
