@@ -106,6 +106,10 @@ class _Algebra:
     def identity(self) -> list[Piece]:
         return [(0, self.cap, False, 0)]
 
+    def fresh(self) -> list[Piece]:
+        """The map of a reset: every start level becomes the initial level."""
+        return [(0, self.cap, True, self.initial_level)]
+
     def elapse(self, pieces: list[Piece], dt: int) -> list[Piece]:
         a = dt * self.per_tick if dt > 0 else 0
         if a == 0:
@@ -125,36 +129,29 @@ class _Algebra:
         return max(0, level - a) if self.leaky else min(self.cap, level + a)
 
 
-_SUMMARY = T.StructType([
-    T.StructField("_chunk", T.LongType()),
-    T.StructField("first_us", T.LongType()),
-    T.StructField("last_us", T.LongType()),
-    T.StructField("lo", T.ArrayType(T.LongType())),
-    T.StructField("hi", T.ArrayType(T.LongType())),
-    T.StructField("const", T.ArrayType(T.BooleanType())),
-    T.StructField("c", T.ArrayType(T.LongType())),
-])
-
-
 def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key: str = "client_key",
                      ts: str = "ts", id_col: str = "request_id", keep: Sequence[str] = (),
                      out: str = "admitted", chunk_us: int = DEFAULT_CHUNK_US,
                      hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
-                     level_out: str | None = None) -> DataFrame:
+                     level_out: str | None = None, reset_col: str | None = None) -> DataFrame:
     """Decision of ``bucket`` for every row, per ``key`` in order of (``ts``, ``id_col``).
 
     Same result as :func:`keyflow.operators.admission.fold_decisions` with this
     one limiter; hot keys are computed over ``chunk_us`` time chunks. Output:
     ``id_col``, ``key``, the ``keep`` columns and ``out``, plus with
     ``level_out`` the bucket level right after each decision (in the
-    limiter's integer units, see ``bucket.s``). Rows with a null key should
-    be removed before.
+    limiter's integer units, see ``bucket.s``). With ``reset_col``, a key's
+    bucket starts afresh whenever that column differs from the key's previous
+    row (as :class:`keyflow.operators.admission.HomeNodeReset` does). Rows
+    with a null key should be removed before.
     """
     if chunk_us <= 0 or hot_rows < 1 or max_hot_keys < 1:
         raise ValueError("chunk, hot_rows and max_hot_keys must be positive")
     alg = _Algebra(bucket)
+    resets = reset_col is not None
     passthrough = [id_col, key] + [c for c in keep if c not in (id_col, key)]
-    base = df.select(*passthrough, micros(ts).alias("_t"))
+    aux = F.col(reset_col) if resets else F.lit(None).cast("string")
+    base = df.select(*passthrough, micros(ts).alias("_t"), aux.alias("_aux"))
     counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.select(F.sum("_n")).scalar()
     threshold = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
@@ -163,57 +160,74 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     if hot.isEmpty():
         # No hot key: every key is one group, folded once.
         whole = base.withColumn("_chunk", F.lit(WHOLE_KEY)).select("*", F.lit(1).alias("_kind"), *marker_cols)
-        return _final_pass(whole, bucket, key, id_col, passthrough, out, level_out)
+        return _final_pass(whole, bucket, key, id_col, passthrough, out, level_out, resets)
     src = (base.join(F.broadcast(hot), key, "left")
            .withColumn("_chunk", F.when(F.col("_hot"), F.floor(F.col("_t") / F.lit(chunk_us)))
                        .otherwise(F.lit(WHOLE_KEY)).cast("bigint"))
            .drop("_hot"))
     key_field = src.schema[key]
+    aux_type = src.schema["_aux"].dataType
 
     # 1. Symbolic fold of each chunk.
-    summary_schema = T.StructType([key_field, *_SUMMARY.fields])
+    summary_schema = T.StructType([
+        key_field,
+        T.StructField("_chunk", T.LongType()),
+        T.StructField("first_us", T.LongType()),
+        T.StructField("last_us", T.LongType()),
+        T.StructField("first_aux", aux_type),
+        T.StructField("last_aux", aux_type),
+        T.StructField("lo", T.ArrayType(T.LongType())),
+        T.StructField("hi", T.ArrayType(T.LongType())),
+        T.StructField("const", T.ArrayType(T.BooleanType())),
+        T.StructField("c", T.ArrayType(T.LongType())),
+    ])
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         cur = None
         pieces: list[Piece] = []
         first = last = 0
+        first_aux = last_aux = None
         for pdf in batches:
-            for k, ch, t in zip(pdf[key].tolist(), pdf["_chunk"].tolist(), pdf["_t"].tolist()):
+            cols = [pdf[c].tolist() for c in (key, "_chunk", "_t", "_aux")]
+            for k, ch, t, a in zip(*cols):
                 if cur is None or (k, ch) != cur:
                     if cur is not None:
-                        rows.append((*cur, first, last, *map(list, zip(*pieces))))
-                    cur, pieces, first = (k, ch), alg.identity(), t
+                        rows.append((*cur, first, last, first_aux, last_aux, *map(list, zip(*pieces))))
+                    cur, pieces, first, first_aux = (k, ch), alg.identity(), t, a
+                elif resets and a != last_aux:
+                    pieces = alg.fresh()
                 else:
                     pieces = alg.elapse(pieces, t - last)
                 pieces = alg.request(pieces)
-                last = t
+                last, last_aux = t, a
             if rows:
                 yield pd.DataFrame(rows, columns=summary_schema.fieldNames())
                 rows = []
         if cur is not None:
-            rows.append((*cur, first, last, *map(list, zip(*pieces))))
+            rows.append((*cur, first, last, first_aux, last_aux, *map(list, zip(*pieces))))
             yield pd.DataFrame(rows, columns=summary_schema.fieldNames())
 
-    chunks = (src.filter(F.col("_chunk") != WHOLE_KEY).select(key, "_chunk", "_t", id_col)
+    chunks = (src.filter(F.col("_chunk") != WHOLE_KEY).select(key, "_chunk", "_t", id_col, "_aux")
               .repartition(key, "_chunk")
               .sortWithinPartitions(key, "_chunk", "_t", id_col)
               .mapInPandas(summarize, summary_schema))
 
-    # 2. Per key, the true start state of every chunk.
+    # 2. Per key, the true start state of every chunk (null: start afresh).
     start_schema = T.StructType([key_field, T.StructField("_chunk", T.LongType()),
                                  T.StructField("_level", T.LongType()), T.StructField("_last", T.LongType())])
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur = object()
-        level = prev_last = None
+        level = prev_last = prev_aux = None
         for pdf in batches:
             out_rows = []
-            cols = [pdf[c].tolist() for c in (key, "_chunk", "first_us", "last_us", "lo", "hi", "const", "c")]
-            for k, ch, first, last, lo, hi, const, c in zip(*cols):
+            cols = [pdf[c].tolist() for c in (key, "_chunk", "first_us", "last_us", "first_aux", "last_aux",
+                                              "lo", "hi", "const", "c")]
+            for k, ch, first, last, first_aux, last_aux, lo, hi, const, c in zip(*cols):
                 if k != cur:
                     cur, level = k, None
-                if level is None:
+                if level is None or (resets and first_aux != prev_aux):
                     out_rows.append((k, ch, None, None))
                     start = alg.initial_level
                 else:
@@ -221,7 +235,7 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
                     start = alg.elapse_level(level, int(first) - prev_last)
                 pieces = [(int(a), int(b), bool(x), int(y)) for a, b, x, y in zip(lo, hi, const, c)]
                 level = _evaluate(pieces, int(start))
-                prev_last = int(last)
+                prev_last, prev_aux = int(last), last_aux
             yield pd.DataFrame(out_rows, columns=start_schema.fieldNames())
 
     # One small row per (key, chunk); a key's rows are walked in chunk order.
@@ -233,12 +247,13 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     marked = src.select("*", F.lit(1).alias("_kind"), *marker_cols)
     markers = starts.select(
         *[F.lit(None).cast(src.schema[c].dataType).alias(c) if c != key else F.col(key) for c in passthrough],
-        F.lit(None).cast("bigint").alias("_t"), "_chunk", F.lit(0).alias("_kind"), "_level", "_last")
-    return _final_pass(marked.unionByName(markers), bucket, key, id_col, passthrough, out, level_out)
+        F.lit(None).cast("bigint").alias("_t"), F.lit(None).cast(aux_type).alias("_aux"), "_chunk",
+        F.lit(0).alias("_kind"), "_level", "_last")
+    return _final_pass(marked.unionByName(markers), bucket, key, id_col, passthrough, out, level_out, resets)
 
 
 def _final_pass(rows: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key: str, id_col: str,
-                passthrough: list[str], out: str, level_out: str | None) -> DataFrame:
+                passthrough: list[str], out: str, level_out: str | None, resets: bool) -> DataFrame:
     """Fold every (key, chunk) group in order, starting from its marker's state or afresh."""
     both = rows.repartition(key, "_chunk").sortWithinPartitions(key, "_chunk", "_kind", "_t", id_col)
     in_fields = {f.name: f for f in rows.schema.fields}
@@ -248,20 +263,25 @@ def _final_pass(rows: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key: st
     out_schema = T.StructType(out_fields)
     # Marker rows hold nulls, which turn integer columns of a batch into floats.
     integral = [c for c in passthrough if isinstance(in_fields[c].dataType, T.IntegralType)]
+    unset = object()
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = None
         cur = object()
+        prev_aux = unset
         for pdf in batches:
-            cols = [pdf[c].tolist() for c in (key, "_chunk", "_kind", "_level", "_last", "_t")]
+            cols = [pdf[c].tolist() for c in (key, "_chunk", "_kind", "_level", "_last", "_t", "_aux")]
             decided = []
             levels = []
-            for k, ch, kind, lv, ls, t in zip(*cols):
+            for k, ch, kind, lv, ls, t, a in zip(*cols):
                 if (k, ch) != cur:
-                    cur, state = (k, ch), None
+                    cur, state, prev_aux = (k, ch), None, unset
                 if kind == 0:
                     state = None if lv is None or pd.isna(lv) else (int(lv), int(ls))
                     continue
+                if resets and prev_aux is not unset and a != prev_aux:
+                    state = None
+                prev_aux = a
                 state, ok = bucket.step(state, int(t))
                 decided.append(ok)
                 levels.append(state[0])

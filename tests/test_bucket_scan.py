@@ -98,3 +98,36 @@ def test_levels_follow_decisions(spark, sf001):
     bucket = BUCKETS["token"]
     dec = bucket_scan.bucket_decisions(reqs, bucket, level_out="level", hot_rows=50)
     assert dec.filter((F.col("level") < 0) | (F.col("level") > bucket.s.cap)).count() == 0
+
+
+def _compare_reset(spark, reqs, bucket, chunk_us, hot_rows):
+    ref = admission.fold_decisions(reqs, {"admitted": admission.HomeNodeReset(bucket)}, keep=["node"], aux="node")
+    got = bucket_scan.bucket_decisions(reqs, bucket, keep=("node",), reset_col="node", chunk_us=chunk_us,
+                                       hot_rows=hot_rows).select("request_id", F.col("admitted").alias("got"))
+    both = ref.select("request_id", "admitted").join(got, "request_id", "full")
+    assert both.count() == ref.count()
+    assert both.filter(~F.col("admitted").eqNullSafe(F.col("got"))).count() == 0
+
+
+@pytest.mark.parametrize("hot_rows", [1, 100_000])
+def test_chunked_with_resets_equals_ordered_fold(spark, sf001, hot_rows):
+    from keyflow.plans import placement
+    homed = placement.requests_with_home_node(spark, sf001)
+    _compare_reset(spark, homed, BUCKETS["token"], 60 * US_PER_SECOND, hot_rows)
+
+
+@pytest.mark.parametrize("name", sorted(BUCKETS))
+def test_chunked_resets_dense_single_client(spark, name):
+    # Made-up traffic: one client whose home node flips often, sometimes to
+    # no node at all, with bursts inside and across one-second chunks.
+    rng = random.Random(5)
+    rows, t, rid = [], 1_772_000_000 * US_PER_SECOND, 0
+    for _ in range(400):
+        t += rng.choice([0, 150_000, US_PER_SECOND, 20 * US_PER_SECOND])
+        node = rng.choice(["n1", "n1", "n1", "n2", None])
+        for _ in range(rng.choice([1, 2, 6])):
+            rid += 1
+            rows.append((rid, "acct-hot", t, node))
+    reqs = spark.createDataFrame(rows, "request_id long, client_key string, us long, node string").select(
+        "request_id", "client_key", F.timestamp_micros("us").alias("ts"), "node")
+    _compare_reset(spark, reqs, BUCKETS[name], US_PER_SECOND, 2)
