@@ -264,8 +264,14 @@ def _bucket(key: str = "key", buckets: int = UPSERT_BUCKETS):
 
 
 def write_bucketed_snapshot(snapshot: DataFrame, root: str, buckets: int = UPSERT_BUCKETS) -> str:
-    """Publish a snapshot as the first version of a table partitioned by key bucket."""
-    return sinks.publish(snapshot.withColumn("bucket", _bucket(buckets=buckets)), root, partition_by=["bucket"])
+    """Publish a snapshot as the first version of a table partitioned by key bucket.
+
+    The snapshot holds one row per key, so clustering it by bucket before the
+    write is a small, even shuffle that leaves one file per bucket instead of
+    one per task and bucket.
+    """
+    keyed = snapshot.withColumn("bucket", _bucket(buckets=buckets))
+    return sinks.publish(keyed.repartition("bucket"), root, partition_by=["bucket"])
 
 
 def read_bucketed(spark: SparkSession, root: str) -> DataFrame:
@@ -307,8 +313,8 @@ def upsert_snapshot(spark: SparkSession, root: str, updates: DataFrame, buckets:
     else:
         current = read_bucketed(spark, root).filter(F.col("bucket").isin(touched))
         merged = kvlog.latest(current.unionByName(upd), values=("value", "seq", "put_ts", "bucket"))
-    return sinks.publish(merged.select(*SNAPSHOT_COLUMNS, "bucket"), root, partition_by=["bucket"],
-                         path=version_path)
+    return sinks.publish(merged.select(*SNAPSHOT_COLUMNS, "bucket").repartition("bucket"), root,
+                         partition_by=["bucket"], path=version_path)
 
 
 def kv_snapshot_upsert(spark: SparkSession, data_dir: str, base_generation: int = RESTORED_GENERATIONS) -> DataFrame:
