@@ -144,6 +144,9 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     bucket starts afresh whenever that column differs from the key's previous
     row (as :class:`keyflow.operators.admission.HomeNodeReset` does). Rows
     with a null key should be removed before.
+
+    Building the plan runs one aggregation job (requests per key) to learn
+    whether any key is hot; without one, every key is folded in one piece.
     """
     if chunk_us <= 0 or hot_rows < 1 or max_hot_keys < 1:
         raise ValueError("chunk, hot_rows and max_hot_keys must be positive")
