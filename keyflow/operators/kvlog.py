@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.timecols import US_PER_DAY, micros
+from keyflow.functions.timecols import US_PER_DAY, US_PER_MINUTE, micros
 
 PUT_ORDER = ("put_ts", "seq")
 GENERATION_ORDER = ("generation", "seq")
@@ -65,16 +65,34 @@ def lookup(probes: DataFrame, snapshot: DataFrame, key: str = "key") -> DataFram
 
 
 def lookup_as_of(probes: DataFrame, puts: DataFrame, probe_time: str = "asked_at", key: str = "key",
-                 chunk_us: int = US_PER_DAY) -> DataFrame:
+                 chunk_us: int = US_PER_DAY, hot_chunk_us: int = US_PER_MINUTE, hot_rows: int = 100_000,
+                 max_hot_keys: int = 10_000) -> DataFrame:
     """For each probe, the value of the key's latest put with ``put_ts <= probe_time``.
 
     Puts order by (``put_ts``, ``seq``); a put at exactly the probe time counts.
     Adds ``value`` (null when no such put exists) to the probe rows.
+
+    Keys with at least ``hot_rows`` puts and probes (and at least a
+    ``1 / max_hot_keys`` share of them, so the broadcast list of hot keys
+    has at most ``max_hot_keys`` rows) are cut into ``hot_chunk_us`` chunks
+    instead of ``chunk_us`` ones, so no single (key, chunk) group grows with a
+    hot key's traffic. Each key uses one chunk width throughout.
     """
-    p = (probes.withColumn("_t", micros(probe_time))
-         .withColumn("_d", F.floor(F.col("_t") / F.lit(chunk_us)).cast("bigint")))
-    u = (puts.select(key, "value", "seq", micros("put_ts").alias("_t"))
-         .withColumn("_d", F.floor(F.col("_t") / F.lit(chunk_us)).cast("bigint")))
+    if chunk_us <= 0 or hot_chunk_us <= 0 or hot_rows < 1 or max_hot_keys < 1:
+        raise ValueError("chunk widths, hot_rows and max_hot_keys must be positive")
+    p = probes.withColumn("_t", micros(probe_time))
+    u = puts.select(key, "value", "seq", micros("put_ts").alias("_t"))
+    counts = u.select(key).unionByName(p.select(key)).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    threshold = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
+    hot = F.broadcast(counts.filter(F.col("_n") >= threshold).select(key, F.lit(hot_chunk_us).alias("_w")))
+
+    def chunked(df: DataFrame) -> DataFrame:
+        width = F.coalesce(F.col("_w"), F.lit(chunk_us))
+        return (df.join(hot, key, "left")
+                .withColumn("_d", F.floor(F.col("_t") / width).cast("bigint")).drop("_w"))
+
+    p, u = chunked(p), chunked(u)
     # Same day: puts sort before probes at equal time, then by seq.
     same = (u.select(key, "_d", "_t", F.lit(0).alias("_kind"), "seq", "value", F.lit(None).cast("long").alias("_pid"))
             .unionByName(p.select(key, "_d", "_t", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("seq"),

@@ -89,6 +89,17 @@ def test_as_of_across_day_chunks(spark):
                                    "probe_id long, key string, t long").withColumn("asked_at", F.timestamp_micros("t"))
     got = {r["probe_id"]: r["value"] for r in kvlog.lookup_as_of(probes, log).collect()}
     assert got == {1: "v1", 2: "v1", 3: "v2"}
+    # The same key treated as hot, with chunks of one microsecond and of one hour.
+    for width in (1, 3_600_000_000):
+        hot = kvlog.lookup_as_of(probes, log, hot_chunk_us=width, hot_rows=1)
+        assert {r["probe_id"]: r["value"] for r in hot.collect()} == {1: "v1", 2: "v1", 3: "v2"}
+
+
+def test_as_of_with_hot_keys_matches_sql(spark, sf001):
+    # Every key counts as hot: all of them take minute chunks.
+    out = kvlog.lookup_as_of(store.probes(spark, sf001).select("probe_id", "key", "asked_at"),
+                             store.puts(spark, sf001), hot_rows=1)
+    assert_same(out.select("probe_id", "key", "asked_at", "value"), sf001, store.KV_LOOKUP_AS_OF_SQL)
 
 
 def test_upsert_is_idempotent(spark, sf001, tmp_path):
