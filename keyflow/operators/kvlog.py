@@ -64,9 +64,24 @@ def lookup(probes: DataFrame, snapshot: DataFrame, key: str = "key") -> DataFram
     return probes.join(snapshot, key, "left")
 
 
+def hot_keys(keyed: DataFrame, key: str = "key", hot_rows: int = 100_000, max_hot_keys: int = 10_000) -> DataFrame:
+    """Keys of ``keyed`` with at least ``hot_rows`` rows and a ``1 / max_hot_keys`` share.
+
+    At most ``max_hot_keys`` keys qualify, so the result may be broadcast.
+    Counting is a partial aggregation; duplicates in ``keyed`` only make a
+    key look hotter, which changes how work is cut, never a result.
+    """
+    if hot_rows < 1 or max_hot_keys < 1:
+        raise ValueError("hot_rows and max_hot_keys must be positive")
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    threshold = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
+    return counts.filter(F.col("_n") >= threshold).select(key)
+
+
 def lookup_as_of(probes: DataFrame, puts: DataFrame, probe_time: str = "asked_at", key: str = "key",
                  chunk_us: int = US_PER_DAY, hot_chunk_us: int = US_PER_MINUTE, hot_rows: int = 100_000,
-                 max_hot_keys: int = 10_000) -> DataFrame:
+                 max_hot_keys: int = 10_000, hot: DataFrame | None = None) -> DataFrame:
     """For each probe, the value of the key's latest put with ``put_ts <= probe_time``.
 
     Puts order by (``put_ts``, ``seq``); a put at exactly the probe time counts.
@@ -76,20 +91,25 @@ def lookup_as_of(probes: DataFrame, puts: DataFrame, probe_time: str = "asked_at
     ``1 / max_hot_keys`` share of them, so the broadcast list of hot keys
     has at most ``max_hot_keys`` rows) are cut into ``hot_chunk_us`` chunks
     instead of ``chunk_us`` ones, so no single (key, chunk) group grows with a
-    hot key's traffic. Each key uses one chunk width throughout.
+    hot key's traffic. Each key uses one chunk width throughout. ``hot`` may
+    give the hot keys (see :func:`hot_keys`), for instance counted on raw
+    input that is cheaper to scan. Building the plan runs one aggregation job
+    to learn whether any key is hot.
     """
-    if chunk_us <= 0 or hot_chunk_us <= 0 or hot_rows < 1 or max_hot_keys < 1:
-        raise ValueError("chunk widths, hot_rows and max_hot_keys must be positive")
+    if chunk_us <= 0 or hot_chunk_us <= 0:
+        raise ValueError("chunk widths must be positive")
     p = probes.withColumn("_t", micros(probe_time))
     u = puts.select(key, "value", "seq", micros("put_ts").alias("_t"))
-    counts = u.select(key).unionByName(p.select(key)).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
-    hot = F.broadcast(counts.filter(F.col("_n") >= threshold).select(key, F.lit(hot_chunk_us).alias("_w")))
+    if hot is None:
+        hot = hot_keys(u.select(key).unionByName(p.select(key)), key, hot_rows, max_hot_keys)
+    hot = hot.select(key, F.lit(hot_chunk_us).alias("_w"))
+    any_hot = not hot.isEmpty()
 
     def chunked(df: DataFrame) -> DataFrame:
+        if not any_hot:
+            return df.withColumn("_d", F.floor(F.col("_t") / F.lit(chunk_us)).cast("bigint"))
         width = F.coalesce(F.col("_w"), F.lit(chunk_us))
-        return (df.join(hot, key, "left")
+        return (df.join(F.broadcast(hot), key, "left")
                 .withColumn("_d", F.floor(F.col("_t") / width).cast("bigint")).drop("_w"))
 
     p, u = chunked(p), chunked(u)

@@ -67,8 +67,10 @@ SELECT q.probe_id, q.key, s.value FROM q LEFT JOIN s ON q.key = s.key
 
 def kv_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each probe answered with the value its key had at the time it was asked."""
+    # Hot keys are counted on the raw tables: a scan and a partial aggregate.
+    raw = put_log(spark, data_dir).select("key").unionByName(key_probes(spark, data_dir).select("key"))
     out = kvlog.lookup_as_of(probes(spark, data_dir).select("probe_id", "key", "asked_at"),
-                             puts(spark, data_dir))
+                             puts(spark, data_dir), hot=kvlog.hot_keys(raw))
     return out.select("probe_id", "key", "asked_at", "value")
 
 
