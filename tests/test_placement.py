@@ -167,3 +167,35 @@ def test_edge_cases(spark):
            .select("k", "node").collect()}
     assert got == {"eq": "a", "wrap": "a", "low": "a"}
     assert ring.arc_shares(pts).count() == 2
+
+
+def _owner(points: list[tuple[int, str]], h: int) -> str | None:
+    """Owner of hash ``h``: first point at or after it, wrapping; None on an empty ring."""
+    if not points:
+        return None
+    pos = [p for p, _ in points]
+    i = bisect.bisect_left(pos, h)
+    return points[i % len(points)][1]
+
+
+@pytest.mark.parametrize("after", [
+    [(-2_000_000_000, "b"), (5, "c"), (900_000_000, "b")],
+    [],
+])
+def test_changed_ranges_against_brute_force(spark, after):
+    # Made-up rings: a few points per side at chosen positions; the second
+    # case empties the ring, so every key must count as moved.
+    before = [(-1_500_000_000, "a"), (-3, "b"), (5, "a"), (1_200_000_000, "b")]
+    rows = [(0, p, n) for p, n in before] + [(1, p, n) for p, n in after]
+    points = spark.createDataFrame(rows, "side int, pos int, node string")
+    changed = ring.changed_arcs(points, "side", ())
+    keys = [f"acct-{i:04d}" for i in range(400)] + ["", "x" * 300, "naïve", " acct-0001\t"]
+    got = {r["client_key"]: (r["old_node"], r["new_node"]) for r in ring.keys_in_arcs(
+        spark.createDataFrame([(k,) for k in keys], "client_key string"), "client_key", changed, 10_000).collect()}
+    hashes = dict(zip(keys, (int(h) for h in murmur3_32(keys))))
+    want = {}
+    for k in keys:
+        old, new = _owner(sorted(before), hashes[k]), _owner(sorted(after), hashes[k])
+        if old != new:
+            want[k] = (old, new)
+    assert got == want and want
