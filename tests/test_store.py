@@ -113,3 +113,14 @@ def test_upsert_is_idempotent(spark, sf001, tmp_path):
     twice = rows_of_spark(store.read_bucketed(spark, root).select(*store.SNAPSHOT_COLUMNS))
     assert once == twice == rows_of_spark(store.kv_snapshot(spark, sf001))
     assert len(sinks.complete_versions(spark, root)) == 3
+
+
+def test_hot_key_list_is_bounded(spark):
+    # Made-up skew: key k<i> appears 2**i times.
+    rows = [(f"k{i}",) for i in range(12) for _ in range(2 ** i)]
+    keyed = spark.createDataFrame(rows, "key string")
+    total = len(rows)
+    for cap in (1, 3, 50):
+        hot = {r["key"] for r in kvlog.hot_keys(keyed, hot_rows=1, max_hot_keys=cap).collect()}
+        assert len(hot) <= cap
+        assert hot == {f"k{i}" for i in range(12) if 2 ** i * cap >= total}
