@@ -93,11 +93,16 @@ def murmur3_32(values: Iterable[str], seed: int = 0) -> np.ndarray:
 
 @F.pandas_udf(T.IntegerType())
 def murmur3_udf(s: pd.Series) -> pd.Series:
-    """Vectorized MurmurHash3 x86 32-bit (seed 0) of a string column; null stays null."""
+    """Vectorized MurmurHash3 x86 32-bit (seed 0) of a string column; null stays null.
+
+    Each distinct value of a batch is hashed once (keys repeat a lot in
+    request logs), then the hashes are spread back to the rows.
+    """
     out = pd.Series(pd.array([None] * len(s), dtype="Int32"), index=s.index)
     mask = s.notna().to_numpy()
     if mask.any():
-        out[mask] = murmur3_32(s[mask].tolist())
+        codes, uniques = pd.factorize(s[mask])
+        out[mask] = murmur3_32(list(uniques))[codes]
     return out
 
 
