@@ -199,3 +199,14 @@ def test_changed_ranges_against_brute_force(spark, after):
         if old != new:
             want[k] = (old, new)
     assert got == want and want
+
+
+def test_murmur3_column_matches_function(spark):
+    from keyflow.functions.hashing import murmur3
+    # Made-up keys with repeats, nulls, an empty string and non-ASCII text.
+    vals = ["a", None, "b", "a", "", "naïve", None, "b" * 300, "a", "ключ"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, k string")
+    got = {r["i"]: r["h"] for r in df.select("i", murmur3("k").alias("h")).collect()}
+    want = {i: (None if v is None else int(murmur3_32([v])[0])) for i, v in enumerate(vals)}
+    assert got == want
+    assert want[0] == 0x3C2569B2 and want[4] == 0
