@@ -3,12 +3,14 @@
 Texts are compared after blanks are removed. Sampled splitters cut the sorted
 order of all texts into ranges (``repartitionByRange``), each range is sorted
 outside memory if need be, and equal texts end up next to each other, where the
-full texts are compared and one row of each run stays.
+full texts are compared and one row of each run stays. Texts sort by their first
+characters, then by a digest, so that splitters stay small and a common
+beginning does not fill one range.
 
 A text that makes up a large share of all rows would fill one range, so such
 texts are settled before the sort: digests are counted with a partial sum in
 each task, and the few digests above the share (at most ``1 / frequent_share``
-of them, hence safe to broadcast) bring their answer along. Their rows are not
+of them, hence safe to collect and broadcast) bring their answer along. Their rows are not
 sorted at all.
 """
 
@@ -60,19 +62,21 @@ def exact_duplicates(docs: DataFrame, frequent_share: float = 0.001) -> DataFram
     first = F.struct("chars", F.col("doc_id").isNotNull().alias("named"), (-F.col("doc_id")).alias("order"), "doc_id")
 
     at_least = max(2, int(docs.count() * frequent_share))
-    frequent = (digests.groupBy("text_sha256")
-                .agg(F.count("*").alias("frequent_size"), F.max(first).alias("best"))
-                .filter(F.col("frequent_size") >= at_least)
-                .select("text_sha256", "frequent_size", F.col("best.doc_id").alias("frequent_keep")))
+    counted = (digests.groupBy("text_sha256")
+               .agg(F.count("*").alias("frequent_size"), F.max(first).alias("best"))
+               .filter(F.col("frequent_size") >= at_least)
+               .select("text_sha256", "frequent_size", F.col("best.doc_id").alias("frequent_keep")))
+    frequent = docs.sparkSession.createDataFrame(counted.collect(), counted.schema)
     marked = digests.join(F.broadcast(frequent), "text_sha256", "left")
     settled = marked.filter(F.col("frequent_size").isNotNull()).select(
         "doc_id", F.col("frequent_keep").alias("keep_id"), F.col("frequent_size").alias("group_size"), "text_sha256")
 
-    # The window groups by the column the ranges are cut on, so it needs no further shuffle.
-    ranges = marked.filter(F.col("frequent_size").isNull()).select("doc_id", "content", "chars", "text_sha256")
-    equal = Window.partitionBy("content")
+    # The window groups by the columns the ranges are cut on, so it needs no further shuffle.
+    ranges = marked.filter(F.col("frequent_size").isNull()).select(
+        "doc_id", F.substring("content", 1, 32).alias("head"), "text_sha256", "content", "chars")
+    equal = Window.partitionBy("head", "text_sha256", "content")
     ordered = equal.orderBy(F.desc("chars"), F.asc_nulls_last("doc_id"))
-    compared = ranges.repartitionByRange("content").select(
+    compared = ranges.repartitionByRange("head", "text_sha256").select(
         "doc_id", F.first("doc_id").over(ordered).alias("keep_id"),
         F.count("*").over(equal).alias("group_size"), "text_sha256")
 
