@@ -127,7 +127,8 @@ def _compare(texts: DataFrame, places: DataFrame, percent: int, words: int) -> D
         sets = [s for part in slices([rows]) for s in shingle_sets(part["text"], words)]
         return pd.DataFrame(linked(rows["doc_id"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
-    return texts.join(places, "doc_id").groupBy("shard").applyInPandas(compare, "a long, b long")
+    # A shuffle at every size: how many documents have near copies is not known in advance.
+    return texts.join(places.hint("merge"), "doc_id").groupBy("shard").applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, chunk_shingles: int = CHUNK_SHINGLES) -> DataFrame:
