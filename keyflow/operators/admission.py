@@ -118,9 +118,9 @@ class TokenBucket(Limiter):
             level = s.cap
         else:
             level, last = state
-            dt = t - last
-            if dt > 0:
-                level = min(s.cap, level + dt * s.per_tick)
+            # A late request finds the bucket as it is; the clock never runs back.
+            t = max(t, last)
+            level = min(s.cap, level + (t - last) * s.per_tick)
         if level >= s.token:
             return (level - s.token, t), True
         return (level, t), False
@@ -155,9 +155,8 @@ class LeakyBucketMeter(Limiter):
             level = 0
         else:
             level, last = state
-            dt = t - last
-            if dt > 0:
-                level = max(0, level - dt * s.per_tick)
+            t = max(t, last)
+            level = max(0, level - (t - last) * s.per_tick)
         if level + s.token <= s.cap:
             return (level + s.token, t), True
         return (level, t), False
@@ -254,11 +253,11 @@ class ClockWindow(Limiter):
 
     def step(self, state, t, aux=None):
         k = t // self.width
-        if state is None or state[0] != k:
+        if state is None or state[0] < k:
             return (k, 1), True
         if state[1] + 1 > self.limit:
             return state, False
-        return (k, state[1] + 1), True
+        return (state[0], state[1] + 1), True
 
     def expires(self, state):
         return (state[0] + 1) * self.width - 1

@@ -42,7 +42,7 @@ def range_splits(keyed: DataFrame, key: str, buckets: int) -> list[float]:
     inner: list[float] = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        row = keyed.select(F.percentile_approx(key, probs, 10_000).alias("q")).first()
+        row = keyed.select(F.percentile_approx(key, probs, max(10_000, 20 * buckets)).alias("q")).first()
         if row is not None and row["q"] is not None:
             inner = sorted({float(q) for q in row["q"]})
     # Keys are non-negative; a split at 0 keeps the list valid for one range.
@@ -85,12 +85,12 @@ def write_in_order(df: DataFrame, path: str, order_col: str = "position", range_
     """Write ``df`` so that reading its files in path order gives ``order_col`` ascending.
 
     With ``range_col`` (the ranges of :func:`with_positions`), each range goes
-    to its own folder ``<range_col>=000042`` as one sorted file, with no
+    to its own folder ``<range_col>=0000000042`` as one sorted file, with no
     further shuffle or sampling pass. Otherwise the rows are range-partitioned
     on ``order_col`` first, which samples the input once more.
     """
     if range_col:
-        padded = F.lpad(F.col(range_col).cast("string"), 6, "0")
+        padded = F.lpad(F.col(range_col).cast("string"), 10, "0")
         (df.withColumn(range_col, padded).sortWithinPartitions(range_col, order_col)
          .write.mode("errorifexists").partitionBy(range_col).parquet(path))
         return

@@ -31,6 +31,11 @@ def puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_puts(put_log(spark, data_dir))
 
 
+def keyed_puts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts with a key, replayed ones included: a repeated put never changes which one is the latest."""
+    return put_log(spark, data_dir).filter(F.col("key").isNotNull())
+
+
 def probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_probes(key_probes(spark, data_dir))
 
@@ -41,7 +46,7 @@ def snapshot_of(log: DataFrame) -> DataFrame:
 
 def kv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current value of every key: value, seq and put_ts of its latest put."""
-    return snapshot_of(puts(spark, data_dir))
+    return snapshot_of(keyed_puts(spark, data_dir))
 
 
 KV_SNAPSHOT_SQL = """
@@ -85,7 +90,7 @@ SELECT q.probe_id, q.key, q.asked_at, m.value FROM q LEFT JOIN m USING (probe_id
 
 def puts_up_to(spark: SparkSession, data_dir: str, max_generation: int) -> DataFrame:
     """Puts of the first generations; the generation filter reaches the Parquet scan."""
-    return unique_puts(put_log(spark, data_dir).filter(F.col("generation") <= max_generation))
+    return keyed_puts(spark, data_dir).filter(F.col("generation") <= max_generation)
 
 
 def restored(log: DataFrame, max_generation: int) -> DataFrame:
@@ -134,7 +139,7 @@ def kv_changed_keys(spark: SparkSession, data_dir: str, max_generation: int = RE
     Both states come from one aggregation: the old state only lets puts of
     the first generations compete.
     """
-    log = puts(spark, data_dir)
+    log = keyed_puts(spark, data_dir)
     ordering = F.struct("put_ts", "seq")
     both = log.groupBy("key").agg(
         F.max_by("value", ordering).alias("new_value"),
@@ -277,14 +282,17 @@ def write_bucketed_snapshot(snapshot: DataFrame, root: str, buckets: int = UPSER
 
 
 def read_bucketed(spark: SparkSession, root: str) -> DataFrame:
-    """Current content of a bucketed snapshot table: each bucket from its newest version."""
+    """Current content of a bucketed snapshot table: each bucket from its newest version.
+
+    A table without any key, or without a version yet, is empty.
+    """
     owner: dict[int, str] = {}
     for version in sinks.complete_versions(spark, root):
         for name in sinks.list_dirs(spark, version):
             if name.startswith("bucket="):
                 owner[int(name.split("=", 1)[1])] = version
     if not owner:
-        raise FileNotFoundError(f"no complete version of the table at {root}")
+        return spark.createDataFrame([], "key string, value string, seq bigint, put_ts timestamp, bucket int")
     by_version: dict[str, list[int]] = {}
     for b, v in owner.items():
         by_version.setdefault(v, []).append(b)
@@ -321,7 +329,7 @@ def upsert_snapshot(spark: SparkSession, root: str, updates: DataFrame, buckets:
 
 def kv_snapshot_upsert(spark: SparkSession, data_dir: str, base_generation: int = RESTORED_GENERATIONS) -> DataFrame:
     """Store the snapshot of the first generations, then upsert the newer puts into it."""
-    log = puts(spark, data_dir)
+    log = keyed_puts(spark, data_dir)
     root = f"{table_root(spark, 'kv_snapshot_upsert', data_dir)}/{uuid.uuid4().hex}"
     write_bucketed_snapshot(snapshot_of(log.filter(F.col("generation") <= base_generation)), root)
     upsert_snapshot(spark, root, log.filter(F.col("generation") > base_generation))

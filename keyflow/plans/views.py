@@ -213,3 +213,40 @@ def view_events_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 VIEW_EVENTS_CLEAN_SQL = """
 SELECT DISTINCT view_id, item, viewed_at, received_at, channel FROM view_events WHERE item IS NOT NULL
 """
+
+
+def leaderboard_corrections(spark: SparkSession, data_dir: str, k: int = WINDOW_K) -> DataFrame:
+    """Places of hourly boards whose item changes once late views are counted.
+
+    A board is published when its hour ends, from the views that have arrived by
+    then; the final board counts every view of the hour.
+    """
+    closes = utc_floor("viewed_at", US_PER_HOUR) + F.expr("INTERVAL 1 HOUR")
+    counts = (view_events(spark, data_dir).filter(F.col("item").isNotNull())
+              .select("view_id", "item", utc_floor("viewed_at", US_PER_HOUR).alias("window_start"),
+                      (F.col("received_at") < closes).cast("bigint").alias("in_time"))
+              .dropDuplicates(["view_id"]).groupBy("window_start", "item")
+              .agg(F.count(F.lit(1)).alias("final_views"), F.sum("in_time").alias("published_views")))
+
+    def board(name: str) -> DataFrame:
+        ranked = frequency.top_k_per_group(counts.filter(F.col(f"{name}_views") > 0), ["window_start"], k,
+                                           f"{name}_views", ["item"])
+        return ranked.select("window_start", F.col("rank").cast("int"), F.col("item").alias(f"{name}_item"), f"{name}_views")
+
+    return (board("final").join(board("published"), ["window_start", "rank"], "left")
+            .filter(~F.col("final_item").eqNullSafe(F.col("published_item")))
+            .select("window_start", "rank", "published_item", "published_views", "final_item", "final_views"))
+
+
+LEADERBOARD_CORRECTIONS_SQL = """
+WITH v AS (SELECT DISTINCT view_id, item, received_at, time_bucket(INTERVAL 1 HOUR, viewed_at) AS window_start
+           FROM view_events WHERE item IS NOT NULL),
+     f AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY final_views DESC, final_item) AS rank
+           FROM (SELECT window_start, item AS final_item, count(*) AS final_views FROM v GROUP BY ALL)),
+     p AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY published_views DESC, published_item) AS rank
+           FROM (SELECT window_start, item AS published_item, count(*) AS published_views FROM v
+                 WHERE received_at < window_start + INTERVAL 1 HOUR GROUP BY ALL))
+SELECT window_start, CAST(rank AS INTEGER) AS rank, published_item, published_views, final_item, final_views
+FROM f LEFT JOIN p USING (window_start, rank)
+WHERE rank <= 5 AND final_item IS DISTINCT FROM published_item
+"""

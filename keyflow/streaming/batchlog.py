@@ -1,8 +1,9 @@
 """Idempotent per-batch tables for ``foreachBatch`` sinks.
 
 Each micro-batch writes its rows into ``<root>/b=<batch id>/<attempt>``. A
-retried batch that finds a committed attempt (one with ``_SUCCESS``) writes
-nothing, since a replayed batch carries the same rows; a half-written
+retried batch that finds a committed attempt (one with ``_SUCCESS``) adds
+nothing, since a replayed batch carries the same rows, but it still runs, so that
+the job's state store reaches the version that the batch leads to; a half-written
 attempt of a crashed run is ignored by readers. Nothing is ever deleted.
 """
 
@@ -35,6 +36,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     spark = df.sparkSession
     done = committed_attempt(spark, root, batch_id)
     if done is not None:
+        df.write.format("noop").mode("overwrite").save()
         return done
     path = f"{_batch_dir(root, batch_id)}/{uuid.uuid4().hex}"
     df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)

@@ -7,9 +7,9 @@ same requests in the same order decide alike.
 
 Arrival order (:func:`arrival_decisions`): a request is decided in the
 micro-batch it arrives in; inside a batch a key's requests are taken in order
-of (arrival time, id), across batches in batch order. A request id logged
-twice is decided once: duplicates are dropped by a state store keyed by
-(id, arrival time) whose entries expire with the arrival watermark.
+of (arrival time, id), across batches in batch order. No request is dropped for
+being late. One that is logged twice is decided once: a client's state keeps the
+ids of its last batch and of the recent past.
 
 Event-time order (:func:`event_time_decisions`): requests are held per key
 until the event-time watermark passes them and are then decided in order of
@@ -18,12 +18,12 @@ order they were made. A request arriving behind the watermark is dropped.
 The watermark delay bounds both how late a request may arrive and how many
 requests a key holds.
 
-A key's state is dropped once it decides every later request as a fresh key
-would (a refilled bucket, an expired window); this bounds the state store by
-the keys active in the recent past, not by all keys ever seen.
+In event-time order a key's state is dropped once it decides every later request
+as a fresh key would (a refilled bucket, an expired window). In arrival order there
+is no watermark that could tell, since it would also drop late requests, so the state
+store holds one small row for every key.
 
-Rows with a null key reach the stateful step (so that they still move the
-watermark) and are ignored there. Memory per key and batch is that key's rows
+Rows with a null key are ignored. Memory per key and batch is that key's rows
 of the batch (and, in event-time order, its held rows): the trigger size
 bounds it.
 """
@@ -40,6 +40,8 @@ from keyflow.functions.timecols import micros
 from keyflow.operators.admission import Limiter
 
 STATE_SCHEMA = "a long, b long, log array<long>"
+ARRIVAL_SCHEMA = f"{STATE_SCHEMA}, ids array<long>, seen array<long>"
+US_PER_HOUR = 3_600_000_000
 HELD_SCHEMA = "a long, b long, log array<long>, held_t array<long>, held_id array<long>"
 
 
@@ -56,17 +58,14 @@ def _set_expiry(state: GroupState, limiter: Limiter, s) -> None:
 
 def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_key",
                       arrival: str = "received_at", id_col: str = "request_id",
-                      dedup_delay: str = "1 hour") -> DataFrame:
+                      copies_within_us: int = US_PER_HOUR) -> DataFrame:
     """Streaming decisions ``(id_col, key, admitted)``, one per distinct request id.
 
-    ``arrival`` is both the time the limiter sees and the watermark column;
-    ``dedup_delay`` is how far behind the newest arrival a copy of a request
-    may still come and be recognised (rows further behind are dropped).
+    ``arrival`` is the time the limiter sees. A copy of a request is recognised in the
+    same or the next batch of its client, and as long as the client's newest request
+    is at most ``copies_within_us`` younger.
     """
-    src = (stream.select(id_col, key, arrival)
-           .withWatermark(arrival, dedup_delay)
-           .dropDuplicates([id_col, arrival])
-           .withColumn("_t", micros(arrival)))
+    src = stream.select(id_col, key, arrival).withColumn("_t", micros(arrival))
     id_type = src.schema[id_col].dataType.simpleString()
     key_type = src.schema[key].dataType.simpleString()
     out_schema = f"{id_col} {id_type}, {key} {key_type}, admitted boolean"
@@ -74,22 +73,25 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
     def decide(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if k[0] is None:
             return
-        if state.hasTimedOut:
-            state.remove()
+        rows = pd.concat([b[[id_col, "_t"]] for b in batches]).drop_duplicates(id_col)
+        *saved, ids, seen = state.get if state.exists else (None, None, None, [], [])
+        known = dict(zip(ids or [], seen or []))
+        rows = rows[~rows[id_col].isin(known.keys())].sort_values(["_t", id_col], kind="stable")
+        if rows.empty:
             return
-        rows = pd.concat([b[[id_col, "_t"]] for b in batches]).sort_values(["_t", id_col], kind="stable")
-        s = limiter.decode(*state.get) if state.exists else limiter.initial()
-        ids = rows[id_col].tolist()
+        s = limiter.decode(*saved) if state.exists else limiter.initial()
+        new, times = rows[id_col].tolist(), rows["_t"].tolist()
         out = []
-        for t in rows["_t"].tolist():
+        for t in times:
             s, ok = limiter.step(s, int(t))
             out.append(ok)
-        state.update(limiter.encode(s))
-        _set_expiry(state, limiter, s)
-        yield pd.DataFrame({id_col: ids, key: [k[0]] * len(ids), "admitted": out})
+        newest = max([*known.values(), *times])
+        recent = {i: t for i, t in known.items() if t >= newest - copies_within_us} | dict(zip(new, times))
+        state.update((*limiter.encode(s), list(recent), list(recent.values())))
+        yield pd.DataFrame({id_col: new, key: [k[0]] * len(new), "admitted": out})
 
     return src.groupBy(key).applyInPandasWithState(
-        decide, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        decide, out_schema, ARRIVAL_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def event_time_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_key", ts: str = "ts",

@@ -1,8 +1,9 @@
 """Live counts, sketches and hourly leaderboards over a view stream.
 
-Copies of a view (same id) are recognised by a deduplicating state store
-keyed by (id, arrival time), whose entries expire with the arrival watermark;
-every count below therefore counts a view once.
+Copies of a view (same id) are recognised by a deduplicating state store, so
+every count below counts a view once. Running totals never close, so they keep
+every id and count a view however late it comes; the windowed forms close, so
+their ids expire with the watermark.
 
 * :func:`running_counts` and :func:`running_sketch` are streaming
   aggregations in update mode: each batch emits the new totals of the keys it
@@ -45,15 +46,15 @@ def unique_views(stream: DataFrame, id_col: str = "view_id", arrival: str = "rec
     return stream.select(*cols).withWatermark(arrival, dedup_delay).dropDuplicates([id_col, arrival])
 
 
-def running_counts(stream: DataFrame, item: str = "item", name: str = "views", **dedup) -> DataFrame:
+def running_counts(stream: DataFrame, item: str = "item", name: str = "views", id_col: str = "view_id") -> DataFrame:
     """Streaming count per item (update mode); views without an item are ignored."""
-    views = unique_views(stream, columns=(item,), **dedup).filter(F.col(item).isNotNull())
+    views = stream.select(id_col, item).filter(F.col(item).isNotNull()).dropDuplicates([id_col])
     return frequency.count_by(views, [item], name)
 
 
-def running_sketch(stream: DataFrame, shape: SketchShape, item: str = "item", **dedup) -> DataFrame:
+def running_sketch(stream: DataFrame, shape: SketchShape, item: str = "item", id_col: str = "view_id") -> DataFrame:
     """Streaming Count-Min sketch cells ``(row_idx, bucket, cnt)`` (update mode)."""
-    views = unique_views(stream, columns=(item,), **dedup)
+    views = stream.select(id_col, item).dropDuplicates([id_col])
     return sketch.build(views, item, shape)
 
 

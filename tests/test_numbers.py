@@ -146,3 +146,12 @@ def test_append_sorted(spark, sf001, tmp_path):
     full = numbers.int_text_scan(spark, sf001)
     assert Counter(r["value"] for r in rows) == Counter(r["value"] for r in full.collect())
     assert os.path.isdir(root)
+
+
+def test_value_histogram_counts_every_valid_line(spark, sf0001):
+    rows = numbers.value_histogram(spark, sf0001).collect()
+    values = [r["value"] for r in numbers.int_text_scan(spark, sf0001).select("value").collect()]
+    assert len(rows) == 256
+    for r in rows:
+        assert r["value_count"] == sum(r["range_from"] <= v <= r["range_to"] for v in values)
+    assert sum(r["value_count"] for r in rows) == len(values)

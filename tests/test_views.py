@@ -125,3 +125,7 @@ def test_cms_wide_sketch_separates_java_hash_twins(spark):
     shape = SketchShape(math.ceil(math.e / 0.00001), 10)
     est = sketch.estimate(sketch.build(df, "item", shape), df.distinct(), "item", shape)
     assert {r["item"]: r["est"] for r in est.collect()} == {"Aa": 3, "BB": 1}
+
+
+def test_leaderboard_corrections_match_sql(spark, sf001):
+    assert_same(views.leaderboard_corrections(spark, sf001), sf001, views.LEADERBOARD_CORRECTIONS_SQL)
