@@ -8,7 +8,7 @@ their full sets.
 
 An R-tree works within one task, so documents are first brought together:
 those whose smallest shingle hashes agree in one of ``BANDS`` bands form blocks.
-A linked pair misses all bands with a probability below 1 in 10**9. A block of
+A pair at 80 per cent misses all bands with a probability of about 3 in 10**8. A block of
 any size is cut into chunks of bounded weight. The block's smallest document
 goes to every chunk; then only the documents that were not linked to it, even
 through others, are compared with all other chunks. Links inside one component add nothing, so a
