@@ -93,8 +93,7 @@ def lookup_as_of(probes: DataFrame, puts: DataFrame, probe_time: str = "asked_at
     instead of ``chunk_us`` ones, so no single (key, chunk) group grows with a
     hot key's traffic. Each key uses one chunk width throughout. ``hot`` may
     give the hot keys (see :func:`hot_keys`), for instance counted on raw
-    input that is cheaper to scan. Building the plan runs one aggregation job
-    to learn whether any key is hot.
+    input that is cheaper to scan.
     """
     if chunk_us <= 0 or hot_chunk_us <= 0:
         raise ValueError("chunk widths must be positive")
@@ -103,11 +102,8 @@ def lookup_as_of(probes: DataFrame, puts: DataFrame, probe_time: str = "asked_at
     if hot is None:
         hot = hot_keys(u.select(key).unionByName(p.select(key)), key, hot_rows, max_hot_keys)
     hot = hot.select(key, F.lit(hot_chunk_us).alias("_w"))
-    any_hot = not hot.isEmpty()
 
     def chunked(df: DataFrame) -> DataFrame:
-        if not any_hot:
-            return df.withColumn("_d", F.floor(F.col("_t") / F.lit(chunk_us)).cast("bigint"))
         width = F.coalesce(F.col("_w"), F.lit(chunk_us))
         return (df.join(F.broadcast(hot), key, "left")
                 .withColumn("_d", F.floor(F.col("_t") / width).cast("bigint")).drop("_w"))

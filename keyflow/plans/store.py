@@ -9,22 +9,22 @@ generations holding newer puts.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import kvlog
 from keyflow.operators.kvlog import GENERATION_ORDER
-from keyflow.session import table_root
-from keyflow.sources import sinks
+from keyflow.session import run_folder, table_root
+from keyflow.sources import parts, sinks
 from keyflow.sources.tables import key_probes, put_log, split_on_null, unique_probes, unique_puts
 
 # Generations restored by the compaction and generation-lookup jobs.
 RESTORED_GENERATIONS = 28
 SNAPSHOT_COLUMNS = ["key", "value", "seq", "put_ts"]
+SNAPSHOT_SCHEMA = "key string, value string, seq bigint, put_ts timestamp"
+STORE_SCHEMA = f"{SNAPSHOT_SCHEMA}, generation bigint"
+STORE_ORDER = ("generation", "put_ts", "seq")
 PREFIX = "flag:"
-UPSERT_BUCKETS = 64
 
 
 def puts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,103 +237,80 @@ SELECT key, arg_max(value, (put_ts, seq)) AS value FROM p GROUP BY key
 """
 
 
-def write_sorted_snapshot(snapshot: DataFrame, root: str, files: int | None = None) -> str:
-    """Write a snapshot range-partitioned and sorted by key, plus a key-range manifest.
+def kv_sorted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current snapshot sorted by key, files covering disjoint key ranges.
 
-    Each output file covers a disjoint key range (a range partition), and the
-    manifest ``<version>/_ranges`` records the first and last key of every
-    file, so a single-key read opens one file and Parquet statistics skip
-    the rest of it.
+    :func:`keyflow.sources.parts.lookup` reads single keys from it.
     """
-    n = files or max(1, snapshot.sparkSession.sparkContext.defaultParallelism)
-    ranged = snapshot.repartitionByRange(n, "key").sortWithinPartitions("key")
-    path = sinks.new_version_path(root)
-    ranged.write.mode("errorifexists").parquet(f"{path}/data")
-    spark = snapshot.sparkSession
-    written = spark.read.parquet(f"{path}/data")
-    ranges = (written.select(F.input_file_name().alias("file"), "key").groupBy("file")
-              .agg(F.min("key").alias("first_key"), F.max("key").alias("last_key"), F.count(F.lit(1)).alias("rows")))
-    ranges.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_ranges")
-    spark.createDataFrame([(path,)], "version string").coalesce(1).write.mode("errorifexists").parquet(
-        f"{path}/_committed")
-    return path
+    root = run_folder(spark, "kv_sorted_snapshot")
+    path = parts.write_part(kv_snapshot(spark, data_dir), root, 0, 0)
+    return spark.read.schema(SNAPSHOT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{path}/data")
 
 
-def kv_sorted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the current snapshot sorted by key, files covering disjoint key ranges."""
-    root = table_root(spark, "kv_sorted_snapshot", data_dir)
-    path = write_sorted_snapshot(kv_snapshot(spark, data_dir), root)
-    return spark.read.parquet(f"{path}/data")
+def upsert_snapshot(puts: DataFrame, root: str, batch: int) -> None:
+    """Merge newer puts into the snapshot stored at ``root`` as upserts; ``batch`` numbers them.
 
+    Only the batch's own keys are written. A batch that is stored already is left
+    as it is, so repeating one changes nothing.
+    """
+    spark = puts.sparkSession
+    if not any(p.low <= batch <= p.high for p in parts.parts(spark, root)):
+        parts.write_part(snapshot_of(puts), root, batch, batch)
+    parts.compact(spark, root, SNAPSHOT_SCHEMA)
 
-def _bucket(key: str = "key", buckets: int = UPSERT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
+def stored_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot stored at ``root``: key, value, seq, put_ts; empty if nothing was stored."""
+    return parts.read_latest(spark, root, SNAPSHOT_SCHEMA)
 
-def write_bucketed_snapshot(snapshot: DataFrame, root: str, buckets: int = UPSERT_BUCKETS) -> str:
-    """Publish a snapshot as the first version of a table partitioned by key bucket.
 
-    The snapshot holds one row per key, so clustering it by bucket before the
-    write is a small, even shuffle that leaves one file per bucket instead of
-    one per task and bucket.
-    """
-    keyed = snapshot.withColumn("bucket", _bucket(buckets=buckets))
-    return sinks.publish(keyed.repartition("bucket"), root, partition_by=["bucket"])
+def kv_snapshot_upsert(spark: SparkSession, data_dir: str, base_generation: int = RESTORED_GENERATIONS) -> DataFrame:
+    """Store the snapshot of the first generations, then upsert the newer puts into it."""
+    log = keyed_puts(spark, data_dir)
+    root = run_folder(spark, "kv_snapshot_upsert")
+    upsert_snapshot(log.filter(F.col("generation") <= base_generation), root, 0)
+    upsert_snapshot(log.filter(F.col("generation") > base_generation), root, 1)
+    return stored_snapshot(spark, root)
 
 
-def read_bucketed(spark: SparkSession, root: str) -> DataFrame:
-    """Current content of a bucketed snapshot table: each bucket from its newest version.
+def take_in(log: DataFrame, root: str, at_once: int = 8) -> None:
+    """Store the flush generations of ``log`` that the store at ``root`` lacks, oldest first.
 
-    A table without any key, or without a version yet, is empty.
+    ``at_once`` generations are written by one job, each as sorted files of its own,
+    and the store is compacted after every write. A stopped run goes on with the
+    first generation that no complete part holds.
     """
-    owner: dict[int, str] = {}
-    for version in sinks.complete_versions(spark, root):
-        for name in sinks.list_dirs(spark, version):
-            if name.startswith("bucket="):
-                owner[int(name.split("=", 1)[1])] = version
-    if not owner:
-        return spark.createDataFrame([], "key string, value string, seq bigint, put_ts timestamp, bucket int")
-    by_version: dict[str, list[int]] = {}
-    for b, v in owner.items():
-        by_version.setdefault(v, []).append(b)
-    parts = [spark.read.parquet(v).filter(F.col("bucket").isin(bs)) for v, bs in sorted(by_version.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def upsert_snapshot(spark: SparkSession, root: str, updates: DataFrame, buckets: int = UPSERT_BUCKETS,
-                    version_path: str | None = None) -> str:
-    """Merge newer puts into a bucketed snapshot table as upserts.
-
-    Only the buckets the updates touch are read and merged (the later of
-    stored row and update wins, new keys are inserted); they are published as
-    a new version that holds just those buckets, and readers take every
-    bucket from its newest version. Untouched buckets are neither read nor
-    rewritten, nothing is deleted, and merging the same updates again gives
-    the same content. A table with no version yet starts empty.
+    spark = log.sparkSession
+    done = max((p.high for p in parts.parts(spark, root)), default=-1)
+    new = [r["generation"] for r in log.filter(F.col("generation") > done).select("generation").distinct()
+           .orderBy("generation").collect()]
+    for i in range(0, len(new), at_once):
+        low, high = new[i], new[min(i + at_once, len(new)) - 1]
+        rows = log.filter(F.col("generation").between(low, high)).groupBy("generation", "key").agg(
+            F.max_by(F.struct("value", "seq", "put_ts"), F.struct("put_ts", "seq")).alias("put"))
+        parts.write_part(rows.select("key", "put.*", "generation"), root, low, high, run="generation")
+        parts.compact(spark, root, STORE_SCHEMA, STORE_ORDER)
+
+
+def kv_store_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take in the put log generation by generation, then answer every probe from the stored files.
+
+    With ``root``, the store of an earlier or stopped run goes on from where it was.
     """
-    upd = snapshot_of(updates).withColumn("bucket", _bucket(buckets=buckets))
-    touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-    if not touched:
-        return sinks.current_path(spark, root) or root
-    if sinks.current_path(spark, root) is None:
-        merged = upd
-    else:
-        current = read_bucketed(spark, root).filter(F.col("bucket").isin(touched))
-        merged = kvlog.latest(current.unionByName(upd), values=("value", "seq", "put_ts", "bucket"))
-    return sinks.publish(merged.select(*SNAPSHOT_COLUMNS, "bucket").repartition("bucket"), root,
-                         partition_by=["bucket"], path=version_path)
+    root = root or run_folder(spark, "kv_store_job")
+    take_in(keyed_puts(spark, data_dir), root)
+    asked = probes(spark, data_dir).select("probe_id", "key")
+    return parts.lookup(spark, root, asked, STORE_SCHEMA, STORE_ORDER).select(
+        "probe_id", "key", "value", "seq", "generation")
 
 
-def kv_snapshot_upsert(spark: SparkSession, data_dir: str, base_generation: int = RESTORED_GENERATIONS) -> DataFrame:
-    """Store the snapshot of the first generations, then upsert the newer puts into it."""
-    log = keyed_puts(spark, data_dir)
-    root = f"{table_root(spark, 'kv_snapshot_upsert', data_dir)}/{uuid.uuid4().hex}"
-    write_bucketed_snapshot(snapshot_of(log.filter(F.col("generation") <= base_generation)), root)
-    upsert_snapshot(spark, root, log.filter(F.col("generation") > base_generation))
-    return read_bucketed(spark, root).select(*SNAPSHOT_COLUMNS)
+KV_STORE_JOB_SQL = """
+WITH p AS (SELECT DISTINCT seq, key, value, generation, put_ts FROM put_log WHERE key IS NOT NULL),
+     s AS (SELECT key, arg_max(value, (generation, put_ts, seq)) AS value,
+                  arg_max(seq, (generation, put_ts, seq)) AS seq, max(generation) AS generation FROM p GROUP BY key),
+     q AS (SELECT DISTINCT probe_id, key FROM key_probes)
+SELECT q.probe_id, q.key, s.value, s.seq, s.generation FROM q LEFT JOIN s ON q.key = s.key
+"""
 
 
 def put_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:

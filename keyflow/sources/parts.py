@@ -1,0 +1,132 @@
+"""A keyed table kept as sorted parts, so that new rows never rewrite the old ones.
+
+Every write adds one part ``<root>/<low>-<high>-<id>``, where ``low`` and ``high``
+number the first and last batch (or flush generation) it holds. Its files are
+sorted by key and cover disjoint key ranges; ``ranges`` lists the range of each
+file and is written last, so its ``_SUCCESS`` marks the whole part as complete.
+
+:func:`compact` merges the newest parts whenever the part before them is not
+twice their size. Sizes then grow at least threefold from part to part, so a read
+opens about log(rows) parts and a row is rewritten about as often. A merged part
+spans the numbers of those it replaces: readers leave these out from the moment
+it is complete, and they stay on disk for reads that began earlier.
+"""
+
+from __future__ import annotations
+
+import uuid
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyflow.operators import kvlog
+from keyflow.sources import sinks
+
+RANGE_SCHEMA = "file string, first_key string, last_key string, rows bigint"
+
+
+class Part(NamedTuple):
+    low: int
+    high: int
+    path: str
+
+
+def parts(spark: SparkSession, root: str) -> list[Part]:
+    """Complete parts, oldest first, less those that a merged part replaces."""
+    found = []
+    for name in sinks.list_dirs(spark, root):
+        if sinks.exists(spark, f"{root}/{name}/ranges/_SUCCESS"):
+            low, high, _ = name.split("-")
+            found.append(Part(int(low), int(high), f"{root}/{name}"))
+    current: list[Part] = []
+    for part in sorted(found, key=lambda p: (p.low, -p.high, p.path)):
+        if not current or part.low > current[-1].high:
+            current.append(part)
+    return current
+
+
+def _read(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def write_part(rows: DataFrame, root: str, low: int, high: int, key: str = "key", run: str | None = None) -> str:
+    """Add the rows, none with a null key, as the part of batches ``low`` to ``high``.
+
+    With ``run``, each value of that column gets files of its own. Spark sizes the
+    files by the data: adaptive execution joins small neighbouring key ranges.
+    """
+    path = f"{root}/{low:012d}-{high:012d}-{uuid.uuid4().hex}"
+    placed = rows.withColumn("_run", F.col(run) if run else F.lit(high))
+    (placed.repartitionByRange("_run", key).sortWithinPartitions("_run", key)
+     .write.partitionBy("_run").parquet(f"{path}/data"))
+    written = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{path}/data")
+    (written.groupBy(F.input_file_name().alias("file"))
+     .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.count(F.lit(1)).alias("rows"))
+     .coalesce(1).write.parquet(f"{path}/ranges"))
+    return path
+
+
+def read_latest(spark: SparkSession, root: str, schema: str, order: Sequence[str] = kvlog.PUT_ORDER,
+                files: Sequence[str] | None = None) -> DataFrame:
+    """The newest row by ``order`` of every key, over all parts or only the given ``files``."""
+    rows = _read(spark, schema, [f"{p.path}/data" for p in parts(spark, root)] if files is None else files)
+    return kvlog.latest(rows, order=order, values=[c for c in rows.columns if c != "key"])
+
+
+def compact(spark: SparkSession, root: str, schema: str, order: Sequence[str] = kvlog.PUT_ORDER) -> None:
+    """Merge the newest parts into one, keeping each key's newest row, if they have grown too many."""
+    current = parts(spark, root)
+    if len(current) < 2:
+        return
+    sizes = [_read(spark, RANGE_SCHEMA, [f"{p.path}/ranges"]).agg(F.sum("rows")).first()[0] or 0 for p in current]
+    first, total = len(current) - 1, sizes[-1]
+    while first and sizes[first - 1] <= 2 * total:
+        first -= 1
+        total += sizes[first]
+    merged = current[first:]
+    if len(merged) > 1:
+        rows = _read(spark, schema, [f"{p.path}/data" for p in merged])
+        newest = kvlog.latest(rows, order=order, values=[c for c in rows.columns if c != "key"])
+        write_part(newest.select(*rows.columns), root, merged[0].low, merged[-1].high)
+
+
+def files_holding(spark: SparkSession, root: str, keys: DataFrame, key: str = "key") -> list[str]:
+    """Files whose key range holds at least one of ``keys``.
+
+    The ranges, one row a file, go to every task, which finds a key's file in each
+    sorted run by binary search. Text compares by code point, as its UTF-8 bytes do.
+    """
+    runs = defaultdict(list)
+    for r in _read(spark, RANGE_SCHEMA, [f"{p.path}/ranges" for p in parts(spark, root)]).collect():
+        runs[r["file"].rsplit("/", 1)[0]].append((r["first_key"], r["last_key"], r["file"]))
+    files = [f for run in runs.values() for f in sorted(run)]
+    if not files:
+        return []
+    bounds, start = [], 0
+    for run in runs.values():
+        own = files[start:start + len(run)]
+        bounds.append((start, [f[0] for f in own], [f[1] for f in own]))
+        start += len(run)
+
+    @F.pandas_udf("array<int>")
+    def holders(asked: pd.Series) -> pd.Series:
+        def of(k: str) -> list[int]:
+            places = [(at, bisect_right(firsts, k) - 1, lasts) for at, firsts, lasts in bounds]
+            return [at + i for at, i, lasts in places if i >= 0 and k <= lasts[i]]
+        return asked.map(of)
+
+    hit = keys.select(key).filter(F.col(key).isNotNull()).distinct().select(F.explode(holders(key)).alias("i")).distinct()
+    return [files[r["i"]][2] for r in hit.collect()]
+
+
+def lookup(spark: SparkSession, root: str, probes: DataFrame, schema: str,
+           order: Sequence[str] = kvlog.PUT_ORDER) -> DataFrame:
+    """Each probe with the newest row of its ``key``; only files that may hold a probed key are opened."""
+    return kvlog.lookup(probes, read_latest(spark, root, schema, order, files_holding(spark, root, probes)))

@@ -1,11 +1,9 @@
 """A key-value snapshot kept current while the put log arrives as a stream.
 
-Each micro-batch is merged into a bucketed snapshot table as upserts
-(:func:`keyflow.plans.store.upsert_snapshot`): only the key buckets the batch
-touches are read and rewritten, as a new version named by the batch id. A
-batch replayed after a failure finds its committed version and writes
-nothing, and a restart continues from the newest version. No state store is
-needed: the table is the state.
+Each micro-batch is upserted into a snapshot stored as sorted parts
+(:func:`keyflow.plans.store.upsert_snapshot`): it writes only its own keys, in a
+part numbered by the batch id. A batch replayed after a failure finds its part and
+writes nothing. No state store is needed: the table is the state.
 
 Puts compete by (put time, seq), so a late-arriving older put never replaces
 a newer one, replayed copies change nothing, and the final table does not
@@ -14,45 +12,17 @@ depend on how the log was cut into batches.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.plans import store
-from keyflow.sources import sinks
 from keyflow.streaming.runs import BatchWriter
 
 
-def _batch_prefix(batch_id: int) -> str:
-    return f"v-b{batch_id:012d}-"
-
-
-def committed_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    prefix = _batch_prefix(batch_id)
-    for path in sinks.complete_versions(spark, root):
-        if path.rsplit("/", 1)[-1].startswith(prefix):
-            return path
-    return None
-
-
-def snapshot_writer(root: str, buckets: int = store.UPSERT_BUCKETS) -> BatchWriter:
-    """``foreachBatch`` writer that upserts each batch of puts into the table at ``root``."""
+def snapshot_writer(root: str) -> BatchWriter:
+    """``foreachBatch`` writer that upserts each batch of puts into the snapshot at ``root``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        if committed_batch(spark, root, batch_id) is not None:
-            return
-        puts = df.filter(F.col("key").isNotNull()).select(*store.SNAPSHOT_COLUMNS).persist()
-        try:
-            store.upsert_snapshot(spark, root, puts, buckets,
-                                  version_path=f"{root}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:12]}")
-        finally:
-            puts.unpersist()
+        store.upsert_snapshot(df.filter(F.col("key").isNotNull()), root, batch_id)
 
     return write
-
-
-def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot as of the newest committed batch: key, value, seq, put_ts."""
-    return store.read_bucketed(spark, root).select(*store.SNAPSHOT_COLUMNS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import kvlog
 from keyflow.plans import store
-from keyflow.sources import sinks
+from keyflow.sources import parts
 from tests.oracle import assert_same, rows_of_spark
 
 
@@ -23,6 +23,7 @@ from tests.oracle import assert_same, rows_of_spark
     (store.put_log_clean, store.PUT_LOG_CLEAN_SQL),
     (store.kv_sorted_snapshot, store.KV_SNAPSHOT_SQL),
     (store.kv_snapshot_upsert, store.KV_SNAPSHOT_SQL),
+    (store.kv_store_job, store.KV_STORE_JOB_SQL),
 ])
 def test_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
@@ -54,14 +55,26 @@ def test_prefix_scan_pushes_filter(spark, sf001):
     assert "StringStartsWith(key,flag:)" in plan
 
 
-def test_sorted_snapshot_ranges_disjoint(spark, sf001, tmp_path):
+@pytest.fixture
+def small_files(spark):
+    """Keep the key ranges of a small table apart, which adaptive execution would join into one file."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_point_read_opens_only_files_whose_range_holds_the_key(spark, sf001, tmp_path, small_files):
+    root = str(tmp_path / "sorted")
     snap = store.kv_snapshot(spark, sf001)
-    path = store.write_sorted_snapshot(snap, str(tmp_path / "sorted"), files=4)
-    ranges = spark.read.parquet(f"{path}/_ranges").orderBy("first_key").collect()
-    assert len(ranges) >= 2
+    path = parts.write_part(snap, root, 0, 0)
+    ranges = spark.read.parquet(f"{path}/ranges").orderBy("first_key").collect()
+    assert len(ranges) >= 4 and sum(r["rows"] for r in ranges) == snap.count()
     for a, b in zip(ranges, ranges[1:]):
         assert a["last_key"] < b["first_key"]
-    assert sum(r["rows"] for r in ranges) == snap.count()
+    keys = spark.createDataFrame([(1, ranges[1]["last_key"]), (2, None), (3, "\U0010ffff")], "probe_id long, key string")
+    assert parts.files_holding(spark, root, keys) == [ranges[1]["file"]]
+    found = {r["probe_id"]: r["seq"] for r in parts.lookup(spark, root, keys, store.SNAPSHOT_SCHEMA).collect()}
+    assert found[1] is not None and found[2] is None and found[3] is None
 
 
 def test_small_log_semantics(spark):
@@ -102,17 +115,40 @@ def test_as_of_with_hot_keys_matches_sql(spark, sf001):
     assert_same(out.select("probe_id", "key", "asked_at", "value"), sf001, store.KV_LOOKUP_AS_OF_SQL)
 
 
-def test_upsert_is_idempotent(spark, sf001, tmp_path):
-    log = store.puts(spark, sf001)
+def test_upsert_is_idempotent_and_writes_only_its_own_keys(spark, sf001, tmp_path):
+    log = store.keyed_puts(spark, sf001)
     root = str(tmp_path / "snap")
-    store.write_bucketed_snapshot(store.snapshot_of(log.filter("generation <= 10")), root)
-    newer = log.filter("generation > 10")
-    store.upsert_snapshot(spark, root, newer)
-    once = rows_of_spark(store.read_bucketed(spark, root).select(*store.SNAPSHOT_COLUMNS))
-    store.upsert_snapshot(spark, root, newer)
-    twice = rows_of_spark(store.read_bucketed(spark, root).select(*store.SNAPSHOT_COLUMNS))
-    assert once == twice == rows_of_spark(store.kv_snapshot(spark, sf001))
-    assert len(sinks.complete_versions(spark, root)) == 3
+    store.upsert_snapshot(log.filter("generation <= 55"), root, 0)
+    newer = log.filter("generation > 55")
+    store.upsert_snapshot(newer, root, 1)
+    assert [(p.low, p.high) for p in parts.parts(spark, root)] == [(0, 0), (1, 1)]
+    added = spark.read.parquet(f"{parts.parts(spark, root)[1].path}/data")
+    assert added.count() == newer.select("key").distinct().count()
+    once = rows_of_spark(store.stored_snapshot(spark, root))
+    store.upsert_snapshot(newer, root, 1)
+    assert once == rows_of_spark(store.stored_snapshot(spark, root)) == rows_of_spark(store.kv_snapshot(spark, sf001))
+
+
+def test_upsert_of_a_log_without_keys_gives_an_empty_snapshot(spark, tmp_path):
+    nothing = spark.createDataFrame([], store.STORE_SCHEMA)
+    store.upsert_snapshot(nothing, str(tmp_path), 0)
+    store.upsert_snapshot(nothing, str(tmp_path), 1)
+    assert store.stored_snapshot(spark, str(tmp_path)).count() == 0
+
+
+def test_store_goes_on_after_a_stop_and_ignores_half_written_parts(spark, sf001, tmp_path):
+    root = str(tmp_path / "store")
+    log = store.keyed_puts(spark, sf001)
+    store.take_in(log.filter("generation <= 20"), root)
+    before = parts.parts(spark, root)
+    # A stopped write: data without the list of ranges that completes a part.
+    log.limit(5).write.parquet(f"{root}/{21:012d}-{28:012d}-stopped/data")
+    assert parts.parts(spark, root) == before
+    assert_same(store.kv_store_job(spark, sf001, root), sf001, store.KV_STORE_JOB_SQL)
+    after = parts.parts(spark, root)
+    assert (after[0].low, after[-1].high) == (1, 56) and len(after) <= 4
+    store.take_in(log, root)
+    assert parts.parts(spark, root) == after
 
 
 def test_hot_key_list_is_bounded(spark):
