@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions.timecols import US_PER_MINUTE, micros
+from keyflow.operators import kvlog
 from keyflow.operators.admission import LeakyBucketMeter, TokenBucket
 
 DEFAULT_CHUNK_US = 10 * US_PER_MINUTE
@@ -133,7 +134,8 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
                      ts: str = "ts", id_col: str = "request_id", keep: Sequence[str] = (),
                      out: str = "admitted", chunk_us: int = DEFAULT_CHUNK_US,
                      hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
-                     level_out: str | None = None, reset_col: str | None = None) -> DataFrame:
+                     level_out: str | None = None, reset_col: str | None = None,
+                     hot: DataFrame | None = None, start: DataFrame | None = None) -> DataFrame:
     """Decision of ``bucket`` for every row, per ``key`` in order of (``ts``, ``id_col``).
 
     Same result as :func:`keyflow.operators.admission.fold_decisions` with this
@@ -145,8 +147,11 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     row (as :class:`keyflow.operators.admission.HomeNodeReset` does). Rows
     with a null key should be removed before.
 
-    Building the plan runs one aggregation job (requests per key) to learn
-    whether any key is hot; without one, every key is folded in one piece.
+    ``hot`` may give the hot keys (see :func:`keyflow.operators.kvlog.hot_keys`),
+    for instance counted on raw input that is cheaper to scan. ``start`` resumes
+    buckets from an earlier run: ``key``, ``level`` (in integer units, as
+    ``level_out`` gives it) and ``last_us``, the time of the key's last request
+    in microseconds. Keys without a row there start afresh.
     """
     if chunk_us <= 0 or hot_rows < 1 or max_hot_keys < 1:
         raise ValueError("chunk, hot_rows and max_hot_keys must be positive")
@@ -155,18 +160,13 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     passthrough = [id_col, key] + [c for c in keep if c not in (id_col, key)]
     aux = F.col(reset_col) if resets else F.lit(None).cast("string")
     base = df.select(*passthrough, micros(ts).alias("_t"), aux.alias("_aux"))
-    counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
-    hot = counts.filter(F.col("_n") >= threshold).select(key, F.lit(True).alias("_hot"))
+    if hot is None:
+        hot = kvlog.hot_keys(base.select(key), key, hot_rows, max_hot_keys)
+    hot = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
     marker_cols = [F.lit(None).cast("bigint").alias("_level"), F.lit(None).cast("bigint").alias("_last")]
-    if hot.isEmpty():
-        # No hot key: every key is one group, folded once.
-        whole = base.withColumn("_chunk", F.lit(WHOLE_KEY)).select("*", F.lit(1).alias("_kind"), *marker_cols)
-        return _final_pass(whole, bucket, key, id_col, passthrough, out, level_out, resets)
-    src = (base.join(F.broadcast(hot), key, "left")
-           .withColumn("_chunk", F.when(F.col("_hot"), F.floor(F.col("_t") / F.lit(chunk_us)))
-                       .otherwise(F.lit(WHOLE_KEY)).cast("bigint"))
+    chunk = F.floor(F.col("_t") / F.lit(chunk_us)).cast("bigint")
+    src = (base.join(hot, key, "left")
+           .withColumn("_chunk", F.when(F.col("_hot"), chunk).otherwise(F.lit(WHOLE_KEY)))
            .drop("_hot"))
     key_field = src.schema[key]
     aux_type = src.schema["_aux"].dataType
@@ -211,7 +211,7 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
             rows.append((*cur, first, last, first_aux, last_aux, *map(list, zip(*pieces))))
             yield pd.DataFrame(rows, columns=summary_schema.fieldNames())
 
-    chunks = (src.filter(F.col("_chunk") != WHOLE_KEY).select(key, "_chunk", "_t", id_col, "_aux")
+    chunks = (base.join(hot, key).select(key, chunk.alias("_chunk"), "_t", id_col, "_aux")
               .repartition(key, "_chunk")
               .sortWithinPartitions(key, "_chunk", "_t", id_col)
               .mapInPandas(summarize, summary_schema))
@@ -226,10 +226,12 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
         for pdf in batches:
             out_rows = []
             cols = [pdf[c].tolist() for c in (key, "_chunk", "first_us", "last_us", "first_aux", "last_aux",
-                                              "lo", "hi", "const", "c")]
-            for k, ch, first, last, first_aux, last_aux, lo, hi, const, c in zip(*cols):
+                                              "lo", "hi", "const", "c", "_level", "_last")]
+            for k, ch, first, last, first_aux, last_aux, lo, hi, const, c, saved, saved_us in zip(*cols):
                 if k != cur:
-                    cur, level = k, None
+                    cur, level, prev_aux = k, None, first_aux
+                    if not pd.isna(saved):
+                        level, prev_last = int(saved), int(saved_us)
                 if level is None or (resets and first_aux != prev_aux):
                     out_rows.append((k, ch, None, None))
                     start = alg.initial_level
@@ -242,8 +244,16 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
             yield pd.DataFrame(out_rows, columns=start_schema.fieldNames())
 
     # One small row per (key, chunk); a key's rows are walked in chunk order.
+    if start is None:
+        chunks = chunks.select("*", *marker_cols)
+    else:
+        start = start.select(key, F.col("level").alias("_level"), F.col("last_us").alias("_last"))
+        chunks = chunks.join(start, key, "left")
     starts = (chunks.repartition(key).sortWithinPartitions(key, "_chunk")
               .mapInPandas(chain, start_schema))
+    if start is not None:
+        # For a key that is split, this piece holds no request.
+        starts = starts.unionByName(start.withColumn("_chunk", F.lit(WHOLE_KEY)))
 
     # 3. Concrete fold of each chunk from its true start (a marker row sorted
     # first in its group); a whole key, with no marker, starts fresh.

@@ -60,24 +60,25 @@ def fifo_departures(df: DataFrame, keys: Sequence[str], ts: str, id_col: str, ga
             .drop("_t", "_c", "_rn", "_u", "_umax", "_off", "_prior"))
 
 
-def trailing_count(df: DataFrame, keys: Sequence[str], t_us: Column, width_us: int,
-                   out: str = "burst") -> DataFrame:
-    """Adds ``out``: number of rows of the same key with time in ``[t - width, t]``."""
+def trailing_counts(df: DataFrame, keys: Sequence[str], t_us: Column, width_us: int,
+                    flags: Sequence[str]) -> DataFrame:
+    """Adds ``<flag>_burst`` for each boolean column of ``flags``.
+
+    It is the number of rows of the same key that have the flag and a time in ``[t - width, t]``.
+    """
     if width_us <= 0:
         raise ValueError("width must be positive")
-    base = df.withColumn("_t", t_us).withColumn("_b", F.floor(F.col("_t") / F.lit(width_us)).cast("bigint"))
-    own = base.withColumn("_own", F.lit(True))
-    nxt = base.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
+    own = F.floor(F.col("_t") / F.lit(width_us)).cast("bigint")
     w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-width_us, 0)
-    return (own.unionByName(nxt)
-            .withColumn(out, F.count(F.lit(1)).over(w))
-            .filter(F.col("_own"))
-            .drop("_t", "_b", "_own"))
+    return (df.withColumn("_t", t_us).withColumn("_b", F.explode(F.array(own, own + 1)))
+            .withColumns({f"{f}_burst": F.count_if(f).over(w) for f in flags})
+            .filter(F.col("_b") == own)
+            .drop("_t", "_b"))
 
 
 def peak_trailing_count(df: DataFrame, keys: Sequence[str], t_us: Column, width_us: int,
                         out: str = "peak") -> DataFrame:
     """Per key, the largest trailing count over its rows."""
-    slim = df.select(*keys, t_us.alias("_tt"))
-    return (trailing_count(slim, keys, F.col("_tt"), width_us, "_burst")
-            .groupBy(*keys).agg(F.max("_burst").cast("bigint").alias(out)))
+    slim = df.select(*keys, t_us.alias("_tt"), F.lit(True).alias("_row"))
+    return (trailing_counts(slim, keys, F.col("_tt"), width_us, ["_row"])
+            .groupBy(*keys).agg(F.max("_row_burst").alias(out)))

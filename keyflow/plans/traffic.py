@@ -8,14 +8,16 @@ never decided. Per client, requests are taken in order of (``ts``,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import US_PER_MINUTE, US_PER_SECOND, micros, utc_day
-from keyflow.operators import admission, bucket_scan, frequency, shaping
+from keyflow.operators import admission, bucket_scan, frequency, kvlog, shaping
 from keyflow.operators.admission import (AnchoredWindow, ClockWindow, LeakyBucketMeter, Rate, SlidingLog,
                                          TokenBucket)
-from keyflow.session import table_root
+from keyflow.session import run_folder, table_root
 from keyflow.sources import sinks
 from keyflow.sources.tables import api_requests, once_per_id, split_on_null, unique_requests
 
@@ -137,9 +139,14 @@ def _decide(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return admission.fold_decisions(requests(spark, data_dir), {"admitted": lim})
 
 
+def hot_clients(log: DataFrame) -> DataFrame:
+    """Clients that bucket limiters split by time, counted before copies are removed: one cheap scan."""
+    return kvlog.hot_keys(log.select("client_key").filter(F.col("client_key").isNotNull()), "client_key")
+
+
 def _bucket_decide(spark: SparkSession, data_dir: str, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    # Bucket limiters spread a hot client over its time chunks.
-    return bucket_scan.bucket_decisions(requests(spark, data_dir), limiters()[name], keep=keep)
+    return bucket_scan.bucket_decisions(requests(spark, data_dir), limiters()[name], keep=keep,
+                                        hot=hot_clients(api_requests(spark, data_dir)))
 
 
 def token_bucket_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,11 +241,50 @@ SELECT client_key, count(*) AS requests, max(burst) AS peak_10min FROM b GROUP B
 
 def token_bucket_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each client's final token bucket state for a later run to resume from."""
-    state = bucket_scan.bucket_final_state(requests(spark, data_dir), token_bucket())
+    state = bucket_scan.bucket_final_state(requests(spark, data_dir), token_bucket(),
+                                           hot=hot_clients(api_requests(spark, data_dir)))
     root = table_root(spark, "token_bucket_state", data_dir)
     return spark.read.parquet(sinks.publish(state, root))
 
 
+def decide_day(spark: SparkSession, data_dir: str, root: str, day: dt.date) -> None:
+    """Decide one UTC day's requests from the bucket levels that the day before left at ``root``.
+
+    Publishes the day's decisions and every client's level after it. Readers take
+    the newest complete version of a day, so a day that runs again replaces itself.
+    """
+    since = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    log = api_requests(spark, data_dir).filter(
+        (F.col("ts") >= F.lit(since)) & (F.col("ts") < F.lit(since + dt.timedelta(days=1))))
+    earlier = [d for d in sinks.list_dirs(spark, f"{root}/state") if d < day.isoformat()]
+    saved = sinks.read_current(spark, f"{root}/state/{earlier[-1]}") if earlier else None
+    decided = bucket_scan.bucket_decisions(unique_requests(log), token_bucket(), keep=("ts",), level_out="level",
+                                           hot=hot_clients(log), start=saved)
+    done = spark.read.parquet(sinks.publish(decided, f"{root}/decisions/{day}"))
+    state = done.select("client_key", "level", micros("ts").alias("last_us"), "request_id")
+    if saved is not None:
+        state = state.unionByName(saved.withColumn("request_id", F.lit(None).cast("bigint")))
+    newest = F.max_by(F.struct("level", "last_us"), F.struct("last_us", "request_id")).alias("newest")
+    sinks.publish(state.groupBy("client_key").agg(newest).select("client_key", "newest.*"), f"{root}/state/{day}")
+
+
+def token_bucket_daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Token bucket decisions made day by day, each day going on from the levels saved the day before.
+
+    With ``root``, days that an earlier run finished there are not decided again.
+    """
+    root = root or run_folder(spark, "token_bucket_daily_run")
+    days = [r["day"] for r in api_requests(spark, data_dir).filter("client_key is not null")
+            .select(utc_day("ts").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        if sinks.current_path(spark, f"{root}/state/{day}") is None:
+            decide_day(spark, data_dir, root, day)
+    paths = [sinks.current_path(spark, f"{root}/decisions/{day}") for day in days]
+    schema = "request_id bigint, client_key string, ts timestamp, admitted boolean"
+    decided = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return decided.select(utc_day("ts").alias("day"), "request_id", "client_key", "admitted")
+
+
 def denied_by_client_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and token bucket denials per client and UTC day (one pass, no daily reset)."""
     dec = _bucket_decide(spark, data_dir, "token_bucket", keep=("ts",))
@@ -265,20 +311,15 @@ def all_decisions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("
 
 def admission_report(spark: SparkSession, data_dir: str, width_us: int = WINDOW_US) -> DataFrame:
     """Per limiter: requests, admitted, denied and the peak admitted in any closed 10-minute span."""
-    dec = all_decisions(spark, data_dir)
     names = list(limiters())
-    stacked = dec.select("client_key", micros("ts").alias("_t"), F.explode(F.array(*[
-        F.struct(F.lit(n).alias("algorithm"), F.col(n).alias("admitted")) for n in names])).alias("_d")
-    ).select("client_key", "_t", "_d.algorithm", "_d.admitted")
-    totals = stacked.groupBy("algorithm").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum(F.col("admitted").cast("bigint")).alias("admitted"))
-    peaks = (shaping.peak_trailing_count(stacked.filter("admitted"), ["algorithm", "client_key"],
-                                         F.col("_t"), width_us, "_peak")
-             .groupBy("algorithm").agg(F.max("_peak").alias("peak_admitted_10min")))
-    return (totals.join(peaks, "algorithm", "left")
-            .select("algorithm", "requests", "admitted", (F.col("requests") - F.col("admitted")).alias("denied"),
-                    F.coalesce(F.col("peak_admitted_10min"), F.lit(0)).cast("bigint").alias("peak_admitted_10min")))
+    bursts = shaping.trailing_counts(all_decisions(spark, data_dir), ["client_key"], micros("ts"), width_us, names)
+    total = bursts.agg(F.count(F.lit(1)).alias("requests"), *[F.struct(
+        F.lit(n).alias("algorithm"), F.count_if(n).alias("admitted"),
+        # A span with the most admitted requests ends at one of them.
+        F.coalesce(F.max(f"{n}_burst"), F.lit(0)).alias("peak_admitted_10min")).alias(n) for n in names])
+    return total.select("requests", F.inline(F.array(*names))).select(
+        "algorithm", "requests", "admitted", (F.col("requests") - F.col("admitted")).alias("denied"),
+        "peak_admitted_10min")
 
 
 def limiter_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:

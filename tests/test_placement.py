@@ -21,12 +21,12 @@ def _utc(text: str) -> pd.Timestamp:
 class BruteRing:
     """Sorted points and owners, built with plain Python for comparison."""
 
-    def __init__(self, nodes: pd.DataFrame, t: pd.Timestamp) -> None:
+    def __init__(self, nodes: pd.DataFrame, t: pd.Timestamp, vnodes: int = 100) -> None:
         members = [r.node_name for r in nodes.itertuples()
                    if r.joined_at <= t and (pd.isna(r.left_at) or t < r.left_at)]
         owner: dict[int, str] = {}
         for m in members:
-            names = [f"{m}-{i}" for i in range(100)]
+            names = [f"{m}-{i}" for i in range(vnodes)]
             for pos in murmur3_32(names).tolist():
                 if pos not in owner or m.encode() > owner[pos].encode():
                     owner[pos] = m
@@ -123,6 +123,39 @@ def test_ring_load_and_arc_share(spark, sf001, nodes):
     assert shares == pytest.approx({k: v / 2 ** 32 for k, v in owned.items()})
 
 
+def _load(ring_: BruteRing, per_client: Counter) -> Counter:
+    load = Counter()
+    for client, n in per_client.items():
+        load[ring_.node(client)] += n
+    return load
+
+
+def test_vnode_balance_and_zone_failover(spark, sf001):
+    t = _utc(placement.MID_FORTNIGHT)
+    nodes = duck(sf001, "SELECT * FROM cluster_nodes")
+    members = nodes[(nodes.joined_at <= t) & ~(nodes.left_at <= t)]
+    per_client = Counter(duck(sf001, "SELECT DISTINCT request_id, client_key FROM api_requests "
+                                     "WHERE client_key IS NOT NULL")["client_key"])
+    got = {(r["vnodes"], r["node"]): (r["requests"], r["clients"])
+           for r in placement.ring_vnode_balance(spark, sf001).collect()}
+    want = {}
+    for v in (10, 50, 100, 200):
+        ring_ = BruteRing(nodes, t, v)
+        load, clients = _load(ring_, per_client), _load(ring_, Counter(list(per_client)))
+        want |= {(v, m): (load[m], clients[m]) for m in members.node_name}
+    assert got == want
+
+    before = _load(BruteRing(nodes, t), per_client)
+    want = {}
+    for zone in members.zone.unique():
+        rest = members[members.zone != zone]
+        after = _load(BruteRing(rest, t), per_client)
+        want |= {(zone, m): (before[m], after[m]) for m in rest.node_name}
+    got = {(r["failed_zone"], r["node"]): (r["requests_before"], r["requests_after"])
+           for r in placement.ring_zone_failover(spark, sf001).collect()}
+    assert got == want and want
+
+
 def test_requests_by_time_and_hourly(spark, sf001, nodes):
     reqs = duck(sf001, "SELECT DISTINCT request_id, client_key, ts FROM api_requests WHERE client_key IS NOT NULL")
     rings: dict = {}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 from collections import deque
 from fractions import Fraction
 
@@ -10,7 +11,7 @@ from keyflow.operators import admission, shaping
 from keyflow.operators.admission import (AnchoredWindow, ClockWindow, LeakyBucketMeter, Rate, SlidingLog,
                                          TokenBucket)
 from keyflow.plans import traffic
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of_spark
 
 REQS_SQL = """
 SELECT DISTINCT request_id, client_key, epoch_us(ts) AS us FROM api_requests
@@ -116,6 +117,25 @@ def test_admission_report_consistent(spark, sf001):
     assert rep["fixed_window_clock"]["peak_admitted_10min"] <= 20
 
 
+def test_daily_run_equals_one_run_and_a_day_can_run_again(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    day = dt.date(2026, 3, 1)
+    traffic.decide_day(spark, sf0001, root, day)
+    traffic.decide_day(spark, sf0001, root, day)
+    daily = traffic.token_bucket_daily_run(spark, sf0001, root)
+    assert rows_of_spark(daily.select("request_id", "client_key", "admitted")) == rows_of_spark(
+        traffic.token_bucket_admission(spark, sf0001))
+
+
+def test_peaks_of_the_admission_report(spark, sf0001):
+    dec = traffic.all_decisions(spark, sf0001).toPandas().sort_values("ts")
+    report = {r["algorithm"]: r["peak_admitted_10min"] for r in traffic.admission_report(spark, sf0001).collect()}
+    for name, peak in report.items():
+        spans = [own["ts"].astype("int64").to_numpy() // (1000 if "ns" in str(own["ts"].dtype) else 1)
+                 for _, own in dec[dec[name]].groupby("client_key")]
+        assert peak == max(int((t.searchsorted(t, "right") - t.searchsorted(t - traffic.WINDOW_US)).max()) for t in spans)
+
+
 def test_limiter_disagreement_rows(spark, sf001):
     got = traffic.limiter_disagreement(spark, sf001).collect()
     sliding = brute_decisions(sf001, "sliding_window_log")
