@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import US_PER_MINUTE, US_PER_SECOND, micros, utc_day
@@ -322,6 +322,45 @@ def admission_report(spark: SparkSession, data_dir: str, width_us: int = WINDOW_
         "peak_admitted_10min")
 
 
+def limiter_hot_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per limiter, the fewest clients that together take more than half of its denials.
+
+    Clients go by denials, then by key. The cut is found on the distinct numbers of
+    denials, which are few (n of them need n * n / 2 denials); only clients with just
+    the number at the cut are put in order of their keys, by a distributed sort.
+    """
+    names = list(limiters())
+    root = run_folder(spark, "limiter_hot_clients")
+    clients = spark.read.parquet(sinks.publish(all_decisions(spark, data_dir).groupBy("client_key").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.array(*[F.struct(F.lit(n).alias("algorithm"), F.count_if(~F.col(n)).alias("denied")) for n in names]).alias("d")
+    ), f"{root}/clients"))
+    denials = clients.select("client_key", "requests", F.inline("d")).filter("denied > 0")
+
+    by_denials = Window.partitionBy("algorithm").orderBy(F.desc("denied")).rowsBetween(Window.unboundedPreceding, -1)
+    held = F.col("denied") * F.col("clients")
+    levels = (denials.groupBy("algorithm", "denied").agg(F.count(F.lit(1)).alias("clients"))
+              .withColumn("above", F.coalesce(F.sum(held).over(by_denials), F.lit(0)))
+              .withColumn("total", F.sum(held).over(Window.partitionBy("algorithm")))
+              .filter("2 * above <= total")
+              .withColumn("take", F.expr("(total - 2 * above) div (2 * denied) + 1")))
+    listed = denials.join(levels, ["algorithm", "denied"])
+
+    # Ids rise by one inside a sorted partition; counts of the partitions before give the rest of the rank.
+    at_cut = listed.filter("take < clients").orderBy("algorithm", "client_key").withColumn(
+        "id", F.monotonically_increasing_id())
+    ties = spark.read.parquet(sinks.publish(at_cut, f"{root}/ties")).withColumn("piece", F.shiftright("id", 33))
+    before = Window.partitionBy("algorithm").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ties.groupBy("algorithm", "piece").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    pieces = pieces.select("algorithm", "piece", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skipped"))
+    first_ties = ties.join(pieces, ["algorithm", "piece"]).filter("id - first + skipped < take")
+
+    everyone = clients.agg(F.sum("requests")).scalar()
+    return listed.filter("take >= clients").unionByName(first_ties.select(*listed.columns)).select(
+        "algorithm", "client_key", "denied", (F.col("denied") / F.col("total")).alias("denied_share"),
+        "requests", (F.col("requests") / everyone).alias("request_share"))
+
+
 def limiter_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests on which the sliding log and the clock-window limiters decide differently."""
     dec = admission.fold_decisions(

@@ -59,7 +59,7 @@ def _set_expiry(state: GroupState, limiter: Limiter, s) -> None:
 def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_key",
                       arrival: str = "received_at", id_col: str = "request_id",
                       copies_within_us: int = US_PER_HOUR) -> DataFrame:
-    """Streaming decisions ``(id_col, key, admitted)``, one per distinct request id.
+    """Streaming decisions ``(id_col, key, arrival, admitted)``, one per distinct request id.
 
     ``arrival`` is the time the limiter sees. A copy of a request is recognised in the
     same or the next batch of its client, and as long as the client's newest request
@@ -68,7 +68,7 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
     src = stream.select(id_col, key, arrival).withColumn("_t", micros(arrival))
     id_type = src.schema[id_col].dataType.simpleString()
     key_type = src.schema[key].dataType.simpleString()
-    out_schema = f"{id_col} {id_type}, {key} {key_type}, admitted boolean"
+    out_schema = f"{id_col} {id_type}, {key} {key_type}, {arrival} timestamp, admitted boolean"
 
     def decide(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if k[0] is None:
@@ -88,7 +88,9 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
         newest = max([*known.values(), *times])
         recent = {i: t for i, t in known.items() if t >= newest - copies_within_us} | dict(zip(new, times))
         state.update((*limiter.encode(s), list(recent), list(recent.values())))
-        yield pd.DataFrame({id_col: new, key: [k[0]] * len(new), "admitted": out})
+        yield pd.DataFrame({id_col: new, key: [k[0]] * len(new),
+                            arrival: pd.to_datetime(pd.Series(times, dtype="int64"), unit="us", utc=True),
+                            "admitted": out})
 
     return src.groupBy(key).applyInPandasWithState(
         decide, out_schema, ARRIVAL_SCHEMA, "append", GroupStateTimeout.NoTimeout)

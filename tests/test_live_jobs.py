@@ -66,6 +66,32 @@ def test_limiter_decides_requests_that_come_hours_late(spark, tmp_path):
     assert admitted == {0: True, 1: True, 2: True, 3: True, 4: True, 5: False, 6: False}
 
 
+def test_merging_days_changes_no_row(spark, tmp_path):
+    schema, root = "id long, at timestamp", str(tmp_path)
+
+    def write(batch_id, ids, day):
+        rows = [(i, T0 + dt.timedelta(days=day)) for i in ids]
+        batchlog.write_batch(spark.createDataFrame(rows, schema), root, batch_id)
+
+    def ids():
+        return sorted(r["id"] for r in batchlog.read_merged(spark, root, schema).collect())
+
+    write(0, [1, 2], 0)
+    write(1, [3, 3], 1)
+    batchlog.merge_days(spark, root, schema, "at")
+    assert ids() == [1, 2, 3, 3]
+    write(2, [4], 1)
+    # A merge that stopped: no marker, so readers keep to the batches.
+    spark.createDataFrame([(9, T0)], schema).write.parquet(f"{root}/merged-{2:012d}-stopped/day=2026-03-01")
+    assert ids() == [1, 2, 3, 3, 4]
+    batchlog.merge_days(spark, root, schema, "at")
+    batchlog.merge_days(spark, root, schema, "at")
+    write(1, [3, 3], 1)
+    assert ids() == [1, 2, 3, 3, 4]
+    last, days = batchlog._merged_days(spark, root)
+    assert last == 2 and {d: "0002-" in p for d, p in days.items()} == {"day=2026-03-01": False, "day=2026-03-02": True}
+
+
 def test_running_counts_restart_and_count_each_view_once(spark, tmp_path):
     _land(spark, tmp_path, 0, [(1, "x"), (2, "x"), (2, "x"), (3, None)], VIEWS)
     with pytest.raises(Exception):

@@ -66,13 +66,13 @@ def test_strict_scan_fails_and_names_line(spark):
     ok = spark.createDataFrame([("f", 1, "5"), ("f", 2, "-3")], "file_name string, line_no int, line string")
     assert sorted(r["value"] for r in strict_values(ok).collect()) == [-3, 5]
     bad = spark.createDataFrame([("f", 1, "5"), ("g", 7, "x")], "file_name string, line_no int, line string")
-    with pytest.raises(Exception, match="g:7"):
-        strict_values(bad).count()
+    with pytest.raises(ValueError, match="g:7"):
+        strict_values(bad).limit(1)
 
 
 def test_strict_scan_fails_on_real_lines(spark, sf001):
-    with pytest.raises(Exception, match="invalid integer line"):
-        numbers.int_text_scan_strict(spark, sf001).collect()
+    with pytest.raises(ValueError, match="invalid integer line"):
+        numbers.int_text_scan_strict(spark, sf001)
 
 
 def _check_positions(rows, value_key="value"):

@@ -5,6 +5,7 @@ from collections import deque
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import US_PER_SECOND
 from keyflow.operators import admission, shaping
@@ -136,6 +137,33 @@ def test_peaks_of_the_admission_report(spark, sf0001):
         assert peak == max(int((t.searchsorted(t, "right") - t.searchsorted(t - traffic.WINDOW_US)).max()) for t in spans)
 
 
+def test_hot_clients_take_just_over_half_of_the_denials(spark, sf001):
+    dec = traffic.all_decisions(spark, sf001).toPandas()
+    got = traffic.limiter_hot_clients(spark, sf001).toPandas()
+    for name in traffic.limiters():
+        denied = (~dec[name]).groupby(dec["client_key"]).sum()
+        left, want = denied.sum() / 2, {}
+        for key, n in sorted(denied[denied > 0].items(), key=lambda kn: (-kn[1], kn[0])):
+            if left < 0:
+                break
+            want[key] = n
+            left -= n
+        own = got[got["algorithm"] == name].set_index("client_key")
+        assert own["denied"].to_dict() == want
+        assert own["denied_share"].sum() == pytest.approx(sum(want.values()) / denied.sum())
+        assert own["requests"].to_dict() == dec[dec["client_key"].isin(want)].groupby("client_key").size().to_dict()
+
+
+def test_hot_clients_with_equal_denials_go_by_key(spark, tmp_path):
+    # Made-up log: 40 clients of 16 requests at one time, so all limiters deny all of them alike.
+    rows = [(c * 16 + i, f"c{c:02d}") for c in range(40) for i in range(16)]
+    spark.createDataFrame(rows, "request_id long, client_key string").withColumn(
+        "ts", F.timestamp_micros(F.lit(0))).write.parquet(f"{tmp_path}/api_requests.parquet")
+    got = traffic.limiter_hot_clients(spark, str(tmp_path)).collect()
+    assert sorted(r["client_key"] for r in got if r["algorithm"] == "token_bucket") == [f"c{c:02d}" for c in range(21)]
+    assert len(got) == 5 * 21
+
+
 def test_limiter_disagreement_rows(spark, sf001):
     got = traffic.limiter_disagreement(spark, sf001).collect()
     sliding = brute_decisions(sf001, "sliding_window_log")
