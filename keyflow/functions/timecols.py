@@ -36,10 +36,6 @@ def utc_day(col: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros(col) / F.lit(US_PER_DAY)).cast("int"))
 
 
-def from_micros(us: Column) -> Column:
-    return F.timestamp_micros(us)
-
-
 def utc_micros_of(text: str) -> int:
     """Microseconds since the epoch of an ISO date-time read as UTC."""
     from datetime import datetime, timezone

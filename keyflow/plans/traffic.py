@@ -19,7 +19,7 @@ from keyflow.operators.admission import (AnchoredWindow, ClockWindow, LeakyBucke
                                          TokenBucket)
 from keyflow.session import run_folder, table_root
 from keyflow.sources import sinks
-from keyflow.sources.tables import api_requests, once_per_id, split_on_null, unique_requests
+from keyflow.sources.tables import api_requests, split_on_null, unique_requests
 
 # Limiter settings: bucket capacity 5 with 1 token (or unit) per 60 s; window
 # limiters allow 10 requests per 10 minutes; the shaping queue serves one
@@ -48,7 +48,7 @@ def limiters() -> dict[str, admission.Limiter]:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests once per id, with a client key."""
+    """Id, client and time of every request with a client key, each once."""
     return unique_requests(api_requests(spark, data_dir))
 
 
@@ -71,7 +71,7 @@ FROM c ORDER BY requests DESC, client_key LIMIT 20
 
 def topk_endpoints_daily(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k most requested endpoints of each UTC day."""
-    reqs = once_per_id(api_requests(spark, data_dir).select("request_id", "ts", "endpoint"), "request_id")
+    reqs = api_requests(spark, data_dir).select("request_id", "ts", "endpoint").distinct()
     counts = frequency.count_by(reqs.withColumn("day", utc_day("ts")), ["day", "endpoint"], "requests")
     ranked = frequency.top_k_per_group(counts, ["day"], k, "requests", ["endpoint"])
     return ranked.select("day", F.col("rank").cast("int"), "endpoint", "requests")
@@ -87,7 +87,7 @@ SELECT day, CAST(rank AS INTEGER) AS rank, endpoint, requests FROM k WHERE rank
 
 def hot_clients_daily(spark: SparkSession, data_dir: str, phi: float = 0.01) -> DataFrame:
     """Clients with at least ``phi`` of a UTC day's requests (null keys count in the total)."""
-    reqs = once_per_id(api_requests(spark, data_dir).select("request_id", "client_key", "ts"), "request_id")
+    reqs = api_requests(spark, data_dir).select("request_id", "client_key", "ts").distinct()
     per = frequency.count_by(reqs.withColumn("day", utc_day("ts")), ["day", "client_key"], "requests")
     totals = per.groupBy("day").agg(F.sum("requests").alias("_total"))
     # One row per UTC day: its size follows the time span, never the request volume.
@@ -120,8 +120,7 @@ SELECT DISTINCT * FROM api_requests WHERE client_key IS NOT NULL
 
 def late_requests(spark: SparkSession, data_dir: str, late_after_us: int = LATE_AFTER_US) -> DataFrame:
     """Requests that reached the log more than five minutes after they were made."""
-    reqs = once_per_id(api_requests(spark, data_dir).select("request_id", "client_key", "ts", "received_at"),
-                       "request_id")
+    reqs = api_requests(spark, data_dir).select("request_id", "client_key", "ts", "received_at").distinct()
     lag = micros("received_at") - micros("ts")
     return reqs.withColumn("lag_us", lag).filter(F.col("lag_us") > late_after_us)
 

@@ -70,17 +70,17 @@ def split_on_null(df: DataFrame, id_col: str, required: str) -> Split:
 
 
 def unique_requests(df: DataFrame) -> DataFrame:
-    """Requests once per request_id with a client key (the unit every limiter decides).
+    """Id, client and time of each request that has a client key (the unit every limiter decides).
 
     Copies are identical rows, so the null filter runs before the shuffle and
-    reaches the Parquet scan.
+    reaches the Parquet scan, and ``distinct`` removes them by hash, without a sort.
     """
-    return once_per_id(df.filter(F.col("client_key").isNotNull()), "request_id")
+    return df.filter(F.col("client_key").isNotNull()).select("request_id", "client_key", "ts").distinct()
 
 
 def unique_views(df: DataFrame) -> DataFrame:
     """Views once per view_id with an item (the unit every counter counts)."""
-    return once_per_id(df.select("view_id", "item", "viewed_at").filter(F.col("item").isNotNull()), "view_id")
+    return df.filter(F.col("item").isNotNull()).select("view_id", "item", "viewed_at").distinct()
 
 
 def unique_puts(df: DataFrame) -> DataFrame:
@@ -90,4 +90,4 @@ def unique_puts(df: DataFrame) -> DataFrame:
 
 def unique_probes(df: DataFrame) -> DataFrame:
     """Probes once per probe_id (null keys kept: they are answered with null)."""
-    return once_per_id(df, "probe_id")
+    return df.select("probe_id", "key", "asked_at").distinct()
