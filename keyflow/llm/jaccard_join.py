@@ -8,11 +8,13 @@ their full sets.
 
 An R-tree works within one task, so documents are first brought together:
 those whose smallest shingle hashes agree in one of ``BANDS`` bands form blocks.
-A pair at 80 per cent misses all bands with a probability of about 3 in 10**8. A block of
-any size is cut into chunks of bounded weight. The block's smallest document
-goes to every chunk; then only the documents that were not linked to it, even
-through others, are compared with all other chunks. Links inside one component add nothing, so a
-chunk returns at most one link for each document.
+A pair at 80 per cent misses all bands with a probability of about 3 in 10**8. Blocks
+chain documents that have little in common, so a heavy block is taken apart
+into the documents of each band value. Where even those are heavy, they are cut
+into chunks of bounded weight: the smallest document goes to every chunk, and then only
+documents that were not linked to it, even through others, are compared with
+all other chunks. Links inside one component add nothing, so a chunk returns
+at most one link for each document.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.documents import documents, stored, without
@@ -120,15 +122,25 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
-def _compare(texts: DataFrame, places: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links ``a, b`` among the documents of each shard; ``places`` has ``doc_id, shard``."""
+def _links(texts: DataFrame, blocks: DataFrame, everywhere: Column, percent: int, words: int, chunk_shingles: int) -> DataFrame:
+    """Links ``a, b`` between documents of the same block; ``blocks`` has ``doc_id, n_shingles, block, weight``.
+
+    Blocks above the weight of a chunk are cut. A document meets its own chunk, or
+    the whole block where ``everywhere`` is true.
+    """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id")
         sets = [s for part in slices([rows]) for s in shingle_sets(part["text"], words)]
         return pd.DataFrame(linked(rows["doc_id"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
+    chunks = F.ceil(F.col("weight") / chunk_shingles).cast("int")
+    own = F.array(F.pmod(F.xxhash64("doc_id"), chunks).cast("int"))
+    placed = blocks.select("doc_id", "n_shingles", "block", F.explode(
+        F.when(everywhere, F.sequence(F.lit(0), chunks - 1)).otherwise(own)).alias("chunk"))
+    shards = int((placed.agg(F.sum("n_shingles")).first()[0] or 0) // chunk_shingles) * 2 + 12
+    places = placed.select("doc_id", F.pmod(F.xxhash64("block", "chunk"), F.lit(shards)).alias("shard")).distinct()
     # A shuffle at every size: how many documents have near copies is not known in advance.
-    return texts.join(places.hint("merge"), "doc_id").groupBy("shard").applyInPandas(compare, "a long, b long")
+    return stored(texts.join(places.hint("merge"), "doc_id").groupBy("shard").applyInPandas(compare, "a long, b long"), "similar")
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, chunk_shingles: int = CHUNK_SHINGLES) -> DataFrame:
@@ -150,29 +162,31 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, chunk_shi
 
     keyed = same.select("first_id", F.explode("keys").alias("key"))
     met = keyed.join(keyed.groupBy("key").agg(F.min("first_id").alias("low")), "key").filter("first_id > low")
-    blocks = components(met.select(F.col("first_id").alias("a"), F.col("low").alias("b")))
-    members = stored(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
-                     .union(blocks.select("component", "component").distinct())
-                     .join(same.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id"), "similar")
-    sizes = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / chunk_shingles).cast("int").alias("chunks"))
-    shards = int((members.agg(F.sum("n_shingles")).first()[0] or 0) // chunk_shingles) * 2 + 12
-
-    def placed(everywhere: F.Column, of: DataFrame) -> DataFrame:
-        own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
-        chunk = F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own))
-        return of.select("doc_id", "block", chunk.alias("chunk")).select(
-            "doc_id", F.pmod(F.xxhash64("block", "chunk"), F.lit(shards)).alias("shard")).distinct()
-
-    sized = members.join(sizes, "block")
-    links = stored(_compare(texts, placed(F.col("doc_id") == F.col("block"), sized), percent, words), "similar")
+    chained = components(met.select(F.col("first_id").alias("a"), F.col("low").alias("b")))
+    members = (chained.select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
+               .union(chained.select("component", "component").distinct())
+               .join(same.select(F.col("first_id").alias("doc_id"), "n_shingles", "keys"), "doc_id"))
+    weights = members.groupBy("block").agg(F.sum("n_shingles").alias("weight"))
+    sized = stored(members.join(weights, "block"), "similar")
+
+    heavy = F.col("weight") > chunk_shingles
+    by_key = sized.filter(heavy).select("doc_id", "n_shingles", F.explode("keys").alias("block"))
+    blocks = sized.filter(~heavy).select("doc_id", "n_shingles", "block").union(by_key)
+    firsts = blocks.groupBy("block").agg(
+        F.min("doc_id").alias("first"), F.sum("n_shingles").alias("weight"), F.count("*").alias("docs")).filter("docs > 1")
+    blocks = stored(blocks.join(firsts, "block"), "similar")
+    links = _links(texts, blocks, F.col("doc_id") == F.col("first"), percent, words, chunk_shingles)
     groups = components(links)
-    cut = sized.filter("chunks > 1")
+
+    cut = blocks.filter(heavy)
     if not cut.isEmpty():
         reached = cut.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
-        # The block's first document is the smallest of the block, so it names its own component.
-        more = _compare(texts, placed(F.col("component") != F.col("block"), reached), percent, words)
-        groups = components(links.union(stored(more, "similar")))
+        open_blocks = reached.groupBy("block").agg(
+            F.min_by("component", "doc_id").alias("of_first"), F.count_distinct("component").alias("parts")).filter("parts > 1")
+        more = _links(texts, reached.join(open_blocks, "block"), F.col("component") != F.col("of_first"),
+                      percent, words, chunk_shingles)
+        groups = components(links.union(more))
 
     return (profiles.join(same.select("digest", "first_id"), "digest", "left")
             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
