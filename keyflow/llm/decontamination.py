@@ -2,10 +2,10 @@
 
 A spaced seed hashes the words at fixed places of a short window and skips the
 others, so a passage is still found when a skipped word was replaced. Every
-window of the benchmark is hashed; a document is hashed at every ``STRIDE``-th
-word, which is enough because a passage is longer than a window by at least
-the stride. Joining the hashes gives alignments of a document with a benchmark
-item, and each alignment is then verified word by word.
+window of the benchmark and of the documents is hashed, and the seeds are chosen
+so that wherever ``SUBSTITUTIONS`` words of a passage are replaced, one window
+inside it skips them all. Joining the hashes gives alignments of a document with
+a benchmark item, and each alignment is then verified word by word.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from keyflow.llm.documents import documents, without
 from keyflow.sources.tables import read_table
 
-#: Places of a window whose words are hashed (1) or ignored (0).
-MASKS = ("1110010111", "1101101011")
-SPAN = len(MASKS[0])
-STRIDE = 4
+#: Places of a window whose words are hashed (1) or ignored (0). Together they meet every choice of two
+#: replaced words in a passage; other masks must do so too.
+MASKS = ("11101011", "110100111")
 #: A passage is this many words in a row, of which at most ``SUBSTITUTIONS`` differ.
-PASSAGE = SPAN + STRIDE - 1
+PASSAGE = 13
 SUBSTITUTIONS = 2
 #: Benchmark seeds up to this number (about 50 MB) are sent to every task; more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
@@ -32,16 +31,18 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(tokens: Column, stride: int) -> Column:
-    """Structs (at, seed) for every ``stride``-th window of an array of words."""
-    def hashed(at: Column) -> Column:
-        return F.array(*[
-            F.struct(at.alias("at"), F.xxhash64(F.lit(n), *[
-                F.get(tokens, at + place) for place, used in enumerate(mask) if used == "1"]).alias("seed"))
-            for n, mask in enumerate(MASKS)])
+def _seeds(hashes: Column) -> Column:
+    """Structs (at, seed) for every window of an array of word hashes that can hold a passage."""
+    def windows(n: int, mask: str) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - len(mask)), lambda at: F.struct(
+            at.alias("at"), F.xxhash64(F.lit(n), *[
+                F.get(hashes, at + place) for place, used in enumerate(mask) if used == "1"]).alias("seed")))
 
-    starts = F.sequence(F.lit(0), F.size(tokens) - SPAN, F.lit(stride))
-    return F.when(F.size(tokens) >= SPAN, F.flatten(F.transform(starts, hashed)))
+    return F.when(F.size(hashes) >= PASSAGE - SUBSTITUTIONS, F.concat(*[windows(n, m) for n, m in enumerate(MASKS)]))
+
+
+def _hashes(tokens: str) -> Column:
+    return F.transform(tokens, lambda w: F.xxhash64(w)).alias("hashes")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -49,21 +50,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id, item_id, matched_words, item_words``, where ``matched_words``
     counts the equal words of the best alignment. A passage is ``PASSAGE`` words
-    in a row with at most ``SUBSTITUTIONS`` of them replaced. Items of fewer words
-    are too short to tell a leak from chance and match nothing. Null and empty
-    texts match nothing, rows without an id are left out, and repeated rows count
-    once.
+    in a row with at most ``SUBSTITUTIONS`` of them replaced or cut off by an end
+    of the document. Items of fewer words are too short to tell a leak from chance
+    and match nothing. Null and empty texts match nothing, rows without an id are
+    left out, and repeated rows count once.
     """
     items = (benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull())
              .select("item_id", words(F.col("text")).alias("item")).filter(F.size("item") >= PASSAGE).distinct())
-    known = (items.select("item_id", F.explode(_seeds(F.col("item"), 1)).alias("s"))
+    known = (items.select("item_id", _hashes("item")).select("item_id", F.explode(_seeds(F.col("hashes"))).alias("s"))
              .select("item_id", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed")).distinct())
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
 
     tokens = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         "doc_id", words(F.col("text")).alias("tokens"))
-    alignments = (tokens.select("doc_id", F.explode(_seeds(F.col("tokens"), STRIDE)).alias("s"))
+    alignments = (tokens.select("doc_id", _hashes("tokens")).select("doc_id", F.explode(_seeds(F.col("hashes"))).alias("s"))
                   .select("doc_id", F.col("s.at").alias("at"), F.col("s.seed").alias("seed"))
                   .join(known, "seed")
                   .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).distinct())

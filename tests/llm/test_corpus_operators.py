@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -137,6 +138,18 @@ def test_benchmark_leaks(spark, docs, rows):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_any_two_words_replaced(spark):
+    passage = [f"w{k}" for k in range(decontamination.PASSAGE)]
+    texts = []
+    for places in [(), *combinations(range(len(passage)), 1), *combinations(range(len(passage)), 2)]:
+        words = ["other" if k in places else w for k, w in enumerate(passage)]
+        texts.append(" ".join(["before"] * (len(texts) % 5) + words + ["after"] * 3))
+    three = " ".join("other" if k in (2, 6, 10) else w for k, w in enumerate(passage))
+    benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    found = decontamination.contaminated(_frame(spark, list(enumerate([*texts, three]))), benchmark).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(len(texts)))
+
+
 def test_license_notices(spark):
     bsd = " ".join(license_scan.SENTENCES[k] for k in ("bsd-use", "bsd-source", "bsd-binary"))
     texts = ["Prose. Released under the MIT License. More.\n\nReleased under the  MIT License.",
