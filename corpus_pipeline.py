@@ -16,7 +16,7 @@ from keyflow.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: without text or without a single letter."""
+    """Drop documents without letters and those in none of the languages that the documents are labelled with."""
     return language_id.drop_unidentified(docs, language_id.fit_prototypes(docs))
 
 

@@ -17,12 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.documents import documents, without
+from keyflow.llm.documents import documents
 
 DIMENSIONS = 1024
 #: Prototypes are fitted on about this many labelled texts, drawn by a hash of their id.
 TRAINING_TEXTS = 10_000
 UNKNOWN = "und"
+#: A text whose best score is lower is in none of the known languages. Random letters mostly stay below it.
+LEAST_SCORE = 0.12
+#: Texts of fewer distinct trigrams, such as a single name, are too short to be rejected by their score.
+JUDGED_TRIGRAMS = 30
 _SHIFT = 21  # bits that hold any code point
 
 
@@ -106,6 +110,17 @@ def fit_prototypes(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> dict
     return {lang: v / max(np.linalg.norm(v), 1e-9) for lang, v in sorted(sums.items())}
 
 
+def _predicted(texts: pd.Series, prototypes: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text."""
+    langs = np.array(list(prototypes) or [UNKNOWN])
+    matrix = np.stack(list(prototypes.values()) or [np.zeros(DIMENSIONS)]).astype(np.float32)
+    vectors = bundles(texts)
+    cosines = vectors @ matrix.T
+    known = vectors.any(axis=1)
+    return (np.where(known, langs[cosines.argmax(axis=1)], UNKNOWN),
+            np.where(known, cosines.max(axis=1).clip(0, 1), 0.0).astype(float))
+
+
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """The language of every row: ``doc_id, lang_pred, score``.
 
@@ -113,18 +128,10 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     Null texts and texts without a letter, and all texts if there is no prototype,
     are ``und`` with score 0. Whole texts are read; nothing but the text is used.
     """
-    langs = np.array(list(prototypes) or [UNKNOWN])
-    matrix = np.stack(list(prototypes.values()) or [np.zeros(DIMENSIONS)]).astype(np.float32)
-
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _small(batches):
-            vectors = bundles(batch["text"])
-            cosines = vectors @ matrix.T
-            best = cosines.argmax(axis=1)
-            known = vectors.any(axis=1)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "lang_pred": np.where(known, langs[best], UNKNOWN),
-                "score": np.where(known, cosines.max(axis=1).clip(0, 1), 0.0).astype(float)})
+            langs, scores = _predicted(batch["text"], prototypes)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": langs, "score": scores})
 
     return docs.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
 
@@ -142,5 +149,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """The documents less those that have no language: null texts and texts without letters."""
-    return without(docs, identify(docs, prototypes).filter(F.col("lang_pred") == UNKNOWN))
+    """The documents less those in no known language.
+
+    These are null texts, texts without a letter, and texts that score below
+    ``LEAST_SCORE`` with every prototype though they are long enough to tell. Without
+    prototypes every text with a letter stays. Each row is decided by its text alone.
+    """
+    def accepted(text: str | None, score: float) -> bool:
+        if not isinstance(text, str):
+            return False
+        if prototypes and score >= LEAST_SCORE:
+            return True
+        distinct = len(trigrams(text)[0])
+        return 0 < distinct and (not prototypes or distinct < JUDGED_TRIGRAMS)
+
+    @F.pandas_udf("boolean")
+    def in_a_language(texts: pd.Series) -> pd.Series:
+        kept = [accepted(text, score) for batch in _small([texts.to_frame("text")])
+                for text, score in zip(batch["text"], _predicted(batch["text"], prototypes)[1])]
+        return pd.Series(kept, dtype=bool)
+
+    return docs.filter(in_a_language("text"))

@@ -10,9 +10,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.llm import (block_repeats, decontamination, exact_dedup, jaccard_join, language_id, license_scan, mixing,
                          personal_data, suffix_repeats, token_counts)
+from keyflow.llm.documents import documents
 
 # Columns that clash with names the operators use inside.
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, keep_id string, shard string, "
@@ -173,6 +175,20 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.fit_prototypes(table.limit(0)) == {}
 
 
+def test_texts_in_no_known_language_are_dropped(spark, sf001):
+    table = documents(spark, sf001)
+    prototypes = language_id.fit_prototypes(table.filter(~language_id.held_out()))
+    clean = table.filter(language_id.held_out())
+    assert language_id.drop_unidentified(clean, prototypes).count() == clean.count() > 200
+    # Made-up letters in no language.
+    r = random.Random(6)
+    soup = " ".join("".join(r.choices("αβγδεζηθικλμνξοπρστυφχψω", k=6)) for _ in range(60))
+    odd = _frame(spark, [(1, soup), (2, "Kyoto"), (3, "12 !?"), (4, None), (None, soup), (None, None), (5, clean.first()["text"])])
+    assert sorted(x["doc_id"] for x in language_id.drop_unidentified(odd, prototypes).collect()) == [2, 5]
+    unlabelled = language_id.fit_prototypes(odd.withColumn("lang", F.lit(None).cast("string")))
+    assert sorted(x["doc_id"] or 0 for x in language_id.drop_unidentified(odd, unlabelled).collect()) == [0, 1, 2, 5]
+
+
 def test_personal_data_patterns_equal_their_definition():
     patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
