@@ -90,4 +90,4 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents less those that hold a benchmark passage."""
-    return without(docs, contaminated(docs, benchmark))
+    return without(docs, lambda rows: contaminated(rows, benchmark))

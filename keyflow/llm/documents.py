@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,23 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` is in ``dropped``.
+def without(docs: DataFrame, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows that ``chosen`` names, each row decided on its own.
 
-    Every column stays as it is. Rows without an id stay, since nothing can
-    name them; rows that repeat an id go or stay together.
+    ``chosen`` gets a table whose ``doc_id`` is never null and never repeated, with
+    the ``text`` of each row, and returns the ``doc_id`` of the rows to drop. Where
+    ids of ``docs`` are null or repeated, rows are numbered in the order of their
+    ids, those without an id last, and the numbers are stored and stand for the ids.
+    Every column stays as it is.
     """
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    ambiguous = docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+    if ambiguous.isEmpty():
+        return docs.join(chosen(docs).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # The hash spreads rows without an id over all ranges of the sort.
+    numbered = stored(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).select(
+        F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("own")), "documents")
+    dropped = chosen(numbered.select(F.col("row").alias("doc_id"), "own.text")).select(F.col("doc_id").alias("row"))
+    return numbered.join(dropped.distinct(), "row", "left_anti").select("own.*")
 
 
 def text_bytes(docs: DataFrame) -> int:

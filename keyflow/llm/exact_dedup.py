@@ -91,4 +91,4 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents less all but one of each group of equal texts."""
-    return without(docs, exact_duplicates(docs).filter(~F.col("kept")))
+    return without(docs, lambda rows: exact_duplicates(rows).filter(~F.col("kept")))

@@ -201,4 +201,4 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_similar(docs: DataFrame) -> DataFrame:
     """The documents less all but the smallest id of each group of near duplicates."""
-    return without(docs, similar_groups(docs).filter("doc_id <> component_id"))
+    return without(docs, lambda rows: similar_groups(rows).filter("doc_id <> component_id"))
