@@ -1,7 +1,9 @@
 """Licence notices in documents, recognised sentence by sentence.
 
-A text is cut into sentences, and each normalised sentence that is known from a
-licence or a licence notice gets its identifier. What a document says is then a
+A text is cut into lines and sentences. Where one begins like a known sentence of
+a licence or a licence notice, it is joined with those that follow, so that a
+sentence is recognised on a line of its own and wrapped over several lines, and
+gets its identifier. What a document says is then a
 short sequence of identifiers, which ordered rules turn into licence names:
 a rule matches where its identifiers follow each other, whatever unknown text
 (copyright lines, prose) stands between them. Where several rules begin at the
@@ -10,7 +12,7 @@ same sentence, the longest wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.documents import documents
@@ -66,6 +68,8 @@ RULES = (
 
 #: A sentence ends at a stop followed by white space, or at an empty line.
 SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
+#: Known sentences are looked for where a line or sentence begins with their first words.
+OPENING_WORDS = 2
 
 
 def normalised(sentence: Column) -> Column:
@@ -86,17 +90,43 @@ def license_notices(docs: DataFrame) -> DataFrame:
         "sentence_id", normalised(F.col("sentence")).alias("sentence"))
     rules = spark.createDataFrame([(name, list(ids), ids[0]) for name, ids in RULES],
                                   "license string, rule array<string>, sentence_id string")
+    openings = known.groupBy(F.substring_index("sentence", " ", OPENING_WORDS).alias("opening")).agg(
+        F.max(F.size(F.split("sentence", " "))).alias("longest")).collect()
+    longest = max(r["longest"] for r in openings)
 
-    found = (docs.filter(F.col("doc_id").isNotNull())
-             .select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "sentence"))
-             .select("doc_id", "at", normalised(F.col("sentence")).alias("sentence"))
-             .join(F.broadcast(known), "sentence").select("doc_id", "at", "sentence_id"))
-    sequences = (found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "sentence_id"))).alias("said"))
+    lines = (docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+             .select("doc_id", F.filter(F.flatten(F.transform(F.split("text", SENTENCE_END), lambda sentence, at: F.transform(
+                 F.split(sentence, r"\R"), lambda line: F.struct(at.alias("at"), normalised(line).alias("words"))))),
+                 lambda line: line["words"] != "").alias("lines"))
+             .select("doc_id", F.col("lines.at").alias("ats"), F.col("lines.words").alias("lines")))
+
+    def opening(*following: Column) -> Column:
+        return F.substring_index(F.concat_ws(" ", *following), " ", OPENING_WORDS)
+
+    # Every line has a word, so a sentence cannot take more lines than it has words.
+    begun = (lines.select("doc_id", "ats", "lines", F.filter(F.transform("lines", lambda line, place: F.when(
+                 opening(line, F.get("lines", place + 1)).isin([r["opening"] for r in openings]), place)),
+                 lambda place: place.isNotNull()).alias("places"))
+             .select("doc_id", F.explode(F.transform("places", lambda place: F.struct(
+                 place.alias("line"), F.get("ats", place).alias("at"),
+                 F.slice("lines", place + 1, longest).alias("following")))).alias("b"))
+             .select("doc_id", "b.*")
+             .withColumn("opening", opening(F.slice("following", 1, OPENING_WORDS)))
+             .join(F.broadcast(spark.createDataFrame(openings, "opening string, longest int")), "opening"))
+    runs = begun.select("doc_id", "line", "at", F.explode(F.transform(
+        F.sequence(F.lit(1), F.least("longest", F.size("following"))),
+        lambda n: F.struct((F.col("line") + n).alias("end"), F.concat_ws(" ", F.slice("following", 1, n)).alias("sentence")))).alias("r"))
+    # Of sentences that overlap, the first and longest counts.
+    earlier = Window.partitionBy("doc_id").orderBy("line", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    found = (runs.select("doc_id", "line", "at", "r.end", "r.sentence").join(F.broadcast(known), "sentence")
+             .withColumn("taken", F.max("end").over(earlier))
+             .filter(F.col("taken").isNull() | (F.col("taken") <= F.col("line"))))
+    sequences = (found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line", "at", "sentence_id"))).alias("said"))
                  .select("doc_id", "said", F.posexplode("said").alias("place", "first"))
-                 .select("doc_id", "said", "place", F.col("first.at").alias("at"), F.col("first.sentence_id").alias("sentence_id")))
+                 .select("doc_id", "said", "place", "first.line", "first.at", "first.sentence_id"))
     matched = (sequences.join(F.broadcast(rules), "sentence_id")
                .filter(F.slice(F.col("said.sentence_id"), F.col("place") + 1, F.size("rule")) == F.col("rule"))
-               .groupBy("doc_id", "at").agg(F.max_by("license", F.size("rule")).alias("license")))
+               .groupBy("doc_id", "line", "at").agg(F.max_by("license", F.size("rule")).alias("license")))
     return matched.groupBy("doc_id", "license").agg(
         F.count("*").alias("notices"), F.min("at").alias("first_sentence"))
 

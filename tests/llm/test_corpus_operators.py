@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -161,6 +162,16 @@ def test_license_notices(spark):
         (0, "MIT", 2), (1, "BSD-2-Clause", 1), (2, "BSD-3-Clause", 1)}
 
 
+def test_license_notices_on_lines_of_their_own_and_wrapped(spark):
+    grant, condition = (license_scan.SENTENCES[k] for k in ("mit-grant", "mit-condition"))
+    texts = ["A line without a stop\nLicensed under CC BY-NC 4.0.", "Prose\r\nReleased under the MIT License\r\nmore prose",
+             "\n".join(["Copyright 2020 someone", *textwrap.wrap(grant, 30), "", *textwrap.wrap(condition, 9, break_long_words=False)]),
+             "This work is\nlicensed under the GNU General Public License, version 3.", "He was\nlicensed under the old law."]
+    found = license_scan.license_notices(_frame(spark, list(enumerate(texts)))).collect()
+    assert {(r["doc_id"], r["license"], r["notices"]) for r in found} == {
+        (0, "CC-BY-NC-4.0", 1), (1, "MIT", 1), (2, "MIT", 1), (3, "GPL-3.0-only", 1)}
+
+
 def test_languages_of_held_out_texts(spark):
     r = random.Random(1)
     parts = {"en": ["th", "ing", "er", "and", "ou"], "fr": ["eau", "ê", "que", "oi", "ll"], "de": ["sch", "ung", "ei", "ü", "cht"]}
