@@ -172,6 +172,31 @@ def test_license_notices_on_lines_of_their_own_and_wrapped(spark):
         (0, "CC-BY-NC-4.0", 1), (1, "MIT", 1), (2, "MIT", 1), (3, "GPL-3.0-only", 1)}
 
 
+def test_common_licenses_and_wordings(spark):
+    gnu = "it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or"
+    texts = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT",
+        "The code is released under the terms of the Apache License 2.0": "Apache-2.0",
+        "                Apache License\n          Version 2.0, January 2004\n  http://www.apache.org/licenses/": "Apache-2.0",
+        "Frob is free software; you can redistribute it and/or modify\n" + gnu.format("General Public License", 2)
+        + "\n(at your option) any later version.": "GPL-2.0-or-later",
+        "This library is free software: you can redistribute it and/or modify\n" + gnu.format("Lesser General Public License", "2.1")
+        + " (at your option) any later version.": "LGPL-2.1-or-later",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright": "GPL-2.0-only",
+        "Licensed under the GPLv3.": "GPL-3.0-only",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        "Distributed under the ISC licence.": "ISC",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n": "CC0-1.0",
+        "# SPDX-License-Identifier: BSD-3-Clause\nimport os": "BSD-3-Clause",
+        "The project is available under a new name.": None,
+    }
+    found = license_scan.license_notices(_frame(spark, list(enumerate(texts)))).collect()
+    assert {(r["doc_id"], r["license"], r["notices"]) for r in found} == {
+        (i, name, 1) for i, name in enumerate(texts.values()) if name}
+
+
 def test_languages_of_held_out_texts(spark):
     r = random.Random(1)
     parts = {"en": ["th", "ing", "er", "and", "ou"], "fr": ["eau", "ê", "que", "oi", "ll"], "de": ["sch", "ung", "ei", "ü", "cht"]}
