@@ -10,16 +10,14 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ["api_requests", "view_events", "number_lines", "put_log", "key_probes", "cluster_nodes"]
-
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(data_dir):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
     return con.execute(sql).df()
 
 
