@@ -148,7 +148,8 @@ PLAIN = (
     (r"\blicence\b", "license"),
     (rf"^(?:(?:this|the) (?:{'|'.join(SUBJECTS)}) (?:is|are) )?(?:{'|'.join(VERBS)}) under "
      r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?", "licensed under "),
-    (r" (?:please )?see (?:the )?(?:(?:license|copying|file|md|txt) ?)+(?:for (?:the |more |full |further )*(?:details|information|text))?$", ""),
+    # Possessive repeats, so that a sentence of thousands of such words needs no deep stack.
+    (r" (?:please )?see (?:the )?(?:(?:license|copying|file|md|txt) ?)++(?:for (?:the |more |full |further )*+(?:details|information|text))?$", ""),
     (r"\b(?:version |v ?)(?=\d)", ""),
     (r" license$", ""),
 )

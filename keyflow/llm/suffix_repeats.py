@@ -17,6 +17,7 @@ never repeats, so three steps lead to small suffix arrays:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,10 @@ from keyflow.llm.hashing import byte_values, mixed, powers
 from keyflow.llm.shards import SHARD_BYTES, answered, by_range, exchanged, joined, member, pack, sharded, unpack
 
 
+#: Runs are found, and suffixes sorted, in about this many bytes at a time.
+STRETCH = 500_000
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of ``data`` in sorted order.
 
@@ -101,27 +106,46 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int, lanes: int
     return shared[order]
 
 
+def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` to below its ``end``, one range after the other."""
+    size = end - first
+    return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 class _Bytes:
-    """The bytes of a shard's documents, its windows, and the gram that each window picks."""
-
-    def __init__(self, docs: pd.DataFrame, length: int, gram: int):
-        self.docs, self.length = docs, length
-        self.raw = [t.encode("utf-8", "replace") if isinstance(t, str) else b"" for t in docs["text"]]
-        self.data = np.frombuffer(b"".join(self.raw), np.uint8)
-        sizes = np.array([len(r) for r in self.raw], np.int64)
-        self.starts = np.cumsum(sizes) - sizes
-        n = len(self.data)
-        inside = np.zeros(n + 1, np.int64)
-        whole = sizes >= length
-        np.add.at(inside, self.starts[whole], 1)
-        np.add.at(inside, (self.starts + sizes - length + 1)[whole], -1)
-        self.windows = np.flatnonzero(np.cumsum(inside)[:-1])
-        self.first = self.last = self.anchor = self.run = np.empty(0, np.int64)
-        if not len(self.windows):
-            return
-        self.power, self.inverse = powers(n + 1)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(byte_values(2)[self.data] * self.power[:n])])
-        grams = self.hashes(np.arange(n - gram + 1), gram)
+    """The bytes of a shard's documents and the runs of their windows, by place.
+
+    Runs are found stretch by stretch, so beside the text itself memory follows the
+    length of a stretch. Only documents longer than a stretch are cut, always at the same places.
+    """
+
+    def __init__(self, docs: pd.DataFrame, length: int, gram: int, stretch: int):
+        self.ids, self.length, self.stretch = docs["doc_id"], length, stretch
+        raw = [t.encode("utf-8", "replace") if isinstance(t, str) else b"" for t in docs["text"]]
+        self.data = np.frombuffer(b"".join(raw), np.uint8)
+        self.sizes = np.array([len(r) for r in raw], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        runs = [self._runs(first, end, gram) for first, end in self._stretches()]
+        self.first, self.last, self.anchor, self.run = map(np.concatenate, zip(*runs)) if runs else (
+            np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))
+
+    def _stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """First window and end of the windows of successive documents, a stretch at a time."""
+        has = self.sizes >= self.length
+        first, end = self.starts[has], (self.starts + self.sizes - self.length + 1)[has]
+        parts = -(-(end - first) // self.stretch)
+        piece = _ranges(np.zeros(len(parts), np.int64), parts)
+        first, end = np.repeat(first, parts) + piece * self.stretch, np.repeat(end, parts)
+        end = np.minimum(first + self.stretch, end)
+        cuts = np.flatnonzero(np.diff(first // self.stretch)) + 1
+        return ((a, b) for a, b in zip(np.split(first, cuts), np.split(end, cuts)) if len(a))
+
+    def _runs(self, first: np.ndarray, end: np.ndarray, gram: int) -> tuple[np.ndarray, ...]:
+        """First and last window of every run, and the hashes of its gram and of its whole text."""
+        base, length = first[0], self.length
+        windows = _ranges(first - base, end - base)
+        text = _Hashes(self.data[base:end[-1] + length - 1])
+        grams = text.of(np.arange(len(text.data) - gram + 1), gram)
         # High half of the hash, then the place: the smallest hash wins, and the first of equal ones.
         low = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
         width, reach = 1, length - gram + 1
@@ -129,24 +153,44 @@ class _Bytes:
             shift = min(width, reach - width)
             low = np.minimum(low[:-shift], low[shift:])
             width += shift
-        picked = (low[self.windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        lead = np.r_[True, (picked[1:] != picked[:-1]) | (np.diff(self.windows) != 1)]
-        self.first = self.windows[lead]
-        self.last = self.windows[np.r_[lead[1:], True]]
-        self.anchor = grams[picked[lead]]
-        size = self.last - self.first + length
-        self.run = mixed(self.hashes(self.first, size) + size.astype(np.uint64))
-
-    def hashes(self, at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
-        return mixed((self.sums[at + size] - self.sums[at]) * self.inverse[at])
+        picked = (low[windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        lead = np.r_[True, (picked[1:] != picked[:-1]) | (np.diff(windows) != 1)]
+        # A cut inside a long document ends a run.
+        lead[np.searchsorted(windows, first - base)] = True
+        first, last = windows[lead], windows[np.r_[lead[1:], True]]
+        size = last - first + length
+        return first + base, last + base, grams[picked[lead]], mixed(text.of(first, size) + size.astype(np.uint64))
+
+    def hashes(self, at: np.ndarray) -> np.ndarray:
+        """The hash of each window of the ascending places ``at``."""
+        out, done = np.empty(len(at), np.uint64), 0
+        while done < len(at):
+            end = np.searchsorted(at, at[done] + self.stretch)
+            text = _Hashes(self.data[at[done]:at[end - 1] + self.length])
+            out[done:end] = text.of(at[done:end] - at[done], self.length)
+            done = end
+        return out
+
+    def blocks(self, runs: np.ndarray) -> Iterator[np.ndarray]:
+        """The given runs in parts of about a stretch."""
+        size = np.cumsum((self.last - self.first)[runs] + self.length)
+        return (part for part in np.split(runs, np.flatnonzero(np.diff(size // self.stretch)) + 1) if len(part))
 
-    def within(self, runs: np.ndarray) -> np.ndarray:
-        """All windows of the chosen runs."""
-        size = (self.last - self.first + 1)[runs]
-        return np.repeat(self.first[runs] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+class _Hashes:
+    """Hashes of any strings of a text by running sums."""
+
+    def __init__(self, data: np.ndarray):
+        self.data = data
+        power, self.inverse = powers(len(data) + 1)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(byte_values(2)[data] * power[:len(data)])])
+
+    def of(self, at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+        return mixed((self.sums[at + size] - self.sums[at]) * self.inverse[at])
 
 
-def repeated_bytes(docs: DataFrame, length: int = 200, gram: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_bytes(docs: DataFrame, length: int = 200, gram: int = 50, shard_bytes: int = SHARD_BYTES,
+                   stretch: int = STRETCH) -> DataFrame:
     """What stays of each document without repeated strings.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans``: every byte of the
@@ -159,7 +203,7 @@ def repeated_bytes(docs: DataFrame, length: int = 200, gram: int = 50, shard_byt
     dealt, ranges = sharded(docs, shard_bytes)
 
     def send_runs(shard: pd.DataFrame) -> pd.DataFrame:
-        own = _Bytes(shard, length, gram)
+        own = _Bytes(shard, length, gram, stretch)
         order = np.lexsort((own.run, own.anchor))
         anchor, run = own.anchor[order].astype(np.uint64), own.run[order].astype(np.uint64)
         lead = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1])]) if len(order) else order
@@ -198,28 +242,25 @@ def repeated_bytes(docs: DataFrame, length: int = 200, gram: int = 50, shard_byt
         number = shard["shard"].iloc[0]
         # The answers for whole runs travel on with the windows to the last step.
         rows = [(-1 - number % ranges, number, b"", b"", pack(joined(got["repeated"])), pack(joined(got["edge"])))]
-        own = _Bytes(shard, length, gram)
+        own = _Bytes(shard, length, gram, stretch)
         runs = np.flatnonzero(member(own.run, joined(got["edge"])))
-        runs = runs[np.unique(own.run[runs], return_index=True)[1]]
-        if len(runs):
-            starts = own.within(np.sort(runs))
-            cover = np.zeros(len(own.data) + 1, np.int64)
-            np.add.at(cover, own.first[runs], 1)
-            np.add.at(cover, own.last[runs] + length, -1)
-            text = np.flatnonzero(np.cumsum(cover)[:-1])
-            place = np.full(len(own.data), -1, np.int64)
-            place[text] = np.arange(len(text))
+        runs = np.sort(runs[np.unique(own.run[runs], return_index=True)[1]])
+        for block in own.blocks(runs):
+            # Overlapping runs share their text.
+            text = np.unique(_ranges(own.first[block], own.last[block] + length))
             is_window = np.zeros(len(text), bool)
-            is_window[place[starts]] = True
+            is_window[np.searchsorted(text, _ranges(own.first[block], own.last[block] + 1))] = True
             order = suffix_array(own.data[text])
             shared = common_prefixes(own.data[text], order, length)
             # Neighbours that share a whole window are one class; only places where a window starts count.
             group = np.cumsum(shared < length)
             real = is_window[order]
             _, first, counts = np.unique(group[real], return_index=True, return_counts=True)
-            keys = own.hashes(text[order[real][first]], length)
+            places = text[order[real][first]]
+            by = np.argsort(places)
+            keys, often = own.hashes(places[by]), counts[by] > 1
             by = np.argsort(keys)
-            keys, often = keys[by], counts[by] > 1
+            keys, often = keys[by], often[by]
             rows += [(n, number, pack(keys[p][~often[p]]), pack(keys[p][often[p]]), b"", b"") for n, p in by_range(keys, ranges)]
         return pd.DataFrame(rows, columns=columns)
 
@@ -235,24 +276,34 @@ def repeated_bytes(docs: DataFrame, length: int = 200, gram: int = 50, shard_byt
         return pd.DataFrame(rows, columns=["shard", "windows", "repeated", "edge"])
 
     def cut(shard: pd.DataFrame, got: pd.DataFrame) -> pd.DataFrame:
-        own = _Bytes(shard, length, gram)
-        cover = np.zeros(len(own.data) + 1, np.int64)
-        if len(own.windows) and len(got):
+        own = _Bytes(shard, length, gram, stretch)
+        starts, ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        if len(got):
             whole = member(own.run, joined(got["repeated"]))
-            np.add.at(cover, own.first[whole], 1)
-            np.add.at(cover, own.last[whole] + length, -1)
-            rest = own.within(np.flatnonzero(~whole & member(own.run, joined(got["edge"]))))
-            rest = rest[member(own.hashes(rest, length), joined(got["windows"]))]
-            np.add.at(cover, rest, 1)
-            np.add.at(cover, rest + length, -1)
-        gone = np.cumsum(cover)[:-1] > 0
+            starts.append(own.first[whole])
+            ends.append(own.last[whole] + length)
+            repeated = joined(got["windows"])
+            for block in own.blocks(np.flatnonzero(~whole & member(own.run, joined(got["edge"])))):
+                rest = _ranges(own.first[block], own.last[block] + 1)
+                rest = rest[member(own.hashes(rest), repeated)]
+                apart = np.diff(rest) != 1
+                starts.append(rest[np.r_[len(rest) > 0, apart][:len(rest)]])
+                ends.append(rest[np.r_[apart, True][:len(rest)]] + length)
+        starts, ends = np.concatenate(starts), np.concatenate(ends)
+        by = np.argsort(starts)
+        starts, ends = starts[by], np.maximum.accumulate(ends[by])
+        doc = np.searchsorted(own.starts, starts, side="right") - 1
+        # What overlaps or touches in a document is one span.
+        lead = np.r_[True, (starts[1:] > ends[:-1]) | (doc[1:] != doc[:-1])][:len(starts)]
+        spans = np.column_stack([starts[lead], ends[np.r_[lead[1:], True][:len(starts)]]]) - own.starts[doc[lead]][:, None]
+        edges = np.searchsorted(doc[lead], np.arange(len(own.ids) + 1))
         rows = []
-        for doc_id, raw, start in zip(own.docs["doc_id"], own.raw, own.starts):
-            removed = gone[start:start + len(raw)]
-            edges = np.flatnonzero(np.diff(np.r_[False, removed, False].astype(np.int8)))
-            kept = own.data[start:start + len(raw)][~removed].tobytes() if len(edges) else raw
-            rows.append((doc_id, len(raw), len(raw) - len(kept), len(edges) // 2, hashlib.sha256(kept).hexdigest(),
-                         edges.reshape(-1, 2).tolist()))
+        for n, (doc_id, start, size) in enumerate(zip(own.ids, own.starts, own.sizes)):
+            gone = spans[edges[n]:edges[n + 1]]
+            digest = hashlib.sha256()
+            for begin, end in zip(np.r_[0, gone[:, 1]], np.r_[gone[:, 0], size]):
+                digest.update(own.data[start + begin:start + end])
+            rows.append((doc_id, size, (gone[:, 1] - gone[:, 0]).sum(), len(gone), digest.hexdigest(), gone.tolist()))
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
     runs = dealt.groupBy("shard").applyInPandas(send_runs, "range long, shard long, anchor binary, run binary, often binary")

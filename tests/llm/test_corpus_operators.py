@@ -84,7 +84,8 @@ def test_repeated_passages(docs, rows):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in got} == want
 
 
-def test_repeated_bytes(docs, rows):
+@pytest.mark.parametrize("stretch", [500_000, 700])
+def test_repeated_bytes(docs, rows, stretch):
     raw = {i: (t or "").encode() for i, t in rows}
     counts = Counter(b[j:j + 200] for b in raw.values() for j in range(len(b) - 199))
     want = {}
@@ -94,9 +95,10 @@ def test_repeated_bytes(docs, rows):
             if counts[b[j:j + 200]] > 1:
                 gone[j:j + 200] = True
         spans = np.flatnonzero(np.diff(np.r_[0, gone, 0])).reshape(-1, 2).tolist()
-        want[i] = (len(b), int(gone.sum()), len(spans), spans)
-    got = suffix_repeats.repeated_bytes(docs, shard_bytes=20_000).collect()
-    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["spans"]) for r in got} == want
+        kept = np.frombuffer(b, np.uint8)[~gone].tobytes()
+        want[i] = (len(b), int(gone.sum()), len(spans), hashlib.sha256(kept).hexdigest(), spans)
+    got = suffix_repeats.repeated_bytes(docs, shard_bytes=20_000, stretch=stretch).collect()
+    assert {r["doc_id"]: tuple(r[1:]) for r in got} == want
 
 
 def test_suffix_array_and_common_prefixes():
@@ -172,6 +174,11 @@ def test_license_notices_on_lines_of_their_own_and_wrapped(spark):
         (0, "CC-BY-NC-4.0", 1), (1, "MIT", 1), (2, "MIT", 1), (3, "GPL-3.0-only", 1)}
 
 
+def test_license_notice_with_endless_repeats(spark):
+    texts = ["This project see " + "file " * 50_000, "Licensed under the MIT License, see license " + "file " * 30 + "for the " + "full " * 50_000]
+    assert license_scan.license_notices(_frame(spark, list(enumerate(texts)))).count() == 0
+
+
 def test_common_licenses_and_wordings(spark):
     gnu = "it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or"
     texts = {
