@@ -29,7 +29,7 @@ from keyflow.llm.shards import SHARD_BYTES, answered, by_range, exchanged, joine
 
 
 #: Runs are found, and suffixes sorted, in about this many bytes at a time.
-STRETCH = 500_000
+STRETCH = 250_000
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
