@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import US_PER_MINUTE, US_PER_SECOND, micros, utc_day
-from keyflow.operators import admission, bucket_scan, frequency, kvlog, shaping
+from keyflow.operators import admission, bucket_scan, busy_keys, frequency, kvlog, shaping
 from keyflow.operators.admission import (AnchoredWindow, ClockWindow, LeakyBucketMeter, Rate, SlidingLog,
                                          TokenBucket)
 from keyflow.session import run_folder, table_root
@@ -133,13 +133,13 @@ FROM api_requests WHERE epoch_us(received_at) - epoch_us(ts) > 300000000
 
 # ---------------------------------------------------------------- limiters
 
-def _decide(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lim = limiters()[name]
-    return admission.fold_decisions(requests(spark, data_dir), {"admitted": lim})
+def _decide(spark: SparkSession, data_dir: str, chosen: dict[str, admission.Limiter],
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    return busy_keys.decisions(requests(spark, data_dir), chosen, keep=keep, hot=hot_clients(api_requests(spark, data_dir)))
 
 
 def hot_clients(log: DataFrame) -> DataFrame:
-    """Clients that bucket limiters split by time, counted before copies are removed: one cheap scan."""
+    """Clients that limiters split by time, counted before copies are removed: one cheap scan."""
     return kvlog.hot_keys(log.select("client_key").filter(F.col("client_key").isNotNull()), "client_key")
 
 
@@ -160,12 +160,12 @@ def leaky_bucket_meter_admission(spark: SparkSession, data_dir: str) -> DataFram
 
 def fixed_window_anchored_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed window opened at the client's first request: 10 per 10 minutes."""
-    return _decide(spark, data_dir, "fixed_window_anchored")
+    return _decide(spark, data_dir, {"admitted": limiters()["fixed_window_anchored"]})
 
 
 def sliding_window_log_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding window log: at most 10 admitted requests in any closed 10-minute span."""
-    return _decide(spark, data_dir, "sliding_window_log")
+    return _decide(spark, data_dir, {"admitted": limiters()["sliding_window_log"]})
 
 
 def fixed_window_clock_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,8 +304,8 @@ def top_throttled_clients(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def all_decisions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("ts",)) -> DataFrame:
-    """The decisions of all five limiters per request, from one shuffle and one sort."""
-    return admission.fold_decisions(requests(spark, data_dir), limiters(), keep=list(keep))
+    """The decisions of all five limiters per request; but for busy clients, from one shuffle and one sort."""
+    return _decide(spark, data_dir, limiters(), keep)
 
 
 def admission_report(spark: SparkSession, data_dir: str, width_us: int = WINDOW_US) -> DataFrame:
@@ -362,11 +362,8 @@ def limiter_hot_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limiter_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests on which the sliding log and the clock-window limiters decide differently."""
-    dec = admission.fold_decisions(
-        requests(spark, data_dir),
-        {"sliding_admitted": SlidingLog(WINDOW_LIMIT, WINDOW_US),
-         "clock_admitted": ClockWindow(WINDOW_LIMIT, WINDOW_US)},
-        keep=["ts"])
+    dec = _decide(spark, data_dir, {"sliding_admitted": SlidingLog(WINDOW_LIMIT, WINDOW_US),
+                                    "clock_admitted": ClockWindow(WINDOW_LIMIT, WINDOW_US)}, keep=("ts",))
     return (dec.filter(F.col("sliding_admitted") != F.col("clock_admitted"))
             .select("request_id", "client_key", "ts", "sliding_admitted", "clock_admitted"))
 
