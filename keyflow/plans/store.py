@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import kvlog
 from keyflow.operators.kvlog import GENERATION_ORDER
 from keyflow.session import run_folder, table_root
-from keyflow.sources import parts, sinks
+from keyflow.sources import sinks, versions
 from keyflow.sources.tables import key_probes, put_log, split_on_null, unique_probes, unique_puts
 
 # Generations restored by the compaction and generation-lookup jobs.
@@ -238,30 +238,24 @@ SELECT key, arg_max(value, (put_ts, seq)) AS value FROM p GROUP BY key
 
 
 def kv_sorted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current snapshot sorted by key, files covering disjoint key ranges.
-
-    :func:`keyflow.sources.parts.lookup` reads single keys from it.
-    """
+    """Store the current snapshot sorted by key, so that a filter on the key reads few row groups."""
     root = run_folder(spark, "kv_sorted_snapshot")
-    path = parts.write_part(kv_snapshot(spark, data_dir), root, 0, 0)
-    return spark.read.schema(SNAPSHOT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{path}/data")
+    upsert_snapshot(keyed_puts(spark, data_dir), root, 0)
+    return stored_snapshot(spark, root)
 
 
 def upsert_snapshot(puts: DataFrame, root: str, batch: int) -> None:
-    """Merge newer puts into the snapshot stored at ``root`` as upserts; ``batch`` numbers them.
+    """Merge newer puts into the snapshot stored at ``root`` as upserts, as its version ``batch``.
 
-    Only the batch's own keys are written. A batch that is stored already is left
-    as it is, so repeating one changes nothing.
+    Earlier versions stay readable. A version that is there already is left as it is, so
+    repeating a batch changes nothing.
     """
-    spark = puts.sparkSession
-    if not any(p.low <= batch <= p.high for p in parts.parts(spark, root)):
-        parts.write_part(snapshot_of(puts), root, batch, batch)
-    parts.compact(spark, root, SNAPSHOT_SCHEMA)
+    versions.upsert(puts, root, batch, SNAPSHOT_SCHEMA)
 
 
-def stored_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot stored at ``root``: key, value, seq, put_ts; empty if nothing was stored."""
-    return parts.read_latest(spark, root, SNAPSHOT_SCHEMA)
+def stored_snapshot(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
+    """The snapshot stored at ``root``, now or after ``batch``: key, value, seq, put_ts; empty if nothing was stored."""
+    return versions.read(spark, root, SNAPSHOT_SCHEMA, batch)
 
 
 def kv_snapshot_upsert(spark: SparkSession, data_dir: str, base_generation: int = RESTORED_GENERATIONS) -> DataFrame:
@@ -273,23 +267,42 @@ def kv_snapshot_upsert(spark: SparkSession, data_dir: str, base_generation: int
     return stored_snapshot(spark, root)
 
 
-def take_in(log: DataFrame, root: str, at_once: int = 8) -> None:
+def take_in(log: DataFrame, root: str, at_once: int = 8, apart: int = 3) -> None:
     """Store the flush generations of ``log`` that the store at ``root`` lacks, oldest first.
 
-    ``at_once`` generations are written by one job, each as sorted files of its own,
-    and the store is compacted after every write. A stopped run goes on with the
-    first generation that no complete part holds.
+    One job writes ``at_once`` generations, each sorted by key in a folder of its own. When
+    more than ``apart`` such writes wait, they are merged into a new version of the compacted
+    table. A stopped run goes on with the first generation that no complete write holds.
     """
     spark = log.sparkSession
-    done = max((p.high for p in parts.parts(spark, root)), default=-1)
+    done = max(versions.versions(spark, f"{root}/generations"), default=-1)
     new = [r["generation"] for r in log.filter(F.col("generation") > done).select("generation").distinct()
            .orderBy("generation").collect()]
     for i in range(0, len(new), at_once):
         low, high = new[i], new[min(i + at_once, len(new)) - 1]
         rows = log.filter(F.col("generation").between(low, high)).groupBy("generation", "key").agg(
             F.max_by(F.struct("value", "seq", "put_ts"), F.struct("put_ts", "seq")).alias("put"))
-        parts.write_part(rows.select("key", "put.*", "generation"), root, low, high, run="generation")
-        parts.compact(spark, root, STORE_SCHEMA, STORE_ORDER)
+        versions.write(rows.select("key", "put.*", "generation"), f"{root}/generations", high, folders=["generation"])
+        if len(waiting := _not_compacted(spark, root)) > apart:
+            versions.upsert(_read_generations(spark, waiting), f"{root}/compacted", high, STORE_SCHEMA, STORE_ORDER)
+
+
+def _not_compacted(spark: SparkSession, root: str) -> list[str]:
+    compacted = max(versions.versions(spark, f"{root}/compacted"), default=-1)
+    return [path for n, path in versions.versions(spark, f"{root}/generations").items() if n > compacted]
+
+
+def _read_generations(spark: SparkSession, paths: list[str]) -> DataFrame:
+    rows = spark.createDataFrame([], STORE_SCHEMA)
+    for path in paths:
+        rows = rows.unionByName(spark.read.schema(STORE_SCHEMA).parquet(path))
+    return rows
+
+
+def stored_puts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest put of every key in the store at ``root``, from the compacted table and what came after it."""
+    rows = versions.read(spark, f"{root}/compacted", STORE_SCHEMA).unionByName(_read_generations(spark, _not_compacted(spark, root)))
+    return kvlog.latest(rows, order=STORE_ORDER, values=[c for c in rows.columns if c != "key"])
 
 
 def kv_store_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -300,8 +313,7 @@ def kv_store_job(spark: SparkSession, data_dir: str, root: str | None = None) ->
     root = root or run_folder(spark, "kv_store_job")
     take_in(keyed_puts(spark, data_dir), root)
     asked = probes(spark, data_dir).select("probe_id", "key")
-    return parts.lookup(spark, root, asked, STORE_SCHEMA, STORE_ORDER).select(
-        "probe_id", "key", "value", "seq", "generation")
+    return kvlog.lookup(asked, stored_puts(spark, root)).select("probe_id", "key", "value", "seq", "generation")
 
 
 KV_STORE_JOB_SQL = """

@@ -1,9 +1,9 @@
 """A key-value snapshot kept current while the put log arrives as a stream.
 
-Each micro-batch is upserted into a snapshot stored as sorted parts
-(:func:`keyflow.plans.store.upsert_snapshot`): it writes only its own keys, in a
-part numbered by the batch id. A batch replayed after a failure finds its part and
-writes nothing. No state store is needed: the table is the state.
+Each micro-batch writes a new version of the snapshot, numbered by the batch id
+(:func:`keyflow.plans.store.upsert_snapshot`), and earlier ones stay readable. A batch
+replayed after a failure finds its version and writes nothing. No state store is needed:
+the table is the state.
 
 Puts compete by (put time, seq), so a late-arriving older put never replaces
 a newer one, replayed copies change nothing, and the final table does not

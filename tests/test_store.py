@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import kvlog
 from keyflow.plans import store
-from keyflow.sources import parts
+from keyflow.sources import versions
 from tests.oracle import assert_same, rows_of_spark
 
 
@@ -55,26 +55,12 @@ def test_prefix_scan_pushes_filter(spark, sf001):
     assert "StringStartsWith(key,flag:)" in plan
 
 
-@pytest.fixture
-def small_files(spark):
-    """Keep the key ranges of a small table apart, which adaptive execution would join into one file."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def test_point_read_opens_only_files_whose_range_holds_the_key(spark, sf001, tmp_path, small_files):
-    root = str(tmp_path / "sorted")
-    snap = store.kv_snapshot(spark, sf001)
-    path = parts.write_part(snap, root, 0, 0)
-    ranges = spark.read.parquet(f"{path}/ranges").orderBy("first_key").collect()
-    assert len(ranges) >= 4 and sum(r["rows"] for r in ranges) == snap.count()
-    for a, b in zip(ranges, ranges[1:]):
-        assert a["last_key"] < b["first_key"]
-    keys = spark.createDataFrame([(1, ranges[1]["last_key"]), (2, None), (3, "\U0010ffff")], "probe_id long, key string")
-    assert parts.files_holding(spark, root, keys) == [ranges[1]["file"]]
-    found = {r["probe_id"]: r["seq"] for r in parts.lookup(spark, root, keys, store.SNAPSHOT_SCHEMA).collect()}
-    assert found[1] is not None and found[2] is None and found[3] is None
+def test_point_read_pushes_the_key_down_to_sorted_files(spark, sf001):
+    snap = store.kv_sorted_snapshot(spark, sf001)
+    read = snap.filter(F.col("key").isin("flag:x", "cart:1"))
+    assert "PushedFilters: [In(key, [cart:1,flag:x])]" in read._jdf.queryExecution().executedPlan().toString()
+    files = snap.groupBy(F.input_file_name().alias("file")).agg(F.min("key").alias("a"), F.max("key").alias("b")).orderBy("a").collect()
+    assert all(x["b"] < y["a"] for x, y in zip(files, files[1:]))
 
 
 def test_small_log_semantics(spark):
@@ -115,18 +101,21 @@ def test_as_of_with_hot_keys_matches_sql(spark, sf001):
     assert_same(out.select("probe_id", "key", "asked_at", "value"), sf001, store.KV_LOOKUP_AS_OF_SQL)
 
 
-def test_upsert_is_idempotent_and_writes_only_its_own_keys(spark, sf001, tmp_path):
+def test_upserts_are_versions_that_stay_readable(spark, sf001, tmp_path):
     log = store.keyed_puts(spark, sf001)
     root = str(tmp_path / "snap")
-    store.upsert_snapshot(log.filter("generation <= 55"), root, 0)
-    newer = log.filter("generation > 55")
-    store.upsert_snapshot(newer, root, 1)
-    assert [(p.low, p.high) for p in parts.parts(spark, root)] == [(0, 0), (1, 1)]
-    added = spark.read.parquet(f"{parts.parts(spark, root)[1].path}/data")
-    assert added.count() == newer.select("key").distinct().count()
-    once = rows_of_spark(store.stored_snapshot(spark, root))
+    older, newer = log.filter("generation <= 55"), log.filter("generation > 55")
+    store.upsert_snapshot(older, root, 0)
+    # A stopped write: a version without its mark.
+    older.limit(5).write.parquet(f"{root}/stopped")
+    (tmp_path / "snap" / "stopped" / "_SUCCESS").unlink()
+    (tmp_path / "snap" / "stopped").rename(tmp_path / "snap" / f"v-{1:012d}-stopped")
     store.upsert_snapshot(newer, root, 1)
-    assert once == rows_of_spark(store.stored_snapshot(spark, root)) == rows_of_spark(store.kv_snapshot(spark, sf001))
+    known = versions.versions(spark, root)
+    store.upsert_snapshot(newer.limit(3), root, 1)
+    assert versions.versions(spark, root) == known and list(known) == [0, 1]
+    assert rows_of_spark(store.stored_snapshot(spark, root)) == rows_of_spark(store.kv_snapshot(spark, sf001))
+    assert rows_of_spark(store.stored_snapshot(spark, root, 0)) == rows_of_spark(store.snapshot_of(older))
 
 
 def test_upsert_of_a_log_without_keys_gives_an_empty_snapshot(spark, tmp_path):
@@ -136,19 +125,18 @@ def test_upsert_of_a_log_without_keys_gives_an_empty_snapshot(spark, tmp_path):
     assert store.stored_snapshot(spark, str(tmp_path)).count() == 0
 
 
-def test_store_goes_on_after_a_stop_and_ignores_half_written_parts(spark, sf001, tmp_path):
+def test_store_goes_on_after_a_stop(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     log = store.keyed_puts(spark, sf001)
     store.take_in(log.filter("generation <= 20"), root)
-    before = parts.parts(spark, root)
-    # A stopped write: data without the list of ranges that completes a part.
-    log.limit(5).write.parquet(f"{root}/{21:012d}-{28:012d}-stopped/data")
-    assert parts.parts(spark, root) == before
+    before = versions.versions(spark, f"{root}/generations")
+    assert list(before) == [8, 16, 20]
     assert_same(store.kv_store_job(spark, sf001, root), sf001, store.KV_STORE_JOB_SQL)
-    after = parts.parts(spark, root)
-    assert (after[0].low, after[-1].high) == (1, 56) and len(after) <= 4
+    after = versions.versions(spark, f"{root}/generations")
+    assert before.items() <= after.items() and max(after) == 56
+    assert len(versions.versions(spark, f"{root}/compacted")) == 2
     store.take_in(log, root)
-    assert parts.parts(spark, root) == after
+    assert versions.versions(spark, f"{root}/generations") == after
 
 
 def test_hot_key_list_is_bounded(spark):
