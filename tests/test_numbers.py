@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import sorting
 from keyflow.plans import numbers
+from keyflow.sources import sinks
 from keyflow.sources.int_text import parse_lines, strict_values
 from tests.oracle import duck
 
@@ -155,3 +156,24 @@ def test_value_histogram_counts_every_valid_line(spark, sf0001):
     for r in rows:
         assert r["value_count"] == sum(r["range_from"] <= v <= r["range_to"] for v in values)
     assert sum(r["value_count"] for r in rows) == len(values)
+
+
+def test_text_files_keep_their_line_numbers_when_split(spark, tmp_path):
+    """Made-up files with all kinds of line ends, an empty one, and one that is read in many pieces."""
+    folder = tmp_path / "in coming+%41"
+    (folder / "a b").mkdir(parents=True)
+    long = [str(i) if i % 7 else f"x{i}" for i in range(5000)]
+    (folder / "a b" / "long.txt").write_bytes("\n".join(long).encode())
+    (folder / "ends.txt").write_bytes("1\r\n2\r3\n\n +4\n+5\n٦\n99999999999".encode())
+    (folder / "empty.txt").write_bytes(b"")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        values = numbers.ingest_files(spark, str(folder), str(tmp_path / "out"))
+        got = {(r.file_name, r.line_no, r.value) for r in values.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("a b/long.txt", i + 1, int(v)) for i, v in enumerate(long) if v.isdigit()}
+    assert got == want | {("ends.txt", n, v) for n, v in [(1, 1), (2, 2), (3, 3), (6, 5), (7, 6)]}
+    bad = sinks.read_current(spark, str(tmp_path / "out" / "quarantine")).filter("file_name = 'ends.txt'")
+    assert {(r.line_no, r.line) for r in bad.collect()} == {(4, ""), (5, " +4"), (8, "99999999999")}
+    assert sinks.read_current(spark, str(tmp_path / "out" / "lines")).select("file_name", "block").distinct().count() > 4
