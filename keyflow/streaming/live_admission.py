@@ -7,9 +7,10 @@ same requests in the same order decide alike.
 
 Arrival order (:func:`arrival_decisions`): a request is decided in the
 micro-batch it arrives in; inside a batch a key's requests are taken in order
-of (arrival time, id), across batches in batch order. No request is dropped for
-being late. One that is logged twice is decided once: a client's state keeps the
-ids of its last batch and of the recent past.
+of (arrival time, id), across batches in batch order. A request that is logged twice
+is decided once: its copies carry the same id and arrival time, so a copy either finds
+the id still known or lies behind the watermark. The watermark stays a day behind the newest
+arrival; what lands later than that is not decided, and :func:`undecided` lists it.
 
 Event-time order (:func:`event_time_decisions`): requests are held per key
 until the event-time watermark passes them and are then decided in order of
@@ -18,10 +19,8 @@ order they were made. A request arriving behind the watermark is dropped.
 The watermark delay bounds both how late a request may arrive and how many
 requests a key holds.
 
-In event-time order a key's state is dropped once it decides every later request
-as a fresh key would (a refilled bucket, an expired window). In arrival order there
-is no watermark that could tell, since it would also drop late requests, so the state
-store holds one small row for every key.
+A key's state is dropped once it decides every later request as a fresh key would (a
+refilled bucket, an expired window), so idle keys leave the state store.
 
 Rows with a null key are ignored. Memory per key and batch is that key's rows
 of the batch (and, in event-time order, its held rows): the trigger size
@@ -34,14 +33,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.functions.timecols import micros
 from keyflow.operators.admission import Limiter
 
 STATE_SCHEMA = "a long, b long, log array<long>"
-ARRIVAL_SCHEMA = f"{STATE_SCHEMA}, ids array<long>, seen array<long>"
-US_PER_HOUR = 3_600_000_000
 HELD_SCHEMA = "a long, b long, log array<long>, held_t array<long>, held_id array<long>"
 
 
@@ -53,47 +51,45 @@ def _set_expiry(state: GroupState, limiter: Limiter, s) -> None:
     """Time the key's state out once it no longer affects any decision."""
     exp = limiter.expires(s)
     if exp is not None:
-        state.setTimeoutTimestamp(max(_ms_ceil(exp), 1))
+        state.setTimeoutTimestamp(max(_ms_ceil(exp), state.getCurrentWatermarkMs() + 1))
 
 
 def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_key",
-                      arrival: str = "received_at", id_col: str = "request_id",
-                      copies_within_us: int = US_PER_HOUR) -> DataFrame:
-    """Streaming decisions ``(id_col, key, arrival, admitted)``, one per distinct request id.
+                      arrival: str = "received_at", id_col: str = "request_id", late: str = "1 day") -> DataFrame:
+    """Streaming decisions ``(id_col, key, arrival, admitted)``, one per distinct request.
 
-    ``arrival`` is the time the limiter sees. A copy of a request is recognised in the
-    same or the next batch of its client, and as long as the client's newest request
-    is at most ``copies_within_us`` younger.
+    ``arrival`` is the time the limiter sees. Requests may land up to ``late`` behind the
+    newest one; an old request finds its key's state as it is and never sets its clock back.
     """
-    src = stream.select(id_col, key, arrival).withColumn("_t", micros(arrival))
+    src = (stream.select(id_col, key, arrival).filter(F.col(key).isNotNull())
+           .withWatermark(arrival, late).dropDuplicates([id_col, arrival]).withColumn("_t", micros(arrival)))
     id_type = src.schema[id_col].dataType.simpleString()
     key_type = src.schema[key].dataType.simpleString()
     out_schema = f"{id_col} {id_type}, {key} {key_type}, {arrival} timestamp, admitted boolean"
 
     def decide(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if k[0] is None:
-            return
-        rows = pd.concat([b[[id_col, "_t"]] for b in batches]).drop_duplicates(id_col)
-        *saved, ids, seen = state.get if state.exists else (None, None, None, [], [])
-        known = dict(zip(ids or [], seen or []))
-        rows = rows[~rows[id_col].isin(known.keys())].sort_values(["_t", id_col], kind="stable")
-        if rows.empty:
+        if state.hasTimedOut:
+            state.remove()
             return
-        s = limiter.decode(*saved) if state.exists else limiter.initial()
-        new, times = rows[id_col].tolist(), rows["_t"].tolist()
+        rows = pd.concat([b[[id_col, "_t"]] for b in batches]).sort_values(["_t", id_col], kind="stable")
+        s = limiter.decode(*state.get) if state.exists else limiter.initial()
         out = []
-        for t in times:
+        for t in rows["_t"].tolist():
             s, ok = limiter.step(s, int(t))
             out.append(ok)
-        newest = max([*known.values(), *times])
-        recent = {i: t for i, t in known.items() if t >= newest - copies_within_us} | dict(zip(new, times))
-        state.update((*limiter.encode(s), list(recent), list(recent.values())))
-        yield pd.DataFrame({id_col: new, key: [k[0]] * len(new),
-                            arrival: pd.to_datetime(pd.Series(times, dtype="int64"), unit="us", utc=True),
+        state.update(limiter.encode(s))
+        _set_expiry(state, limiter, s)
+        yield pd.DataFrame({id_col: rows[id_col].to_numpy(), key: [k[0]] * len(rows),
+                            arrival: pd.to_datetime(rows["_t"].reset_index(drop=True), unit="us", utc=True),
                             "admitted": out})
 
     return src.groupBy(key).applyInPandasWithState(
-        decide, out_schema, ARRIVAL_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        decide, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def undecided(requests: DataFrame, decisions: DataFrame, key: str = "client_key", id_col: str = "request_id") -> DataFrame:
+    """Requests with a key that have no decision: those that landed behind the watermark."""
+    return requests.filter(F.col(key).isNotNull()).dropDuplicates([id_col]).join(decisions.select(id_col), id_col, "left_anti")
 
 
 def event_time_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_key", ts: str = "ts",

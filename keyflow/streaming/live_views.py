@@ -1,6 +1,6 @@
 """Live counts, sketches and hourly leaderboards over a view stream.
 
-Copies of a view (same id) are recognised by a deduplicating state store, so
+Copies of a view (identical rows) are recognised by a deduplicating state store, so
 every count below counts a view once. Running totals never close, so they keep
 every id and count a view however late it comes; the windowed forms close, so
 their ids expire with the watermark.
@@ -11,10 +11,11 @@ their ids expire with the watermark.
   (:func:`keyflow.streaming.batchlog.latest_per_key`). They reuse the batch
   operators, so the final table equals the batch result.
 * :func:`arrival_closed_counts` counts views per (window, item) and emits a
-  window once it is closed by arrival time: a view counts only when it
-  arrives before ``window end + close_after``. The close rule is evaluated
-  per row, so the result does not depend on batch boundaries. State per
-  (window, item) is a count, timed out by the arrival watermark.
+  window once it is closed: a view counts only when it arrives before
+  ``window end + close_after``. The watermark follows the times at which windows close, not the
+  arrival times, so a view that counts is never dropped while its window is open, whatever order
+  files land in. Views that come later change no published board;
+  :func:`keyflow.plans.views.leaderboard_corrections` lists the places they would change.
 * :func:`watermark_closed_counts` is Spark's own event-time rule: the window
   closes when the event-time watermark (newest event time minus ``delay``)
   passes its end, and later views of it are dropped.
@@ -39,13 +40,6 @@ from keyflow.operators import frequency, sketch
 from keyflow.operators.sketch import SketchShape
 
 
-def unique_views(stream: DataFrame, id_col: str = "view_id", arrival: str = "received_at",
-                 dedup_delay: str = "10 minutes", columns: tuple[str, ...] = ("item", "viewed_at")) -> DataFrame:
-    """The stream once per view id; null items are kept (callers drop them)."""
-    cols = [id_col, *[c for c in columns if c != arrival], arrival]
-    return stream.select(*cols).withWatermark(arrival, dedup_delay).dropDuplicates([id_col, arrival])
-
-
 def running_counts(stream: DataFrame, item: str = "item", name: str = "views", id_col: str = "view_id") -> DataFrame:
     """Streaming count per item (update mode); views without an item are ignored."""
     views = stream.select(id_col, item).filter(F.col(item).isNotNull()).dropDuplicates([id_col])
@@ -60,20 +54,23 @@ def running_sketch(stream: DataFrame, shape: SketchShape, item: str = "item", id
 
 def arrival_closed_counts(stream: DataFrame, width_us: int = US_PER_HOUR, close_after_us: int = US_PER_HOUR,
                           item: str = "item", event: str = "viewed_at", arrival: str = "received_at",
-                          id_col: str = "view_id", dedup_delay: str = "10 minutes") -> DataFrame:
+                          id_col: str = "view_id") -> DataFrame:
     """Per closed window and item, ``(window_start, item, views)``; append mode.
 
     Windows are the UTC-aligned intervals of ``width_us`` of ``event``; a view
     counts when ``arrival < window end + close_after_us``. A window is emitted
-    once, when the arrival watermark passes its close time.
+    once, after the first views of the interval that begins when it closes.
     """
     if width_us <= 0 or close_after_us < 0:
         raise ValueError("window width must be positive and the close delay non-negative")
-    views = unique_views(stream, id_col, arrival, dedup_delay, (item, event))
+    open_us = width_us + close_after_us
     w = floor_micros(micros(event), width_us)
-    counted = (views.withColumn("_w", w)
-               .filter(micros(arrival) < F.col("_w") + F.lit(width_us + close_after_us))
-               .select("_w", item, arrival))
+    # A view dated ahead of its arrival does not close the windows in between. The millisecond
+    # makes rows late just when the window's time is up, not before.
+    closes = F.least(w, floor_micros(micros(arrival), width_us)) + F.lit(open_us + 1000)
+    counted = (stream.select(id_col, item, w.alias("_w"), micros(arrival).alias("_arrived"), F.timestamp_micros(closes).alias("_closes"))
+               .withWatermark("_closes", f"{open_us} microseconds").dropDuplicates([id_col, "_closes"])
+               .filter(F.col("_arrived") < F.col("_w") + F.lit(open_us)).select("_w", item, "_closes"))
     item_type = counted.schema[item].dataType.simpleString()
     out_schema = f"window_start timestamp, {item} {item_type}, views long"
 
@@ -90,7 +87,7 @@ def arrival_closed_counts(stream: DataFrame, width_us: int = US_PER_HOUR, close_
             return
         n = int(state.get[0] if state.exists else 0) + sum(len(b) for b in batches)
         state.update((n,))
-        close_us = w_us + width_us + close_after_us
+        close_us = w_us + open_us
         state.setTimeoutTimestamp(-(-close_us // 1000))
 
     return counted.groupBy("_w", item).applyInPandasWithState(

@@ -66,6 +66,52 @@ def test_limiter_decides_requests_that_come_hours_late(spark, tmp_path):
     assert admitted == {0: True, 1: True, 2: True, 3: True, 4: True, 5: False, 6: False}
 
 
+def test_limiter_decides_copies_once_and_forgets_idle_clients(spark, tmp_path):
+    """Copies of a request come back hours later, also when its client has left the state store."""
+    def build(stream):
+        return live_admission.arrival_decisions(stream, traffic.limiters()["token_bucket"], late="2 hours")
+
+    first = _requests(0, [0] * 6)
+    landed = [first, _requests(6, [60]) + first, _requests(7, [600]), [(8, "b", T0 + dt.timedelta(minutes=601))] + first, _requests(9, [700])]
+    for part, rows in enumerate(landed):
+        _land(spark, tmp_path, part, rows, REQUESTS)
+        _run(spark, tmp_path, REQUESTS, build, "append")
+    rows = batchlog.read_batches(spark, f"{tmp_path}/out")
+    assert sorted(r["request_id"] for r in rows.collect()) == list(range(10))
+    assert [r["request_id"] for r in rows.filter("not admitted").collect()] == [5]
+    stores = [spark.read.format("statestore").option("operatorId", i).load(f"{tmp_path}/checkpoint").select("key.*") for i in (0, 1)]
+    clients = next(keys for keys in stores if keys.columns == ["client_key"])
+    assert clients.count() <= 2
+    _land(spark, tmp_path, 9, [(50, "a", T0)], REQUESTS)
+    _run(spark, tmp_path, REQUESTS, build, "append")
+    requests = spark.read.parquet(*[str(p) for p in (tmp_path / "in").iterdir()])
+    missing = live_admission.undecided(requests, batchlog.read_batches(spark, f"{tmp_path}/out"))
+    assert [r["request_id"] for r in missing.collect()] == [50]
+
+
+def test_views_count_until_their_window_closes_in_any_order(spark, tmp_path):
+    schema = "view_id long, item string, viewed_at timestamp, received_at timestamp"
+
+    def view(i, item, viewed, received):
+        return i, item, T0 + dt.timedelta(minutes=viewed), T0 + dt.timedelta(minutes=received)
+
+    landed = [
+        [view(1, "x", 5, 5), view(2, "x", 6, 119), view(3, "late", 7, 120)],
+        # Received long before what has landed already, and a view dated two days ahead.
+        [view(4, "y", 1, 1), view(5, "y", 2, 2), view(6, "y", 3, 50), view(1, "x", 5, 5), view(7, "z", 2880, 60)],
+        [view(8, "y", 8, 8), view(9, "n", 130, 130)],
+        [view(10, "x", 9, 9), view(1, "x", 5, 5), view(11, "n", 250, 250)],
+        [view(12, "n", 9000, 9000)],
+    ]
+    for part, rows in enumerate(landed):
+        _land(spark, tmp_path, part, rows, schema)
+        _run(spark, tmp_path, schema, live_views.arrival_closed_counts, "append")
+    counts = {(r["window_start"], r["item"]): r["views"] for r in batchlog.read_batches(spark, f"{tmp_path}/out").collect()}
+    hours = {h: {i: n for (w, i), n in counts.items() if w == T0 + dt.timedelta(hours=h)} for h in (0, 2, 4, 48)}
+    # The last view of the first hour lands when views two hours on have closed it.
+    assert hours == {0: {"x": 2, "y": 4}, 2: {"n": 1}, 4: {"n": 1}, 48: {"z": 1}}
+
+
 def test_merging_days_changes_no_row(spark, tmp_path):
     schema, root = "id long, at timestamp", str(tmp_path)
 
