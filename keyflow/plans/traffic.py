@@ -20,6 +20,7 @@ from keyflow.operators.admission import (AnchoredWindow, ClockWindow, LeakyBucke
 from keyflow.session import run_folder, table_root
 from keyflow.sources import sinks
 from keyflow.sources.tables import api_requests, split_on_null, unique_requests
+from keyflow.streaming import batchlog
 
 # Limiter settings: bucket capacity 5 with 1 token (or unit) per 60 s; window
 # limiters allow 10 requests per 10 minutes; the shaping queue serves one
@@ -284,6 +285,22 @@ def token_bucket_daily_run(spark: SparkSession, data_dir: str, root: str | None
     return decided.select(utc_day("ts").alias("day"), "request_id", "client_key", "admitted")
 
 
+def decide_backlog(log: DataFrame, out: str) -> DataFrame:
+    """Decide the requests of ``log`` by their arrival, before a live job takes over.
+
+    The decisions become the first batch of the table at ``out``. Returns every client's
+    bucket after its last request, ``client_key, level, last_us``, for
+    :func:`keyflow.streaming.live_admission.handed_over`.
+    """
+    spark = log.sparkSession
+    arrived = log.filter("client_key is not null").select("request_id", "client_key", F.col("received_at").alias("ts")).distinct()
+    decided = bucket_scan.bucket_decisions(arrived, token_bucket(), keep=("ts",), level_out="level", hot=hot_clients(log))
+    done = spark.read.parquet(batchlog.write_batch(decided.withColumnRenamed("ts", "received_at"), out, 0))
+    return done.groupBy("client_key").agg(F.max_by(F.struct("level", micros("received_at").alias("last_us")),
+                                                   F.struct("received_at", "request_id")).alias("newest")
+                                          ).select("client_key", "newest.*")
+
+
 def denied_by_client_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and token bucket denials per client and UTC day (one pass, no daily reset)."""
     dec = _bucket_decide(spark, data_dir, "token_bucket", keep=("ts",))

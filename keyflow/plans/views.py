@@ -13,10 +13,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.timecols import US_PER_HOUR, utc_floor, utc_timestamp
+from keyflow.functions.timecols import US_PER_HOUR, micros, utc_floor, utc_timestamp
 from keyflow.operators import frequency, sketch
 from keyflow.operators.sketch import SketchShape
-from keyflow.session import table_root
+from keyflow.session import run_folder, table_root
 from keyflow.sources import sinks
 from keyflow.sources.tables import split_on_null, unique_views, view_events
 
@@ -26,6 +26,9 @@ WINDOW_K = 5
 LEADERBOARD_EPS = 0.00001
 LEADERBOARD_CONFIDENCE = 0.9999
 
+# Items that an hourly summary tracks; keeps its error below that of the leaderboard.
+TRACKED_ITEMS = 390_000
+
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_views(view_events(spark, data_dir))
@@ -250,3 +253,44 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, published_item, published_vi
 FROM f LEFT JOIN p USING (window_start, rank)
 WHERE rank <= 5 AND final_item IS DISTINCT FROM published_item
 """
+
+
+def store_hourly_summaries(views: DataFrame, root: str, tracked: int = TRACKED_ITEMS) -> None:
+    """Store one mergeable summary of the most viewed items for each UTC hour of ``views``.
+
+    A summary tracks up to ``tracked`` items, so its size does not follow the traffic. Estimates
+    are exact while an hour has fewer items than three quarters of that, and else differ from the
+    exact counts by less than 3 / ``tracked`` of the summed views.
+    """
+    hourly = views.groupBy(utc_floor("viewed_at", US_PER_HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("views"), F.call_function("approx_top_k_accumulate", F.col("item"), F.lit(tracked)).alias("summary"))
+    sinks.publish(hourly, root)
+
+
+def trailing_boards(summaries: DataFrame, hours: int = 24, k: int = 10, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """At every full hour, the ``k`` most viewed items of the ``hours`` before, from hourly summaries alone."""
+    boards = F.transform(F.sequence(F.lit(1), F.lit(hours)), lambda h: F.timestamp_micros(micros("hour") + h * US_PER_HOUR))
+    spans = summaries.select(F.explode(boards).alias("board_at"), "summary").groupBy("board_at").agg(
+        F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked)).alias("summary"))
+    # More than k are asked for, so that items with as many views as the last one are put in order of their names.
+    found = spans.select("board_at", F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(20 * k))))
+    ranked = frequency.top_k_per_group(found.withColumnRenamed("count", "est_views"), ["board_at"], k, "est_views", ["item"])
+    return ranked.select("board_at", F.col("rank").cast("int"), "item", "est_views")
+
+
+def trailing_day_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most viewed items of the past 24 hours, at every full hour."""
+    root = run_folder(spark, "trailing_day_leaderboard")
+    store_hourly_summaries(_views(spark, data_dir), root)
+    return trailing_boards(sinks.read_current(spark, root))
+
+
+#: Exact boards; they equal the estimates while a day has fewer items than the summaries track.
+TRAILING_DAY_LEADERBOARD_SQL = """
+WITH v AS (SELECT DISTINCT view_id, item, viewed_at FROM view_events WHERE item IS NOT NULL),
+     h AS (SELECT time_bucket(INTERVAL 1 HOUR, viewed_at) AS hour, item, count(*) AS n FROM v GROUP BY 1, 2),
+     b AS (SELECT hour + to_hours(CAST(i AS INTEGER)) AS board_at, item, sum(n) AS est_views
+           FROM h CROSS JOIN range(1, 25) t(i) GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY board_at ORDER BY est_views DESC, item) AS rank FROM b)
+SELECT board_at, CAST(rank AS INTEGER) AS rank, item, CAST(est_views AS BIGINT) AS est_views FROM r WHERE rank <= 10
+"""

@@ -19,6 +19,9 @@ order they were made. A request arriving behind the watermark is dropped.
 The watermark delay bounds both how late a request may arrive and how many
 requests a key holds.
 
+A bucket limiter can take over running traffic: :func:`handed_over` turns the levels that a
+batch run left behind into rows that are landed with the first requests of the stream.
+
 A key's state is dropped once it decides every later request as a fresh key would (a
 refilled bucket, an expired window), so idle keys leave the state store.
 
@@ -34,6 +37,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.functions.timecols import micros
@@ -60,9 +64,14 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
 
     ``arrival`` is the time the limiter sees. Requests may land up to ``late`` behind the
     newest one; an old request finds its key's state as it is and never sets its clock back.
+    If the stream has a column ``level``, rows that hold one are no requests: they set a key's
+    bucket (see :func:`handed_over`), before the requests of the same batch.
     """
-    src = (stream.select(id_col, key, arrival).filter(F.col(key).isNotNull())
-           .withWatermark(arrival, late).dropDuplicates([id_col, arrival]).withColumn("_t", micros(arrival)))
+    level = (F.col("level") if "level" in stream.columns else F.lit(None)).cast("long")
+    # Rows that set a bucket have no id; a null would turn the ids of their batch into floats.
+    request = F.when(level.isNotNull(), F.lit(0).cast(stream.schema[id_col].dataType)).otherwise(F.col(id_col))
+    src = (stream.select(request.alias(id_col), key, arrival, level.alias("_level")).filter(F.col(key).isNotNull())
+           .withWatermark(arrival, late).dropDuplicates([id_col, key, arrival, "_level"]).withColumn("_t", micros(arrival)))
     id_type = src.schema[id_col].dataType.simpleString()
     key_type = src.schema[key].dataType.simpleString()
     out_schema = f"{id_col} {id_type}, {key} {key_type}, {arrival} timestamp, admitted boolean"
@@ -71,8 +80,12 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat([b[[id_col, "_t"]] for b in batches]).sort_values(["_t", id_col], kind="stable")
+        rows = pd.concat([b[[id_col, "_t", "_level"]] for b in batches]).sort_values(["_t", id_col], kind="stable")
         s = limiter.decode(*state.get) if state.exists else limiter.initial()
+        set_to = rows["_level"].notna()
+        for level, t in zip(rows["_level"][set_to], rows["_t"][set_to]):
+            s = limiter.decode(int(level), int(t), None)
+        rows = rows[~set_to]
         out = []
         for t in rows["_t"].tolist():
             s, ok = limiter.step(s, int(t))
@@ -87,6 +100,16 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
         decide, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def handed_over(levels: DataFrame, stream_schema: T.StructType, key: str = "client_key", arrival: str = "received_at") -> DataFrame:
+    """Rows of the stream's schema that set each key's bucket: ``key, level, last_us`` of a batch run.
+
+    ``level`` is in the limiter's integer units, as ``level_out`` of
+    :func:`keyflow.operators.bucket_scan.bucket_decisions` gives it.
+    """
+    own = {key: F.col(key), arrival: F.timestamp_micros("last_us"), "level": F.col("level")}
+    return levels.select(*[own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in stream_schema])
+
+
 def undecided(requests: DataFrame, decisions: DataFrame, key: str = "client_key", id_col: str = "request_id") -> DataFrame:
     """Requests with a key that have no decision: those that landed behind the watermark."""
     return requests.filter(F.col(key).isNotNull()).dropDuplicates([id_col]).join(decisions.select(id_col), id_col, "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import frequency, sketch
 from keyflow.operators.sketch import SketchShape
 from keyflow.plans import views
+from keyflow.sources import sinks
 from tests.oracle import assert_same, duck
 
 
@@ -19,6 +20,7 @@ from tests.oracle import assert_same, duck
     (views.cms_build, views.CMS_BUILD_SQL),
     (views.cms_error_audit, views.CMS_ERROR_AUDIT_SQL),
     (views.view_events_clean, views.VIEW_EVENTS_CLEAN_SQL),
+    (views.trailing_day_leaderboard, views.TRAILING_DAY_LEADERBOARD_SQL),
 ])
 def test_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
@@ -129,3 +131,21 @@ def test_cms_wide_sketch_separates_java_hash_twins(spark):
 
 def test_leaderboard_corrections_match_sql(spark, sf001):
     assert_same(views.leaderboard_corrections(spark, sf001), sf001, views.LEADERBOARD_CORRECTIONS_SQL)
+
+
+def test_trailing_boards_of_small_summaries_stay_within_their_error(spark, sf001, tmp_path):
+    """Summaries that track far fewer items than there are; their map has at least 4/3 as many places."""
+    tracked = 600
+    views.store_hourly_summaries(views._views(spark, sf001), str(tmp_path), tracked)
+    boards = views.trailing_boards(sinks.read_current(spark, str(tmp_path)), tracked=tracked).toPandas()
+    exact = duck(sf001, views.TRAILING_DAY_LEADERBOARD_SQL).groupby("board_at")["est_views"].agg(list)
+    span_views = duck(sf001, """SELECT board_at, count(*) AS n FROM (SELECT DISTINCT view_id, viewed_at FROM view_events
+        WHERE item IS NOT NULL) JOIN (SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, viewed_at) + to_hours(CAST(i AS INTEGER)) AS board_at
+        FROM view_events CROSS JOIN range(1, 25) t(i)) ON viewed_at >= board_at - INTERVAL 24 HOUR AND viewed_at < board_at
+        GROUP BY 1""").set_index("board_at")["n"]
+    boards["board_at"] = boards["board_at"].dt.tz_localize("UTC")
+    assert set(boards["board_at"]) == set(exact.index)
+    for at, board in boards.groupby("board_at"):
+        allowed = 3 / tracked * span_views[at]
+        best = board.sort_values("rank")["est_views"].tolist()
+        assert all(abs(a - b) <= 2 * allowed for a, b in zip(best, exact[at]))
