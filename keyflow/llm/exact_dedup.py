@@ -46,7 +46,7 @@ def without_blanks(text: Column) -> Column:
     return out
 
 
-def exact_duplicates(docs: DataFrame, frequent_share: float = 0.001) -> DataFrame:
+def exact_duplicates(docs: DataFrame, frequent_share: float = 0.001, frequent_rows: int = 10_000) -> DataFrame:
     """For every row, the row of its group of equal texts that stays.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``. Of equal texts the
@@ -55,13 +55,16 @@ def exact_duplicates(docs: DataFrame, frequent_share: float = 0.001) -> DataFram
     group. Only ``doc_id`` and ``text`` are read. An empty table gives no rows.
     Rows that repeat an id are counted one by one and share their answer. Rows
     without an id come after those with one.
+
+    Texts with at least ``frequent_rows`` rows and ``frequent_share`` of all are counted by their
+    digest; all others are settled by the sort.
     """
     texts = docs.select("doc_id", without_blanks(F.col("text")).alias("content"),
                         F.length(F.coalesce("text", F.lit(""))).alias("chars"))
     digests = texts.withColumn("text_sha256", F.sha2("content", 256))
     first = F.struct("chars", F.col("doc_id").isNotNull().alias("named"), (-F.col("doc_id")).alias("order"), "doc_id")
 
-    at_least = max(2, int(docs.count() * frequent_share))
+    at_least = max(frequent_rows, int(docs.count() * frequent_share))
     counted = (digests.groupBy("text_sha256")
                .agg(F.count("*").alias("frequent_size"), F.max(first).alias("best"))
                .filter(F.col("frequent_size") >= at_least)

@@ -27,6 +27,8 @@ UNKNOWN = "und"
 LEAST_SCORE = 0.12
 #: Texts of fewer distinct trigrams, such as a single name, are too short to be rejected by their score.
 JUDGED_TRIGRAMS = 30
+#: Trigram vectors that are made at a time, about 4 KB each.
+GRAM_VECTORS = 10_000
 _SHIFT = 21  # bits that hold any code point
 
 
@@ -69,13 +71,19 @@ def bundles(texts: pd.Series) -> np.ndarray:
     grams, at = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True) if found else ([], [])
     if not len(grams):
         return out
-    vectors, start = _bound(grams), 0
-    for row, (own, counts) in enumerate(found):
-        if len(own):
-            bundle = counts.astype(np.float32) @ vectors[at[start:start + len(own)]]
-            out[row] = bundle / max(np.linalg.norm(bundle), 1e-9)
-            start += len(own)
-    return out
+    ends = np.cumsum([len(own) for own, _ in found])
+    counts = np.concatenate([c for _, c in found]).astype(np.float32)
+    rows = np.repeat(np.arange(len(found)), np.diff(ends, prepend=0))
+    by = np.argsort(at, kind="stable")
+    # Texts with many different letters have many trigrams, so the vectors of only some exist at a time.
+    for first in range(0, len(grams), GRAM_VECTORS):
+        vectors = _bound(grams[first:first + GRAM_VECTORS])
+        own = np.sort(by[slice(*np.searchsorted(at[by], [first, first + GRAM_VECTORS]))])
+        edges = np.searchsorted(rows[own], np.arange(len(found) + 1))
+        for row in np.flatnonzero(np.diff(edges)):
+            part = own[edges[row]:edges[row + 1]]
+            out[row] += counts[part] @ vectors[at[part] - first]
+    return out / np.maximum(np.linalg.norm(out, axis=1), 1e-9)[:, None]
 
 
 def _small(batches: Iterator[pd.DataFrame], rows: int = 250) -> Iterator[pd.DataFrame]:

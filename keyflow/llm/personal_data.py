@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -44,6 +44,9 @@ LABELLED = (
     "order 555-12345678 shipped", "range 2000-2010 is 10 years", "room 407 on floor 5", "a | b1 | c2 | d3",
 )
 
+#: A longer run of words with digits is decoded in pieces of this many words.
+CHAIN_WORDS = 2000
+
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # A match can only begin where a run of digits begins, since later starts fail or end in the same way.
@@ -89,6 +92,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def plausible(kind: int, text: str) -> bool:
+    """Whether text of an unusual form can be of the kind: the checks of the patterns, less their forms."""
+    digits = re.sub(r"\D", "", text)
+    if kind == 0:
+        return bool(re.fullmatch(r"[^@]+@[^@]+", text))
+    if kind == 1:
+        parts = re.findall(r"\d+", text)
+        return len(parts) >= 4 and all(len(p) < 4 and int(p) <= 255 for p in parts[:4])
+    return 13 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 7 <= len(digits) <= 15
+
+
 def shape_features(word: str) -> list[str]:
     """Shape of a word: digits as 9 and letters as x, each run as one sign with its length in steps."""
     core = word.strip(".,;:!?\"'|")
@@ -191,10 +205,53 @@ class ShapeField:
         return out
 
 
+def _bare(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span less the sentence marks around it."""
+    while start < end and text[start] in ".,;:!?\"'|":
+        start += 1
+    while start < end and text[end - 1] in ".,;:!?\"'|":
+        end -= 1
+    return start, end
+
+
 def _written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in sorted(spans))
 
 
+def spans_of(texts: Sequence[str | None], field: ShapeField) -> tuple[list[list[tuple[int, int, int]]], list[list[tuple[int, int, int]]]]:
+    """For each text, what the patterns find, and the same with what the field adds."""
+    base, chains, places = [], [], []
+    for row, text in enumerate(texts):
+        base.append(pattern_spans(text) if isinstance(text, str) else [])
+        end = None
+        for m in _WORD.finditer(text) if isinstance(text, str) else ():
+            if end is None or len(chains[-1]) == CHAIN_WORDS or text[end:m.start()].strip("\x20\t\n\x0b\x0c\r"):
+                chains.append([])
+                places.append((row, []))
+            chains[-1].append(m[0])
+            places[-1][1].append(m.span())
+            end = m.end()
+    spans = [list(s) for s in base]
+    for (row, words), labels in zip(places, field.decode(chains)):
+        text, taken = texts[row], base[row]
+        t = 0
+        while t < len(words):
+            kind, end = int(labels[t]) - 1, t + 1
+            # Cards and phone numbers may take several words; if all words in a row make none, each is tried alone.
+            while kind > 1 and end < len(words) and labels[end] == labels[t]:
+                end += 1
+            tried = [(t, end)] + [(i, i + 1) for i in range(t, end) if end > t + 1]
+            for first, last in tried if kind >= 0 else ():
+                span = _bare(text, words[first][0], words[last - 1][1])
+                if span[0] < span[1] and plausible(kind, text[slice(*span)]):
+                    if all(b <= span[0] or a >= span[1] for _, a, b in taken):
+                        spans[row].append((kind, *span))
+                    if last == end and first == t:
+                        break
+            t = end
+    return base, spans
+
+
 def find_personal_data(docs: DataFrame, field: ShapeField | None = None) -> DataFrame:
     """Personal data of every row: ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans``.
 
@@ -207,33 +264,7 @@ def find_personal_data(docs: DataFrame, field: ShapeField | None = None) -> Data
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
-            base, chains, places = [], [], []
-            for row, text in enumerate(batch["text"]):
-                base.append(pattern_spans(text) if isinstance(text, str) else [])
-                end = None
-                for m in _WORD.finditer(text) if isinstance(text, str) else ():
-                    if end is None or text[end:m.start()].strip("\x20\t\n\x0b\x0c\r"):
-                        chains.append([])
-                        places.append((row, []))
-                    chains[-1].append(m[0])
-                    places[-1][1].append(m.span())
-                    end = m.end()
-            spans = [list(s) for s in base]
-            for (row, words), labels in zip(places, field.decode(chains)):
-                text, taken = batch["text"].iloc[row], base[row]
-                for t in np.flatnonzero(labels):
-                    start, end = words[t]
-                    if t and labels[t - 1] == labels[t] and labels[t] in (3, 4):
-                        continue
-                    while t + 1 < len(labels) and labels[t + 1] == labels[t] and labels[t] in (3, 4):
-                        t += 1
-                        end = words[t][1]
-                    while start < end and text[start] in ".,;:!?\"'|":
-                        start += 1
-                    while start < end and text[end - 1] in ".,;:!?\"'|":
-                        end -= 1
-                    if start < end and all(b <= start or a >= end for _, a, b in taken):
-                        spans[row].append((int(labels[t]) - 1, start, end))
+            base, spans = spans_of(batch["text"].tolist(), field)
             counts = np.array([np.bincount([k for k, _, _ in s], minlength=4) for s in base])
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), **{f"n_{k}": counts[:, i] for i, k in enumerate(KINDS)},
                                 "base_sha256": [hashlib.sha256(_written(s).encode()).hexdigest() for s in base],

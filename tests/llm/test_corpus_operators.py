@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,12 +56,12 @@ def docs(spark, rows):
     return _frame(spark, rows).cache()
 
 
-@pytest.mark.parametrize("share", [0.001, 0.02, 1.0])
-def test_exact_copies(docs, rows, share):
+@pytest.mark.parametrize("least", [2, 4, 10_000])
+def test_exact_copies(docs, rows, least):
     groups = {}
     for i, t in rows:
         groups.setdefault((t or "").translate({ord(c): None for c in BLANK}), []).append((-len(t or ""), i))
-    got = {r["doc_id"]: r for r in exact_dedup.exact_duplicates(docs, share).collect()}
+    got = {r["doc_id"]: r for r in exact_dedup.exact_duplicates(docs, frequent_rows=least).collect()}
     assert len(got) == len(rows)
     for norm, members in groups.items():
         for _, i in members:
@@ -313,3 +314,33 @@ def test_empty_tables_and_repeated_rows(spark, rows):
         assert operator(twice).count() == 12
     assert mixing.mix(empty, mixing.crawl_or_curated()).count() == 0
     assert license_scan.license_notices(empty).count() == 0
+
+
+def test_added_personal_data_passes_the_checks_of_its_kind():
+    """Made-up lines that the field was not trained on."""
+    field = personal_data.ShapeField()
+    lines = {
+        "please call (312) 555-0182 today": ["phone:12:26"], "write to staff@localhost soon": ["email:9:24"],
+        "card 4928 8194 5942 3831 or 1234567812345678 fails": [], "two 4111111111111112 5500000000000005 fail": [],
+        "token 9c1185a5c5e9fc54612808977ee8f548b2258d31 here": [], "build 7.300.2.9 of it": [],
+    }
+    for line, want in lines.items():
+        assert personal_data.spans_of([line], field)[1][0] == [tuple(w) for w in map(_span, want)], line
+
+
+def _span(written):
+    kind, start, end = written.split(":")
+    return personal_data.KINDS.index(kind), int(start), int(end)
+
+
+def test_long_number_tables_and_many_letters_take_little_memory():
+    import tracemalloc
+    r = np.random.default_rng(2)
+    table = " ".join(map(str, r.integers(0, 10 ** 6, 40_000)))
+    letters = ["".join(map(chr, r.integers(0x4E00, 0x9FA5, 1000))) for _ in range(250)]
+    field = personal_data.ShapeField()
+    tracemalloc.start()
+    personal_data.spans_of([table], field)
+    assert language_id.bundles(pd.Series(letters)).any(axis=1).all()
+    assert tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
