@@ -159,7 +159,8 @@ class _Bytes:
         lead[np.searchsorted(windows, first - base)] = True
         first, last = windows[lead], windows[np.r_[lead[1:], True]]
         size = last - first + length
-        return first + base, last + base, grams[picked[lead]], mixed(text.of(first, size) + size.astype(np.uint64))
+        # Picked hashes are small ones; mixed again, they spread evenly over the ranges of the exchange.
+        return first + base, last + base, mixed(grams[picked[lead]]), mixed(text.of(first, size) + size.astype(np.uint64))
 
     def hashes(self, at: np.ndarray) -> np.ndarray:
         """The hash of each window of the ascending places ``at``."""
