@@ -29,41 +29,47 @@ UNKNOWN = "unknown"
 WEIGHTS = {("crawl",): 1.0, ("curated",): 2.0, ("crawl", "en"): 3.0, ("curated", "en"): 3.0}
 
 
-def share_out(budget: float, rooms: Sequence[float], weights: Sequence[float]) -> list[float]:
-    """Split ``budget`` by weight; what exceeds a room goes to the others by their weights."""
-    given = [0.0] * len(rooms)
-    open_nodes = [i for i, w in enumerate(weights) if w > 0 and rooms[i] > 0]
-    while open_nodes and budget > 0:
-        total = sum(weights[i] for i in open_nodes)
-        full = [i for i in open_nodes if budget * weights[i] / total >= rooms[i]]
-        if not full:
-            for i in open_nodes:
-                given[i] = budget * weights[i] / total
-            break
-        for i in full:
-            given[i] = rooms[i]
-        budget -= sum(rooms[i] for i in full)
-        open_nodes = [i for i in open_nodes if i not in full]
-    return given
-
-
-def leaf_budgets(rooms: Mapping[tuple[str, ...], float], weights: Mapping[tuple[str, ...], float],
-                 budget: float, node: tuple[str, ...] = ()) -> dict[tuple[str, ...], float]:
-    """Tokens for every leaf below ``node``; ``rooms`` has the most that each leaf can give."""
-    children = sorted({path[:len(node) + 1] for path in rooms})
-    if children == [node]:
-        return {node: budget}
-    below = {c: {p: r for p, r in rooms.items() if p[:len(c)] == c} for c in children}
-
-    def usable(path: tuple[str, ...], room: float) -> float:
-        return room if all(weights.get(path[:k], 1.0) > 0 for k in range(len(node) + 1, len(path) + 1)) else 0.0
-
-    shares = share_out(budget, [sum(usable(p, r) for p, r in below[c].items()) for c in children],
-                       [weights.get(c, 1.0) for c in children])
-    out: dict[tuple[str, ...], float] = {}
-    for child, share in zip(children, shares, strict=True):
-        out |= leaf_budgets(below[child], weights, share, child)
-    return out
+def share_out(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
+    """``nodes`` with ``given``: each parent's ``budget``, split among its nodes by ``weight``.
+
+    What exceeds the ``room`` of a node goes to the others by their weights. Every node thus
+    gets its weight times one common level, or its room if that is less. With the nodes in
+    the order in which a rising level fills them, the level is the greatest of: budget less
+    the rooms of the nodes before, over the weights of the others.
+    """
+    siblings = Window.partitionBy(*parent)
+    filled_last_first = siblings.orderBy(F.desc("fills_at"), "room", "weight").rowsBetween(Window.unboundedPreceding, 0)
+    open_weight = F.when(F.col("room") > 0, F.col("weight")).otherwise(0.0)
+    rooms_before = F.sum("room").over(siblings) - F.sum("room").over(filled_last_first)
+    return (nodes.withColumn("fills_at", F.try_divide("room", open_weight))
+            .withColumn("level", F.try_divide(F.col("budget") - rooms_before, F.sum(open_weight).over(filled_last_first)))
+            .withColumn("given", F.coalesce(F.least("room", open_weight * F.max("level").over(siblings)), F.lit(0.0)))
+            .drop("fills_at", "level"))
+
+
+def leaf_budgets(leaves: DataFrame, weights: Mapping[tuple[str, ...], float], budget: float) -> DataFrame:
+    """``leaves`` (``domain, lang, source, room``) with ``given``, each leaf's tokens of the ``budget``.
+
+    ``room`` is the most that a leaf can give. A node that is not named in ``weights``, or
+    whose weight is null, weighs 1; below a node of weight 0 nothing is taken.
+    """
+    spark = leaves.sparkSession
+    usable = F.col("room")
+    for depth in range(1, len(LEVELS) + 1):
+        named = spark.createDataFrame([(*path, float(w)) for path, w in weights.items() if len(path) == depth],
+                                      ", ".join(f"{n} string" for n in LEVELS[:depth]) + f", weight{depth} double")
+        leaves = leaves.join(named, list(LEVELS[:depth]), "left").fillna(1.0, [f"weight{depth}"])
+        usable = F.when(F.col(f"weight{depth}") > 0, usable).otherwise(0)
+    leaves = leaves.withColumn("usable", usable.cast("double"))
+
+    above = None
+    for depth in range(1, len(LEVELS) + 1):
+        path, parent = list(LEVELS[:depth]), list(LEVELS[:depth - 1])
+        nodes = leaves.groupBy(*path).agg(F.sum("usable").alias("room"), F.first(f"weight{depth}").alias("weight"))
+        nodes = nodes.withColumn("budget", F.lit(float(budget))) if above is None else nodes.join(above, parent)
+        above = share_out(nodes, parent).select(*path, F.col("given").alias("budget"))
+    return (leaves.drop("usable", *(f"weight{d}" for d in range(1, len(LEVELS) + 1)))
+            .join(above.withColumnRenamed("budget", "given"), list(LEVELS)))
 
 
 def mix(docs: DataFrame, domain: Column, weights: Mapping[tuple[str, ...], float] = WEIGHTS,
@@ -75,28 +81,25 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[tuple[str, ...], float
     by less than one document for each leaf, or by what no leaf can give. A document
     comes once for each epoch (from 0) in which it is taken. Null domains, languages
     and sources form nodes called ``unknown``. Documents without words cost nothing
-    and come with every epoch that reaches them. The tree of all leaves is worked out
-    on the driver: it has one entry for each named source and language, not for each
-    document. Repeated rows count as documents of their own.
+    and come with every epoch that reaches them. Sources may be as many as web hosts:
+    the tree is a table with a row for each leaf, and its siblings are sorted, never
+    gathered. Repeated rows count as documents of their own.
     """
     names = [F.coalesce(c, F.lit(UNKNOWN)).alias(n) for c, n in zip((domain, F.col("lang"), F.col("source")), LEVELS)]
     sized = stored(docs.select("doc_id", *names, F.coalesce(
         F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("n_tokens")), "mixing")
-    spark = docs.sparkSession
-
-    leaves = sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")).collect()
-    supply = {tuple(r[n] for n in LEVELS): r for r in leaves}
-    budget = sum(r["tokens"] for r in leaves) if total_tokens is None else total_tokens
-    budgets = leaf_budgets({p: float(r["tokens"] * max_epochs) for p, r in supply.items()}, weights, budget) if supply else {}
-    plan = []
-    for path, tokens in budgets.items():
-        held = supply[path]["tokens"]
-        whole = min(max_epochs, int(tokens // held)) if held else 0
-        plan.append((*path, whole, int(round(tokens)) - whole * held, int(supply[path]["rows"] ** 0.5) + 1))
-    plan_df = spark.createDataFrame(plan, "domain string, lang string, source string, whole int, rest long, ranges long")
+
+    leaves = stored(sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")), "mixing-leaves")
+    budget = (leaves.agg(F.sum("tokens")).first()[0] or 0) if total_tokens is None else total_tokens
+    whole = F.least(F.floor(F.try_divide("given", "tokens")), F.lit(max_epochs))
+    plan = stored(
+        leaf_budgets(leaves.withColumn("room", F.col("tokens") * max_epochs), weights, budget)
+        .withColumn("whole", F.coalesce(whole, F.lit(0)).cast("int"))
+        .select(*LEVELS, "whole", (F.round("given").cast("long") - F.col("whole") * F.col("tokens")).alias("rest"),
+                (F.floor(F.sqrt("rows")) + 1).alias("ranges")), "mixing-plan")
 
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "whole", "doc_id"), 11) / F.lit(float(2 ** 53))
-    placed = (sized.join(F.broadcast(plan_df), list(LEVELS))
+    placed = (sized.join(plan, list(LEVELS))
               .withColumn("order", order).withColumn("range", F.floor(F.col("order") * F.col("ranges"))))
     by_leaf = Window.partitionBy(*LEVELS)
     ends = (placed.groupBy(*LEVELS, "range", "rest").agg(F.sum("n_tokens").alias("in_range"))
@@ -104,7 +107,7 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[tuple[str, ...], float
             .filter(F.col("through") > F.col("rest"))
             .groupBy(*LEVELS).agg(F.min("range").alias("last_range"),
                                   F.min_by(F.col("through") - F.col("in_range"), "range").alias("before")))
-    cut = placed.join(F.broadcast(ends), list(LEVELS), "left")
+    cut = placed.join(ends, list(LEVELS), "left")
     inside = cut.filter(F.col("last_range").isNull() | (F.col("range") < F.col("last_range")))
     edge = (cut.filter(F.col("range") == F.col("last_range"))
             .withColumn("through", F.sum("n_tokens").over(

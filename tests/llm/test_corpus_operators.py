@@ -275,16 +275,54 @@ def test_token_counts_across_blocks(spark):
             blocks.append((file, number, bytearray(np.array(ids[start:start + size], "<u2").tobytes())))
             start, number = start + size, number + 1
     table = spark.createDataFrame(blocks + blocks[:2] + [(None, 1, None), ("a", 10_000, None)], "file string, block long, tokens binary")
-    got = token_counts.document_token_counts(table, separator=9).collect()
-    assert {(x["file"], x["document"]): x["n_tokens"] for x in got} == want and len(got) == len(want)
+    for run in (1, 7, 4096):
+        got = token_counts.document_token_counts(table, separator=9, run=run).collect()
+        assert {(x["file"], x["document"]): x["n_tokens"] for x in got} == want and len(got) == len(want)
+    assert token_counts.document_token_counts(table.limit(0), separator=9).count() == 0
 
 
-def test_shares_pass_shortages_to_siblings_first():
+def _share_out(budget, nodes):
+    """The plain way: give every open node its share, close those that are full, start again with what is left."""
+    given, left = dict.fromkeys(nodes, 0.0), {n for n, (room, weight) in nodes.items() if room > 0 and weight > 0}
+    while left:
+        total = sum(nodes[n][1] for n in left)
+        full = {n for n in left if budget * nodes[n][1] / total >= nodes[n][0]}
+        given |= {n: nodes[n][0] for n in full} if full else {n: budget * nodes[n][1] / total for n in left}
+        budget, left = budget - sum(nodes[n][0] for n in full), left - full if full else set()
+    return given
+
+
+def _leaf_budgets(rooms, weights, budget, node=()):
+    if node in rooms:
+        return {node: budget}
+    rooms = {p: r if all(weights.get(p[:k], 1.0) > 0 for k in range(1, 4)) else 0.0 for p, r in rooms.items()}
+    children = {p[:len(node) + 1] for p in rooms if p[:len(node)] == node}
+    shares = _share_out(budget, {c: (sum(r for p, r in rooms.items() if p[:len(c)] == c), weights.get(c, 1.0)) for c in children})
+    return {leaf: tokens for c in children for leaf, tokens in _leaf_budgets(rooms, weights, shares[c], c).items()}
+
+
+def _given(spark, rooms, weights, budget):
+    leaves = spark.createDataFrame([(*p, int(r)) for p, r in rooms.items()], "domain string, lang string, source string, room long")
+    return {(r["domain"], r["lang"], r["source"]): r["given"] for r in mixing.leaf_budgets(leaves, weights, budget).collect()}
+
+
+def test_shares_pass_shortages_to_siblings_first(spark):
     weights = {("a",): 1.0, ("b",): 1.0, ("a", "x"): 3.0}
-    assert mixing.leaf_budgets({("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "z"): 100.0}, weights, 80.0) == {
-        ("a", "x"): 10.0, ("a", "y"): 30.0, ("b", "z"): 40.0}
-    assert mixing.leaf_budgets({("a", "x"): 10.0, ("a", "y"): 5.0, ("b", "z"): 100.0}, weights, 80.0) == {
-        ("a", "x"): 10.0, ("a", "y"): 5.0, ("b", "z"): 65.0}
+    assert _given(spark, {("a", "x", "s"): 10, ("a", "y", "s"): 100, ("b", "z", "s"): 100}, weights, 80.0) == {
+        ("a", "x", "s"): 10.0, ("a", "y", "s"): 30.0, ("b", "z", "s"): 40.0}
+    assert _given(spark, {("a", "x", "s"): 10, ("a", "y", "s"): 5, ("b", "z", "s"): 100}, weights, 80.0) == {
+        ("a", "x", "s"): 10.0, ("a", "y", "s"): 5.0, ("b", "z", "s"): 65.0}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_leaf_budgets_of_random_trees(spark, seed):
+    r = random.Random(seed)
+    rooms = {(d, l, f"s{k}"): r.choice([0, 3, 50, 50, 700]) for d in "abc" for l in "xy" for k in range(r.randint(1, 6))}
+    paths = {p[:k] for p in rooms for k in (1, 2, 3)}
+    weights = {p: r.choice([0.0, 0.5, 1.0, 1.0, 4.0]) for p in sorted(paths) if r.random() < 0.5}
+    for budget in (0, 40, 1500, 10 ** 6):
+        want = _leaf_budgets(rooms, weights, budget)
+        assert _given(spark, rooms, weights, budget) == pytest.approx(want)
 
 
 def test_mix_fills_each_leaf_up_to_one_document(docs, rows):
@@ -296,7 +334,7 @@ def test_mix_fills_each_leaf_up_to_one_document(docs, rows):
     rooms = Counter()
     for i, n in words.items():
         rooms[leaf[i]] += n * epochs
-    budgets = mixing.leaf_budgets(dict(rooms), mixing.WEIGHTS, total)
+    budgets = _leaf_budgets(dict(rooms), mixing.WEIGHTS, total)
     taken = Counter()
     for r in got:
         assert (r["domain"], r["lang"], r["source"]) == leaf[r["doc_id"]] and r["n_tokens"] == words[r["doc_id"]]
