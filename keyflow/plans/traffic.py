@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.timecols import US_PER_MINUTE, US_PER_SECOND, micros, utc_day
+from keyflow.functions.timecols import US_PER_HOUR, US_PER_MINUTE, US_PER_SECOND, floor_micros, micros, utc_day
 from keyflow.operators import admission, bucket_scan, busy_keys, frequency, kvlog, shaping
 from keyflow.operators.admission import (AnchoredWindow, ClockWindow, LeakyBucketMeter, Rate, SlidingLog,
                                          TokenBucket)
@@ -222,6 +222,61 @@ FROM q GROUP BY client_key
 """
 
 
+def backend_queue_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how long requests wait when all clients share one queue before the database.
+
+    The backend serves twice the average traffic. ``queue_left`` counts the requests that
+    are still waiting when the hour ends. Requests without a client key count too.
+    """
+    reqs = api_requests(spark, data_dir).select("request_id", "ts").distinct()
+    gap = reqs.agg(F.expr("(unix_micros(max(ts)) - unix_micros(min(ts))) div (2 * nullif(count(*), 0))")).first()[0] or 0
+    # All traffic is one queue, so its pieces are short: a piece is one task's work.
+    served = shaping.fifo_departures(reqs, [], "ts", "request_id", gap, chunk_us=10 * US_PER_SECOND)
+    moves = (served.groupBy(floor_micros(micros("ts"), US_PER_HOUR).alias("came"),
+                            floor_micros(F.col("departure_us"), US_PER_HOUR).alias("left"))
+             .agg(F.count("*").alias("n"), F.count_if(F.col("wait_us") > 0).alias("delayed"),
+                  F.max("wait_us").alias("longest"), F.sum(F.col("wait_us").cast("double")).alias("waited")))
+    came = moves.select(F.col("came").alias("hour"), F.col("n").alias("requests"), "delayed", "longest", "waited", F.col("n").alias("change"))
+    left = moves.select(F.col("left").alias("hour"), (-F.col("n")).alias("change"))
+    hours = came.unionByName(left, allowMissingColumns=True).groupBy("hour").agg(
+        F.sum("requests").alias("requests"), F.sum("delayed").alias("delayed"), F.max("longest").alias("max_wait_us"),
+        F.sum("waited").alias("waited"), F.sum("change").alias("change"))
+    return (hours.withColumn("queue_left", F.sum("change").over(Window.orderBy("hour")))
+            .filter("requests is not null")
+            .select(F.timestamp_micros("hour").alias("hour_start"), "requests", "delayed", "max_wait_us",
+                    (F.col("waited") / F.col("requests")).alias("mean_wait_us"), "queue_left"))
+
+
+BACKEND_QUEUE_LOAD_SQL = """
+WITH r AS (SELECT DISTINCT request_id, epoch_us(ts) AS us FROM api_requests),
+     g AS (SELECT (max(us) - min(us)) // (2 * count(*)) AS gap FROM r),
+     n AS (SELECT *, row_number() OVER (ORDER BY us, request_id) AS rn FROM r, g),
+     d AS (SELECT us, rn * gap + max(us - rn * gap) OVER (ORDER BY us, request_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dep FROM n),
+     h AS (SELECT us // 3600000000 AS hour, count(*) AS requests, count_if(dep > us) AS delayed,
+                  max(dep - us) AS max_wait_us, avg(dep - us) AS mean_wait_us FROM d GROUP BY hour)
+SELECT make_timestamp(hour * 3600000000) AS hour_start, requests, delayed, max_wait_us, mean_wait_us,
+       (SELECT count(*) FROM d WHERE us < (hour + 1) * 3600000000 AND dep >= (hour + 1) * 3600000000) AS queue_left
+FROM h
+"""
+
+
+def token_bucket_limit_plan(spark: SparkSession, data_dir: str, capacities: tuple[int, ...] = (5, 10, 20, 50),
+                            refills: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
+    """What each token bucket setting would have denied: one row for each capacity and refill per minute.
+
+    All settings are decided in one pass over a client's requests.
+    """
+    settings = {f"denied_{c}_{r}": (c, r) for c in capacities for r in refills}
+    decided = _decide(spark, data_dir, {n: TokenBucket(c, Rate(r, 60 * US_PER_SECOND)) for n, (c, r) in settings.items()})
+    clients = decided.groupBy("client_key").agg(F.count("*").alias("requests"), *[F.count_if(~F.col(n)).alias(n) for n in settings])
+    totals = clients.agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"), *[F.struct(
+        F.lit(c).alias("capacity"), F.lit(r).alias("refill_per_min"), F.coalesce(F.sum(n), F.lit(0)).alias("denied"),
+        F.count_if(F.col(n) > 0).alias("throttled_clients")).alias(n) for n, (c, r) in settings.items()])
+    return totals.select("requests", F.inline(F.array(*settings))).select(
+        "capacity", "refill_per_min", "requests", "denied", "throttled_clients")
+
+
 def burst_audit(spark: SparkSession, data_dir: str, width_us: int = WINDOW_US) -> DataFrame:
     """Per client: total requests and the peak count inside any closed 10-minute span."""
     reqs = requests(spark, data_dir).select("client_key", "ts")

@@ -29,6 +29,7 @@ WHERE client_key IS NOT NULL ORDER BY client_key, us, request_id
     (traffic.fixed_window_clock_admission, traffic.FIXED_WINDOW_CLOCK_ADMISSION_SQL),
     (traffic.leaky_bucket_queue_departures, traffic.LEAKY_BUCKET_QUEUE_DEPARTURES_SQL),
     (traffic.queue_wait_report, traffic.QUEUE_WAIT_REPORT_SQL),
+    (traffic.backend_queue_load, traffic.BACKEND_QUEUE_LOAD_SQL),
     (traffic.burst_audit, traffic.BURST_AUDIT_SQL),
     (traffic.double_dip_audit, traffic.DOUBLE_DIP_AUDIT_SQL),
 ])
@@ -236,3 +237,30 @@ def test_fifo_departures_small(spark):
     out = shaping.fifo_departures(df, ["client_key"], "ts", "request_id", 10 * US_PER_SECOND,
                                   chunk_us=20 * US_PER_SECOND).orderBy("request_id").collect()
     assert [r["departure_us"] // US_PER_SECOND for r in out] == [0, 10, 20, 50]
+
+
+def test_backend_queue_in_a_burst(spark, tmp_path):
+    """Made-up requests: a burst that is still waiting when its hour ends, a copy, and no client key."""
+    start = dt.datetime(2026, 3, 1, 10, 50, tzinfo=dt.timezone.utc)
+    rows = [(i, None if i % 2 else "c", start) for i in range(40)] + [(0, "c", start), (99, "c", start + dt.timedelta(hours=5))]
+    spark.createDataFrame(rows, "request_id long, client_key string, ts timestamp").coalesce(1).write.parquet(f"{tmp_path}/api_requests.parquet")
+    gap = 5 * 3600 * US_PER_SECOND // 82
+    first, last = traffic.backend_queue_load(spark, str(tmp_path)).orderBy("hour_start").collect()
+    assert (first["requests"], first["delayed"], first["max_wait_us"]) == (40, 39, 39 * gap)
+    assert first["queue_left"] == sum(k * gap >= 600 * US_PER_SECOND for k in range(40))
+    assert (last["requests"], last["delayed"], last["queue_left"]) == (1, 0, 0)
+
+
+def test_limit_plan_equals_a_plain_replay(spark, sf0001):
+    log = list(duck(sf0001, REQS_SQL).itertuples(index=False, name=None))
+    got = {(r["capacity"], r["refill_per_min"]): r for r in traffic.token_bucket_limit_plan(spark, sf0001).collect()}
+    assert len(got) == 12
+    for (capacity, refill), row in got.items():
+        levels, denied, throttled = {}, 0, set()
+        for _, client, us in log:
+            level, last = levels.get(client, (Fraction(capacity), us))
+            level = min(Fraction(capacity), level + Fraction((us - last) * refill, 60 * US_PER_SECOND))
+            if level < 1:
+                denied, throttled = denied + 1, throttled | {client}
+            levels[client] = (level - (level >= 1), us)
+        assert (row["requests"], row["denied"], row["throttled_clients"]) == (len(log), denied, len(throttled))
