@@ -267,7 +267,7 @@ def token_bucket_limit_plan(spark: SparkSession, data_dir: str, capacities: tupl
 
     All settings are decided in one pass over a client's requests.
     """
-    settings = {f"denied_{c}_{r}": (c, r) for c in capacities for r in refills}
+    settings = {f"bucket_{c}_{r}": (c, r) for c in capacities for r in refills}
     decided = _decide(spark, data_dir, {n: TokenBucket(c, Rate(r, 60 * US_PER_SECOND)) for n, (c, r) in settings.items()})
     clients = decided.groupBy("client_key").agg(F.count("*").alias("requests"), *[F.count_if(~F.col(n)).alias(n) for n in settings])
     totals = clients.agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"), *[F.struct(
