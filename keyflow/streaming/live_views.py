@@ -38,6 +38,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyflow.functions.timecols import US_PER_HOUR, floor_micros, micros
 from keyflow.operators import frequency, sketch
 from keyflow.operators.sketch import SketchShape
+from keyflow.streaming import groups
 
 
 def running_counts(stream: DataFrame, item: str = "item", name: str = "views", id_col: str = "view_id") -> DataFrame:
@@ -74,24 +75,24 @@ def arrival_closed_counts(stream: DataFrame, width_us: int = US_PER_HOUR, close_
     item_type = counted.schema[item].dataType.simpleString()
     out_schema = f"window_start timestamp, {item} {item_type}, views long"
 
-    def count(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        w_us, it = int(k[0]), k[1]
-        if it is None:
-            return
-        if state.hasTimedOut:
-            (n,) = state.get
-            state.remove()
-            start = pd.to_datetime(pd.Series([w_us], dtype="int64"), unit="us", utc=True)
-            yield pd.DataFrame({"window_start": start,
-                                item: [it], "views": [n]})
-            return
-        n = int(state.get[0] if state.exists else 0) + sum(len(b) for b in batches)
-        state.update((n,))
-        close_us = w_us + open_us
-        state.setTimeoutTimestamp(-(-close_us // 1000))
-
-    return counted.groupBy("_w", item).applyInPandasWithState(
-        count, out_schema, "views long", "append", GroupStateTimeout.EventTimeTimeout)
+    def count(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = state.get if state.exists else ([], [], [])
+        parts = [pd.DataFrame({"_w": stored[0], item: stored[1], "views": stored[2]})]
+        if not state.hasTimedOut:
+            parts += [b[["_w", item]].assign(views=1) for b in batches]
+        counts = pd.concat([p for p in parts if len(p)]).groupby(["_w", item], as_index=False, sort=False)["views"].sum()
+        # The same rule in every group, so that a window's items all come in one batch.
+        closed = -(-(counts["_w"] + open_us) // 1000) < state.getCurrentWatermarkMs()
+        still_open = counts[~closed]
+        due = -(-(int(still_open["_w"].min()) + open_us) // 1000) if len(still_open) else None
+        groups.keep(state, tuple(still_open[c].tolist() for c in ("_w", item, "views")), due)
+        if closed.any():
+            done = counts[closed]
+            yield pd.DataFrame({"window_start": pd.to_datetime(done["_w"], unit="us", utc=True), item: done[item], "views": done["views"]})
+
+    return groups.spread(counted.filter(F.col(item).isNotNull()), item).applyInPandasWithState(
+        count, out_schema, f"windows array<long>, items array<{item_type}>, views array<long>", "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def watermark_closed_counts(stream: DataFrame, width: str = "1 hour", delay: str = "1 hour",
