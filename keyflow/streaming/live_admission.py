@@ -1,9 +1,10 @@
 """Live admission decisions over a request stream.
 
-Each key's limiter state lives in the Structured Streaming state store, keyed
-by the client, and is advanced by the same step functions as the batch fold
-(:mod:`keyflow.operators.admission`), so a stream and a batch run over the
-same requests in the same order decide alike.
+Each key's limiter state lives in the Structured Streaming state store and is advanced
+by the same step functions as the batch fold (:mod:`keyflow.operators.admission`), so a
+stream and a batch run over the same requests in the same order decide alike. Keys are
+spread over a fixed number of groups (:mod:`keyflow.streaming.groups`), and an entry of the store
+holds the states of a group's keys: a micro-batch costs by its requests, not by a call for each client.
 
 Arrival order (:func:`arrival_decisions`): a request is decided in the
 micro-batch it arrives in; inside a batch a key's requests are taken in order
@@ -25,7 +26,7 @@ batch run left behind into rows that are landed with the first requests of the s
 A key's state is dropped once it decides every later request as a fresh key would (a
 refilled bucket, an expired window), so idle keys leave the state store.
 
-Rows with a null key are ignored. Memory per key and batch is that key's rows
+Rows with a null key are ignored. Memory per group and batch is that group's rows
 of the batch (and, in event-time order, its held rows): the trigger size
 bounds it.
 """
@@ -42,20 +43,45 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.functions.timecols import micros
 from keyflow.operators.admission import Limiter
+from keyflow.streaming import groups
 
-STATE_SCHEMA = "a long, b long, log array<long>"
-HELD_SCHEMA = "a long, b long, log array<long>, held_t array<long>, held_id array<long>"
 
 
-def _ms_ceil(us: int) -> int:
-    return -(-us // 1000)
+def _state_schema(key_type: str, id_type: str | None = None) -> str:
+    """One entry of the state store: the limiter states of its keys and, with ``id_type``, the requests they hold."""
+    states = f"keys array<{key_type}>, a array<long>, b array<long>, log array<array<long>>"
+    return states if id_type is None else f"{states}, held_key array<{key_type}>, held_t array<long>, held_id array<{id_type}>"
 
 
-def _set_expiry(state: GroupState, limiter: Limiter, s) -> None:
-    """Time the key's state out once it no longer affects any decision."""
-    exp = limiter.expires(s)
-    if exp is not None:
-        state.setTimeoutTimestamp(max(_ms_ceil(exp), state.getCurrentWatermarkMs() + 1))
+def _read_states(limiter: Limiter, stored: tuple) -> dict:
+    return {k: limiter.decode(a, b, log) for k, a, b, log in zip(*stored)}
+
+
+def _live_states(limiter: Limiter, states: dict, mark_ms: int) -> tuple[tuple[list, ...], int | None]:
+    """The states that still affect a decision after the watermark, encoded, and when the first of them no longer will."""
+    kept, first = [], None
+    for k, s in states.items():
+        exp = limiter.expires(s)
+        if exp is not None:
+            exp = -(-exp // 1000)
+            if exp <= mark_ms:
+                continue
+            first = exp if first is None else min(first, exp)
+        kept.append((k, *limiter.encode(s)))
+    return tuple(map(list, zip(*kept))) or ([], [], [], []), first
+
+
+def _decided(limiter: Limiter, states: dict, keys: list, times: list[int]) -> list[bool]:
+    """Decide requests in their order, advancing ``states``."""
+    out = []
+    for k, t in zip(keys, times):
+        states[k], ok = limiter.step(states[k] if k in states else limiter.initial(), t)
+        out.append(ok)
+    return out
+
+
+def _utc(times: list[int]) -> pd.Series:
+    return pd.to_datetime(pd.Series(times, dtype="int64"), unit="us", utc=True)
 
 
 def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_key",
@@ -76,28 +102,22 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
     key_type = src.schema[key].dataType.simpleString()
     out_schema = f"{id_col} {id_type}, {key} {key_type}, {arrival} timestamp, admitted boolean"
 
-    def decide(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat([b[[id_col, "_t", "_level"]] for b in batches]).sort_values(["_t", id_col], kind="stable")
-        s = limiter.decode(*state.get) if state.exists else limiter.initial()
-        set_to = rows["_level"].notna()
-        for level, t in zip(rows["_level"][set_to], rows["_t"][set_to]):
-            s = limiter.decode(int(level), int(t), None)
-        rows = rows[~set_to]
-        out = []
-        for t in rows["_t"].tolist():
-            s, ok = limiter.step(s, int(t))
-            out.append(ok)
-        state.update(limiter.encode(s))
-        _set_expiry(state, limiter, s)
-        yield pd.DataFrame({id_col: rows[id_col].to_numpy(), key: [k[0]] * len(rows),
-                            arrival: pd.to_datetime(rows["_t"].reset_index(drop=True), unit="us", utc=True),
-                            "admitted": out})
-
-    return src.groupBy(key).applyInPandasWithState(
-        decide, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    def decide(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        states = _read_states(limiter, state.get) if state.exists else {}
+        if not state.hasTimedOut:
+            rows = pd.concat([b[[id_col, key, "_t", "_level"]] for b in batches]).sort_values(["_t", id_col], kind="stable")
+            set_to = rows["_level"].notna()
+            for k, level, t in zip(*[rows.loc[set_to, c].tolist() for c in (key, "_level", "_t")]):
+                states[k] = limiter.decode(int(level), t, None)
+            rows = rows[~set_to]
+            times = rows["_t"].tolist()
+            admitted = _decided(limiter, states, rows[key].tolist(), times)
+            yield pd.DataFrame({id_col: rows[id_col].to_numpy(), key: rows[key].to_numpy(), arrival: _utc(times), "admitted": admitted})
+        kept, first = _live_states(limiter, states, state.getCurrentWatermarkMs())
+        groups.keep(state, kept, first)
+
+    return groups.spread(src, key).applyInPandasWithState(
+        decide, out_schema, _state_schema(key_type), "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def handed_over(levels: DataFrame, stream_schema: T.StructType, key: str = "client_key", arrival: str = "received_at") -> DataFrame:
@@ -132,46 +152,26 @@ def event_time_decisions(stream: DataFrame, limiter: Limiter, key: str = "client
     key_type = src.schema[key].dataType.simpleString()
     out_schema = f"{id_col} {id_type}, {key} {key_type}, {ts} timestamp, admitted boolean"
 
-    def decide(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if k[0] is None:
-            return
-        if state.exists:
-            a, b, log, held_t, held_id = state.get
-            s = None if a is None and b is None and log is None else limiter.decode(a, b, log)
-            held = list(zip(held_t or [], held_id or []))
-        else:
-            s, held = None, []
+    def decide(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = state.get if state.exists else ([],) * 7
+        states = _read_states(limiter, stored[:4])
+        held = pd.DataFrame({key: stored[4], "_t": stored[5], id_col: stored[6]})
         if not state.hasTimedOut:
-            for part in batches:
-                held.extend(zip(part["_t"].astype("int64").tolist(), part[id_col].tolist()))
-        held.sort()
-        mark_us = state.getCurrentWatermarkMs() * 1000
-        ready = [h for h in held if h[0] <= mark_us]
-        waiting = held[len(ready):]
-        out_ids, out_t, out_ok = [], [], []
-        for t, rid in ready:
-            s = limiter.initial() if s is None else s
-            s, ok = limiter.step(s, int(t))
-            out_ids.append(rid)
-            out_t.append(t)
-            out_ok.append(ok)
-        if s is not None:
-            exp = limiter.expires(s)
-            if not waiting and exp is not None and exp < mark_us:
-                s = None
-        if s is None and not waiting:
-            state.remove()
-        else:
-            enc = limiter.encode(s) if s is not None else (None, None, None)
-            state.update((*enc, [w[0] for w in waiting], [w[1] for w in waiting]))
-            if waiting:
-                state.setTimeoutTimestamp(max(waiting[0][0] // 1000, 1))
-            else:
-                _set_expiry(state, limiter, s)
-        if out_ids:
-            yield pd.DataFrame({id_col: out_ids, key: [k[0]] * len(out_ids),
-                                ts: pd.to_datetime(pd.Series(out_t, dtype="int64"), unit="us", utc=True),
-                                "admitted": out_ok})
-
-    return src.groupBy(key).applyInPandasWithState(
-        decide, out_schema, HELD_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+            held = pd.concat([part for part in (held, *[b[[key, "_t", id_col]] for b in batches]) if len(part)])
+        held = held.sort_values(["_t", id_col], kind="stable")
+        mark_ms = state.getCurrentWatermarkMs()
+        passed = held["_t"] <= mark_ms * 1000
+        ready, waiting = held[passed], held[~passed]
+        times = ready["_t"].tolist()
+        admitted = _decided(limiter, states, ready[key].tolist(), times)
+        # The state of a key with a waiting request may go too: that request comes after the watermark.
+        kept, first = _live_states(limiter, states, mark_ms)
+        if len(waiting):
+            due = int(waiting["_t"].iloc[0]) // 1000
+            first = due if first is None else min(first, due)
+        groups.keep(state, (*kept, *[waiting[c].tolist() for c in (key, "_t", id_col)]), first)
+        if times:
+            yield pd.DataFrame({id_col: ready[id_col].to_numpy(), key: ready[key].to_numpy(), ts: _utc(times), "admitted": admitted})
+
+    return groups.spread(src.filter(F.col(key).isNotNull()), key).applyInPandasWithState(
+        decide, out_schema, _state_schema(key_type, id_type), "append", GroupStateTimeout.EventTimeTimeout)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from keyflow.operators import admission
 from keyflow.plans import traffic
-from keyflow.streaming import batchlog, live_admission, live_views, runs
+from keyflow.streaming import batchlog, groups, live_admission, live_views, runs
 
 T0 = dt.datetime(2026, 3, 1, 12, 0)
 
@@ -66,6 +68,33 @@ def test_limiter_decides_requests_that_come_hours_late(spark, tmp_path):
     assert admitted == {0: True, 1: True, 2: True, 3: True, 4: True, 5: False, 6: False}
 
 
+def _group_entries(spark, folder):
+    """Entries of the state store that hold the states of a job's keys."""
+    stores = [spark.read.format("statestore").option("operatorId", i).load(f"{folder}/checkpoint") for i in (0, 1)]
+    return next(s for s in stores if s.select("key.*").columns == ["key_group"])
+
+
+@pytest.mark.parametrize("decide, time", [(live_admission.arrival_decisions, "received_at"), (live_admission.event_time_decisions, "ts")])
+def test_many_clients_share_few_state_entries(spark, tmp_path, decide, time):
+    schema = f"request_id long, client_key string, {time} timestamp"
+    limiter = traffic.limiters()["sliding_window_log"]
+
+    def build(stream):
+        return decide(stream, limiter)
+
+    landed = [[(b * 10_000 + c * 12 + i, f"c{c}", T0 + dt.timedelta(minutes=b, seconds=i)) for c in range(600) for i in range(6)]
+              for b in range(2)]
+    for part, rows in enumerate(landed):
+        _land(spark, tmp_path, part, rows, schema)
+        _run(spark, tmp_path, schema, build, "append")
+    assert 0 < _group_entries(spark, tmp_path).count() <= groups.GROUPS < 600
+    _land(spark, tmp_path, 2, [(99_999, "last", T0 + dt.timedelta(days=3))], schema)
+    _run(spark, tmp_path, schema, build, "append")
+    live = batchlog.read_batches(spark, f"{tmp_path}/out").filter("request_id < 99999").select("request_id", "client_key", "admitted")
+    want = admission.fold_decisions(spark.createDataFrame(landed[0] + landed[1], schema), {"admitted": limiter}, ts=time)
+    assert sorted(live.collect()) == sorted(want.collect())
+
+
 def test_limiter_decides_copies_once_and_forgets_idle_clients(spark, tmp_path):
     """Copies of a request come back hours later, also when its client has left the state store."""
     def build(stream):
@@ -79,8 +108,7 @@ def test_limiter_decides_copies_once_and_forgets_idle_clients(spark, tmp_path):
     rows = batchlog.read_batches(spark, f"{tmp_path}/out")
     assert sorted(r["request_id"] for r in rows.collect()) == list(range(10))
     assert [r["request_id"] for r in rows.filter("not admitted").collect()] == [5]
-    stores = [spark.read.format("statestore").option("operatorId", i).load(f"{tmp_path}/checkpoint").select("key.*") for i in (0, 1)]
-    clients = next(keys for keys in stores if keys.columns == ["client_key"])
+    clients = _group_entries(spark, tmp_path).select(F.explode("value.groupState.keys"))
     assert clients.count() <= 2
     _land(spark, tmp_path, 9, [(50, "a", T0)], REQUESTS)
     _run(spark, tmp_path, REQUESTS, build, "append")
@@ -112,6 +140,18 @@ def test_views_count_until_their_window_closes_in_any_order(spark, tmp_path):
     assert hours == {0: {"x": 2, "y": 4}, 2: {"n": 1}, 4: {"n": 1}, 48: {"z": 1}}
 
 
+def test_items_of_all_windows_share_few_state_entries(spark, tmp_path):
+    schema = "view_id long, item string, viewed_at timestamp, received_at timestamp"
+    at = [T0 + dt.timedelta(hours=h) for h in range(3)]
+    _land(spark, tmp_path, 0, [(i, f"i{i % 400}", at[i % 3], at[i % 3]) for i in range(1200)], schema)
+    _run(spark, tmp_path, schema, live_views.arrival_closed_counts, "append")
+    entries = _group_entries(spark, tmp_path)
+    assert entries.count() <= groups.GROUPS
+    assert entries.select(F.explode("value.groupState.items")).count() == 800
+    counts = batchlog.read_batches(spark, f"{tmp_path}/out").groupBy("window_start", "views").count().collect()
+    assert [tuple(r) for r in counts] == [(T0, 1, 400)]
+
+
 def test_merging_days_changes_no_row(spark, tmp_path):
     schema, root = "id long, at timestamp", str(tmp_path)
 
