@@ -292,24 +292,22 @@ def _sorted_by_key(df: DataFrame, keys: Sequence[str], t_col: str, id_col: str)
 
 def fold_decisions(df: DataFrame, limiters: Mapping[str, Limiter], key: str = "client_key",
                    ts: str = "ts", id_col: str = "request_id", keep: Sequence[str] = (),
-                   aux: str | None = None, apart: str | None = None) -> DataFrame:
+                   aux: str | None = None) -> DataFrame:
     """Decisions of one or more limiters for every row, in one pass.
 
     Rows are taken per ``key`` in order of (``ts``, ``id_col``); the time of a
     row is ``ts`` in microseconds. The output has ``id_col``, ``key``, the
     ``keep`` columns and one boolean column per limiter name. Rows with a null
-    key should be removed before. With ``apart``, rows of a key that differ in that
-    column are decided apart, each part from a fresh state.
+    key should be removed before.
     """
     if not limiters:
         raise ValueError("no limiter given")
     names = list(limiters)
     lims = [limiters[n] for n in names]
     passthrough = [id_col, key] + [c for c in keep if c not in (id_col, key)]
-    keys = [key, apart] if apart else [key]
-    cols = passthrough + [c for c in (aux, apart) if c and c not in passthrough]
+    cols = passthrough + ([aux] if aux and aux not in passthrough else [])
     src = df.select(*cols, micros(ts).alias("_t"))
-    ordered = _sorted_by_key(src, keys, "_t", id_col)
+    ordered = _sorted_by_key(src, [key], "_t", id_col)
     in_schema = {f.name: f for f in ordered.schema.fields}
     out_schema = T.StructType([in_schema[c] for c in passthrough]
                               + [T.StructField(n, T.BooleanType(), False) for n in names])
@@ -318,7 +316,7 @@ def fold_decisions(df: DataFrame, limiters: Mapping[str, Limiter], key: str = "c
         cur = object()
         states = [None] * len(lims)
         for pdf in batches:
-            groups = list(zip(*[pdf[c] for c in keys]))
+            groups = pdf[key].tolist()
             times = pdf["_t"].tolist()
             auxes = pdf[aux].tolist() if aux else [None] * len(groups)
             outs = [[False] * len(groups) for _ in lims]

@@ -6,10 +6,9 @@ with the same decisions:
 
 * Buckets start from levels that chunks hand on (:mod:`keyflow.operators.bucket_scan`), and
   clock-aligned windows are apart anyway.
-* A **sliding log** is empty after a pause longer than its window. Two requests in one
-  aligned interval of that length are never so far apart, so the first and last request of
-  each interval show every pause, and the spans between pauses are decided on their own.
-  A key that never pauses stays one span.
+* A **sliding log** admits few requests of a busy key, and each is found by a search in the
+  times alone. So one pass over a key's times, packed by intervals, names the times at which requests
+  are admitted; the requests themselves are then decided apart for each time.
 * An **anchored window** opens at the first request after the end of the window before.
   For a block of time, the last opening inside it is therefore a rising step function of the
   last opening before it. Blocks find their functions in parallel, the functions are applied in turn (a
@@ -20,6 +19,7 @@ with the same decisions:
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -37,16 +37,35 @@ BLOCK_WINDOWS = 48
 
 def sliding_log_decisions(df: DataFrame, limiter: SlidingLog, key: str = "client_key", ts: str = "ts",
                           id_col: str = "request_id", keep: Sequence[str] = (), out: str = "admitted") -> DataFrame:
-    """Decisions of a sliding log for every row, each span between two pauses on its own."""
-    rows = df.withColumn("_piece", F.floor(micros(ts) / F.lit(limiter.width)))
-    pieces = rows.groupBy(key, "_piece").agg(F.min(micros(ts)).alias("first"), F.max(micros(ts)).alias("last"))
-    # One row for each interval with a request, whatever the traffic in it.
-    in_order = Window.partitionBy(key).orderBy("_piece")
-    paused = F.col("first") - F.lag("last").over(in_order) > limiter.width
-    spans = pieces.select(key, "_piece", paused.alias("paused")).select(
-        key, "_piece", F.count_if("paused").over(in_order).alias("_span"))
-    return admission.fold_decisions(rows.join(spans, [key, "_piece"]), {out: limiter}, key=key, ts=ts, id_col=id_col,
-                                    keep=keep, apart="_span")
+    """Decisions of a sliding log for every row; only the times of a key come together in one task."""
+    rows = df.withColumn("_t", micros(ts))
+    packed = rows.groupBy(key, F.floor(F.col("_t") / F.lit(limiter.width)).alias("_piece")).agg(
+        F.sort_array(F.collect_list("_t")).alias("times"))
+    kind = df.schema[key].dataType.simpleString()
+
+    def admitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, log = None, deque()
+        for batch in batches:
+            found = []
+            for k, times in zip(batch[key], batch["times"]):
+                if k != current:
+                    current, log = k, deque(maxlen=limiter.limit)
+                at = 0
+                while at < len(times):
+                    if len(log) == limiter.limit:
+                        at = max(at, int(np.searchsorted(times, log[0] + limiter.width, side="right")))
+                    if at < len(times):
+                        log.append(int(times[at]))
+                        found.append((k, log[-1]))
+                        at += 1
+            yield pd.DataFrame(found, columns=[key, "_t"])
+
+    passed = (packed.repartition(key).sortWithinPartitions(key, "_piece").mapInPandas(admitted, f"{key} {kind}, _t long")
+              .groupBy(key, "_t").agg(F.count(F.lit(1)).alias("_passed")))
+    at_time = Window.partitionBy(key, "_t").orderBy(id_col)
+    return rows.join(passed, [key, "_t"], "left").select(
+        id_col, key, *[c for c in keep if c not in (id_col, key)],
+        (F.row_number().over(at_time) <= F.coalesce("_passed", F.lit(0))).alias(out))
 
 
 def _last_openings(times: np.ndarray, width: int) -> np.ndarray:

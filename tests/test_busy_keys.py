@@ -44,6 +44,17 @@ def test_busy_client_equals_ordered_fold(spark, limit, block_windows):
           admission.fold_decisions(reqs, {"admitted": window}), ["admitted"])
 
 
+def test_sliding_log_sorts_no_requests_of_a_client_that_never_pauses(spark):
+    """One task sees a busy client's packed times, a row for each interval, not its requests."""
+    width = 60 * US_PER_SECOND
+    reqs = spark.range(20_000).select(F.col("id").alias("request_id"), F.lit("c").alias("client_key"),
+                                      F.timestamp_micros(F.col("id") * 10 ** 5).alias("ts"))
+    log = SlidingLog(10, width)
+    decided = busy_keys.sliding_log_decisions(reqs, log)
+    _same(decided, admission.fold_decisions(reqs, {"admitted": log}), ["admitted"])
+    assert decided.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_all_limiters_with_some_busy_clients(spark, sf0001):
     reqs = traffic.requests(spark, sf0001)
     hot = reqs.groupBy("client_key").count().filter("count > 20").select("client_key")
