@@ -45,6 +45,8 @@ from keyflow.functions.timecols import micros
 from keyflow.operators.admission import Limiter
 from keyflow.streaming import groups
 
+#: Decisions that leave a state function in one row.
+PACKED = 10_000
 
 
 def _state_schema(key_type: str, id_type: str | None = None) -> str:
@@ -58,17 +60,17 @@ def _read_states(limiter: Limiter, stored: tuple) -> dict:
 
 
 def _live_states(limiter: Limiter, states: dict, mark_ms: int) -> tuple[tuple[list, ...], int | None]:
-    """The states that still affect a decision after the watermark, encoded, and when the first of them no longer will."""
-    kept, first = [], None
+    """The states that still affect a decision after the watermark, encoded, and when the last of them no longer will."""
+    kept, last = [], None
     for k, s in states.items():
         exp = limiter.expires(s)
         if exp is not None:
             exp = -(-exp // 1000)
             if exp <= mark_ms:
                 continue
-            first = exp if first is None else min(first, exp)
+            last = exp if last is None else max(last, exp)
         kept.append((k, *limiter.encode(s)))
-    return tuple(map(list, zip(*kept))) or ([], [], [], []), first
+    return tuple(map(list, zip(*kept))) or ([], [], [], []), last
 
 
 def _decided(limiter: Limiter, states: dict, keys: list, times: list[int]) -> list[bool]:
@@ -80,8 +82,26 @@ def _decided(limiter: Limiter, states: dict, keys: list, times: list[int]) -> li
     return out
 
 
-def _utc(times: list[int]) -> pd.Series:
-    return pd.to_datetime(pd.Series(times, dtype="int64"), unit="us", utc=True)
+def _in_order(parts: list[pd.DataFrame], id_col: str) -> pd.DataFrame:
+    """Requests by time, then id: two sorts by one column are faster than one by two."""
+    return pd.concat(parts).sort_values(id_col).sort_values("_t", kind="stable")
+
+
+def _answers(requests: pd.DataFrame, id_col: str, key: str, admitted: list[bool]) -> pd.DataFrame:
+    """Decided requests, many in a row: what a Python state function returns costs by its rows (see :func:`_unpacked`)."""
+    columns = requests.assign(admitted=admitted)[[id_col, key, "_t", "admitted"]]
+    starts = range(0, len(columns), PACKED)
+    return pd.DataFrame({c: [columns[c].to_numpy()[i:i + PACKED] for i in starts] for c in columns})
+
+
+def _answer_schema(id_col: str, id_type: str, key: str, key_type: str) -> str:
+    return f"{id_col} array<{id_type}>, {key} array<{key_type}>, _t array<long>, admitted array<boolean>"
+
+
+def _unpacked(answers: DataFrame, id_col: str, key: str, time_col: str) -> DataFrame:
+    """One row for each decided request."""
+    return answers.select(F.inline(F.arrays_zip(id_col, key, "_t", "admitted"))).select(
+        id_col, key, F.timestamp_micros("_t").alias(time_col), "admitted")
 
 
 def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_key",
@@ -93,31 +113,36 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
     If the stream has a column ``level``, rows that hold one are no requests: they set a key's
     bucket (see :func:`handed_over`), before the requests of the same batch.
     """
-    level = (F.col("level") if "level" in stream.columns else F.lit(None)).cast("long")
-    # Rows that set a bucket have no id; a null would turn the ids of their batch into floats.
-    request = F.when(level.isNotNull(), F.lit(0).cast(stream.schema[id_col].dataType)).otherwise(F.col(id_col))
-    src = (stream.select(request.alias(id_col), key, arrival, level.alias("_level")).filter(F.col(key).isNotNull())
-           .withWatermark(arrival, late).dropDuplicates([id_col, key, arrival, "_level"]).withColumn("_t", micros(arrival)))
+    # A copy is known by its id and arrival; fewer columns keep the store of known requests small.
+    columns, known = [F.col(id_col), F.col(key), F.col(arrival)], [id_col, arrival]
+    handover = "level" in stream.columns
+    if handover:
+        # No nulls: they would turn the ids of a batch into floats and its levels into slow objects.
+        columns[0] = F.when(F.col("level").isNotNull(), F.lit(0).cast(stream.schema[id_col].dataType)).otherwise(F.col(id_col)).alias(id_col)
+        columns.append(F.coalesce(F.col("level").cast("long"), F.lit(-1)).alias("_level"))
+        known += [key, "_level"]
+    src = (stream.select(*columns).filter(F.col(key).isNotNull())
+           .withWatermark(arrival, late).dropDuplicates(known).withColumn("_t", micros(arrival)))
     id_type = src.schema[id_col].dataType.simpleString()
     key_type = src.schema[key].dataType.simpleString()
-    out_schema = f"{id_col} {id_type}, {key} {key_type}, {arrival} timestamp, admitted boolean"
+    used = [id_col, key, "_t", *["_level"] * handover]
 
     def decide(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         states = _read_states(limiter, state.get) if state.exists else {}
         if not state.hasTimedOut:
-            rows = pd.concat([b[[id_col, key, "_t", "_level"]] for b in batches]).sort_values(["_t", id_col], kind="stable")
-            set_to = rows["_level"].notna()
-            for k, level, t in zip(*[rows.loc[set_to, c].tolist() for c in (key, "_level", "_t")]):
-                states[k] = limiter.decode(int(level), t, None)
-            rows = rows[~set_to]
-            times = rows["_t"].tolist()
-            admitted = _decided(limiter, states, rows[key].tolist(), times)
-            yield pd.DataFrame({id_col: rows[id_col].to_numpy(), key: rows[key].to_numpy(), arrival: _utc(times), "admitted": admitted})
-        kept, first = _live_states(limiter, states, state.getCurrentWatermarkMs())
-        groups.keep(state, kept, first)
+            rows = _in_order([b[used] for b in batches], id_col)
+            if handover:
+                set_to = rows["_level"] >= 0
+                for k, level, t in zip(*[rows.loc[set_to, c].tolist() for c in (key, "_level", "_t")]):
+                    states[k] = limiter.decode(level, t, None)
+                rows = rows[~set_to]
+            yield _answers(rows, id_col, key, _decided(limiter, states, rows[key].tolist(), rows["_t"].tolist()))
+        # A group without requests is called again only when none of its states matters any more.
+        groups.keep(state, *_live_states(limiter, states, state.getCurrentWatermarkMs()))
 
-    return groups.spread(src, key).applyInPandasWithState(
-        decide, out_schema, _state_schema(key_type), "append", GroupStateTimeout.EventTimeTimeout)
+    answers = groups.spread(src, key).applyInPandasWithState(
+        decide, _answer_schema(id_col, id_type, key, key_type), _state_schema(key_type), "append", GroupStateTimeout.EventTimeTimeout)
+    return _unpacked(answers, id_col, key, arrival)
 
 
 def handed_over(levels: DataFrame, stream_schema: T.StructType, key: str = "client_key", arrival: str = "received_at") -> DataFrame:
@@ -150,28 +175,25 @@ def event_time_decisions(stream: DataFrame, limiter: Limiter, key: str = "client
            .withColumn("_t", micros(ts)))
     id_type = src.schema[id_col].dataType.simpleString()
     key_type = src.schema[key].dataType.simpleString()
-    out_schema = f"{id_col} {id_type}, {key} {key_type}, {ts} timestamp, admitted boolean"
 
     def decide(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         stored = state.get if state.exists else ([],) * 7
         states = _read_states(limiter, stored[:4])
         held = pd.DataFrame({key: stored[4], "_t": stored[5], id_col: stored[6]})
         if not state.hasTimedOut:
-            held = pd.concat([part for part in (held, *[b[[key, "_t", id_col]] for b in batches]) if len(part)])
-        held = held.sort_values(["_t", id_col], kind="stable")
+            held = _in_order([part for part in (held, *[b[[key, "_t", id_col]] for b in batches]) if len(part)], id_col)
         mark_ms = state.getCurrentWatermarkMs()
         passed = held["_t"] <= mark_ms * 1000
         ready, waiting = held[passed], held[~passed]
-        times = ready["_t"].tolist()
-        admitted = _decided(limiter, states, ready[key].tolist(), times)
+        admitted = _decided(limiter, states, ready[key].tolist(), ready["_t"].tolist())
         # The state of a key with a waiting request may go too: that request comes after the watermark.
-        kept, first = _live_states(limiter, states, mark_ms)
+        kept, due = _live_states(limiter, states, mark_ms)
         if len(waiting):
             due = int(waiting["_t"].iloc[0]) // 1000
-            first = due if first is None else min(first, due)
-        groups.keep(state, (*kept, *[waiting[c].tolist() for c in (key, "_t", id_col)]), first)
-        if times:
-            yield pd.DataFrame({id_col: ready[id_col].to_numpy(), key: ready[key].to_numpy(), ts: _utc(times), "admitted": admitted})
+        groups.keep(state, (*kept, *[waiting[c].tolist() for c in (key, "_t", id_col)]), due)
+        if admitted:
+            yield _answers(ready, id_col, key, admitted)
 
-    return groups.spread(src.filter(F.col(key).isNotNull()), key).applyInPandasWithState(
-        decide, out_schema, _state_schema(key_type, id_type), "append", GroupStateTimeout.EventTimeTimeout)
+    answers = groups.spread(src.filter(F.col(key).isNotNull()), key).applyInPandasWithState(
+        decide, _answer_schema(id_col, id_type, key, key_type), _state_schema(key_type, id_type), "append", GroupStateTimeout.EventTimeTimeout)
+    return _unpacked(answers, id_col, key, ts)

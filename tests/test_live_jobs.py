@@ -95,6 +95,24 @@ def test_many_clients_share_few_state_entries(spark, tmp_path, decide, time):
     assert sorted(live.collect()) == sorted(want.collect())
 
 
+def test_known_requests_and_idle_groups_cost_little(spark, tmp_path):
+    """A request is remembered by id and arrival alone, and a group is not woken for each client that runs out."""
+    def build(stream):
+        return live_admission.arrival_decisions(stream, traffic.limiters()["token_bucket"], late="1 minute")
+
+    # One client's bucket is full again when the watermark passes the first batch, the other's is not.
+    keys = spark.range(2000).select(F.concat(F.lit("c"), "id").alias("k"))
+    same = keys.groupBy(F.pmod(F.xxhash64("k"), F.lit(groups.GROUPS)).alias("g")).agg(F.collect_list("k").alias("k")).first()["k"]
+    _land(spark, tmp_path, 0, [(1, same[0], T0), (2, same[1], T0 + dt.timedelta(minutes=10))], REQUESTS)
+    _run(spark, tmp_path, REQUESTS, build, "append")
+    stores = [spark.read.format("statestore").option("operatorId", i).load(f"{tmp_path}/checkpoint") for i in (0, 1)]
+    assert ["request_id", "received_at"] in [s.select("key.*").columns for s in stores]
+    assert _group_entries(spark, tmp_path).select(F.explode("value.groupState.keys")).count() == 2
+    _land(spark, tmp_path, 1, [(3, same[1], T0 + dt.timedelta(minutes=11))], REQUESTS)
+    _run(spark, tmp_path, REQUESTS, build, "append")
+    assert [r[0] for r in _group_entries(spark, tmp_path).select(F.explode("value.groupState.keys")).collect()] == [same[1]]
+
+
 def test_limiter_decides_copies_once_and_forgets_idle_clients(spark, tmp_path):
     """Copies of a request come back hours later, also when its client has left the state store."""
     def build(stream):
