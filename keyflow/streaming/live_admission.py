@@ -9,16 +9,16 @@ holds the states of a group's keys: a micro-batch costs by its requests, not by
 Arrival order (:func:`arrival_decisions`): a request is decided in the
 micro-batch it arrives in; inside a batch a key's requests are taken in order
 of (arrival time, id), across batches in batch order. A request that is logged twice
-is decided once: its copies carry the same id and arrival time, so a copy either finds
-the id still known or lies behind the watermark. The watermark stays a day behind the newest
-arrival; what lands later than that is not decided, and :func:`undecided` lists it.
+is decided once: its copies carry the same key, id and arrival time, so a copy either finds
+the request among those its group still knows or lies behind the watermark. The watermark stays a day
+behind the newest arrival; what lands later than that is not decided, and :func:`undecided` lists it.
 
 Event-time order (:func:`event_time_decisions`): requests are held per key
 until the event-time watermark passes them and are then decided in order of
 (event time, id), so requests that arrive out of order are still taken in the
 order they were made. A request arriving behind the watermark is dropped.
 The watermark delay bounds both how late a request may arrive and how many
-requests a key holds.
+requests a key holds. A copy of a held request is dropped, and a copy of a decided one is late.
 
 A bucket limiter can take over running traffic: :func:`handed_over` turns the levels that a
 batch run left behind into rows that are landed with the first requests of the stream.
@@ -27,12 +27,13 @@ A key's state is dropped once it decides every later request as a fresh key woul
 refilled bucket, an expired window), so idle keys leave the state store.
 
 Rows with a null key are ignored. Memory per group and batch is that group's rows
-of the batch (and, in event-time order, its held rows): the trigger size
-bounds it.
+of the batch and its known or held rows, which reach back as far as a request may be late: the trigger
+size and that delay bound it.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -49,10 +50,30 @@ from keyflow.streaming import groups
 PACKED = 10_000
 
 
-def _state_schema(key_type: str, id_type: str | None = None) -> str:
-    """One entry of the state store: the limiter states of its keys and, with ``id_type``, the requests they hold."""
-    states = f"keys array<{key_type}>, a array<long>, b array<long>, log array<array<long>>"
-    return states if id_type is None else f"{states}, held_key array<{key_type}>, held_t array<long>, held_id array<{id_type}>"
+def _state_schema(key_type: str) -> str:
+    """One entry of the state store: the limiter states of its keys and the requests that it remembers.
+
+    Spark hands a group's entry over again with every few thousand of its rows, so what grows with the
+    requests is kept as bytes (:func:`_pack`), which cost far less than arrays.
+    """
+    return f"keys array<{key_type}>, a array<long>, b array<long>, log array<array<long>>, requests binary"
+
+
+def _pack(requests: pd.DataFrame) -> bytes | None:
+    return pickle.dumps({c: requests[c].to_numpy() for c in requests}, protocol=5) if len(requests) else None
+
+
+def _unpack(requests: bytes | None, columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(pickle.loads(requests) if requests else {c: [] for c in columns})
+
+
+def _delay_ms(stream: DataFrame, delay: str) -> int:
+    return stream.sparkSession.sql(f"SELECT unix_millis(timestamp_millis(0) + INTERVAL '{delay}')").first()[0]
+
+
+def _next_mark(ordered: pd.DataFrame, mark_ms: int, delay_ms: int) -> int:
+    """What the watermark is at least in the next batch, in microseconds: it follows the newest of all rows."""
+    return 1000 * (max(mark_ms, int(ordered["_t"].iloc[-1]) // 1000 - delay_ms) if len(ordered) else mark_ms)
 
 
 def _read_states(limiter: Limiter, stored: tuple) -> dict:
@@ -82,9 +103,27 @@ def _decided(limiter: Limiter, states: dict, keys: list, times: list[int]) -> li
     return out
 
 
-def _in_order(parts: list[pd.DataFrame], id_col: str) -> pd.DataFrame:
-    """Requests by time, then id: two sorts by one column are faster than one by two."""
-    return pd.concat(parts).sort_values(id_col).sort_values("_t", kind="stable")
+def _joined(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    """Parts without rows are left out: they have no types."""
+    return pd.concat([p for p in parts if len(p)] or parts[-1:])
+
+
+def _in_order(rows: pd.DataFrame, id_col: str) -> pd.DataFrame:
+    """Distinct requests by time, then id: two sorts by one column are faster than one by two."""
+    rows = rows.sort_values(id_col).sort_values("_t", kind="stable")
+    return rows[(rows[id_col] != rows[id_col].shift()) | (rows["_t"] != rows["_t"].shift())]
+
+
+def _not_known(ordered: pd.DataFrame, known: pd.DataFrame, id_col: str) -> pd.DataFrame:
+    """Requests that were not decided before. Only those that are no newer than a known one need a look."""
+    back = int(ordered["_t"].searchsorted(known["_t"].max(), side="right")) if len(known) else 0
+    if not back:
+        return ordered
+    old = ordered.iloc[:back]
+    taken = known[known["_t"] >= old["_t"].iloc[0]]
+    taken = set(zip(taken["_t"].tolist(), taken[id_col].tolist()))
+    new = [r not in taken for r in zip(old["_t"].tolist(), old[id_col].tolist())]
+    return ordered[new + [True] * (len(ordered) - back)]
 
 
 def _answers(requests: pd.DataFrame, id_col: str, key: str, admitted: list[bool]) -> pd.DataFrame:
@@ -113,32 +152,42 @@ def arrival_decisions(stream: DataFrame, limiter: Limiter, key: str = "client_ke
     If the stream has a column ``level``, rows that hold one are no requests: they set a key's
     bucket (see :func:`handed_over`), before the requests of the same batch.
     """
-    # A copy is known by its id and arrival; fewer columns keep the store of known requests small.
-    columns, known = [F.col(id_col), F.col(key), F.col(arrival)], [id_col, arrival]
+    columns = [F.col(id_col), F.col(key), F.col(arrival)]
     handover = "level" in stream.columns
     if handover:
         # No nulls: they would turn the ids of a batch into floats and its levels into slow objects.
         columns[0] = F.when(F.col("level").isNotNull(), F.lit(0).cast(stream.schema[id_col].dataType)).otherwise(F.col(id_col)).alias(id_col)
         columns.append(F.coalesce(F.col("level").cast("long"), F.lit(-1)).alias("_level"))
-        known += [key, "_level"]
-    src = (stream.select(*columns).filter(F.col(key).isNotNull())
-           .withWatermark(arrival, late).dropDuplicates(known).withColumn("_t", micros(arrival)))
+    src = stream.select(*columns).filter(F.col(key).isNotNull()).withWatermark(arrival, late).withColumn("_t", micros(arrival))
+    late_ms = _delay_ms(stream, late)
     id_type = src.schema[id_col].dataType.simpleString()
     key_type = src.schema[key].dataType.simpleString()
     used = [id_col, key, "_t", *["_level"] * handover]
 
     def decide(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        states = _read_states(limiter, state.get) if state.exists else {}
+        *stored, requests = state.get if state.exists else ([], [], [], [], None)
+        states, known = _read_states(limiter, stored), _unpack(requests, ["_t", id_col])
+        mark_ms = state.getCurrentWatermarkMs()
+        forget = mark_ms * 1000
         if not state.hasTimedOut:
-            rows = _in_order([b[used] for b in batches], id_col)
+            rows = _joined([b.loc[b["_t"] > forget, used] for b in batches])
             if handover:
-                set_to = rows["_level"] >= 0
-                for k, level, t in zip(*[rows.loc[set_to, c].tolist() for c in (key, "_level", "_t")]):
-                    states[k] = limiter.decode(level, t, None)
-                rows = rows[~set_to]
+                given = rows[rows["_level"] >= 0].sort_values("_t")
+                for k, level, t in zip(*[given[c].tolist() for c in (key, "_level", "_t")]):
+                    # A copy of a row that was taken before finds a bucket that has moved on.
+                    if k not in states or states[k][1] < t:
+                        states[k] = limiter.decode(level, t, None)
+                rows = rows[rows["_level"] < 0]
+            rows = _not_known(_in_order(rows, id_col), known, id_col)
             yield _answers(rows, id_col, key, _decided(limiter, states, rows[key].tolist(), rows["_t"].tolist()))
-        # A group without requests is called again only when none of its states matters any more.
-        groups.keep(state, *_live_states(limiter, states, state.getCurrentWatermarkMs()))
+            forget = _next_mark(rows, mark_ms, late_ms)
+            known = _joined([known, rows[["_t", id_col]]])
+        known = known[known["_t"] > forget]
+        # A group without requests is called again only when nothing that it holds matters any more.
+        kept, due = _live_states(limiter, states, mark_ms)
+        if len(known):
+            due = max(due or 0, int(known["_t"].max()) // 1000)
+        groups.keep(state, (*kept, _pack(known)), due)
 
     answers = groups.spread(src, key).applyInPandasWithState(
         decide, _answer_schema(id_col, id_type, key, key_type), _state_schema(key_type), "append", GroupStateTimeout.EventTimeTimeout)
@@ -167,33 +216,31 @@ def event_time_decisions(stream: DataFrame, limiter: Limiter, key: str = "client
     The watermark is the newest ``ts`` seen minus ``delay``. A key's requests
     wait until the watermark passes them; then all requests at or before the
     watermark are decided in order of (``ts``, id). Nothing arriving later can
-    precede them, since rows at or behind the watermark are dropped.
+    precede them, since rows at or behind the watermark are dropped. Requests that the
+    watermark is sure to pass after their own batch are decided in that batch.
     """
-    src = (stream.select(id_col, key, ts)
-           .withWatermark(ts, delay)
-           .dropDuplicates([id_col, ts])
-           .withColumn("_t", micros(ts)))
+    src = stream.select(id_col, key, ts).withWatermark(ts, delay).withColumn("_t", micros(ts))
+    delay_ms = _delay_ms(stream, delay)
     id_type = src.schema[id_col].dataType.simpleString()
     key_type = src.schema[key].dataType.simpleString()
 
     def decide(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = state.get if state.exists else ([],) * 7
-        states = _read_states(limiter, stored[:4])
-        held = pd.DataFrame({key: stored[4], "_t": stored[5], id_col: stored[6]})
-        if not state.hasTimedOut:
-            held = _in_order([part for part in (held, *[b[[key, "_t", id_col]] for b in batches]) if len(part)], id_col)
+        *stored, requests = state.get if state.exists else ([], [], [], [], None)
+        states, held = _read_states(limiter, stored), _unpack(requests, [key, "_t", id_col])
         mark_ms = state.getCurrentWatermarkMs()
-        passed = held["_t"] <= mark_ms * 1000
+        if not state.hasTimedOut:
+            held = _in_order(_joined([held, *[b.loc[b["_t"] > mark_ms * 1000, [key, "_t", id_col]] for b in batches]]), id_col)
+        passed = held["_t"] <= _next_mark(held, mark_ms, delay_ms)
         ready, waiting = held[passed], held[~passed]
         admitted = _decided(limiter, states, ready[key].tolist(), ready["_t"].tolist())
         # The state of a key with a waiting request may go too: that request comes after the watermark.
         kept, due = _live_states(limiter, states, mark_ms)
         if len(waiting):
             due = int(waiting["_t"].iloc[0]) // 1000
-        groups.keep(state, (*kept, *[waiting[c].tolist() for c in (key, "_t", id_col)]), due)
+        groups.keep(state, (*kept, _pack(waiting)), due)
         if admitted:
             yield _answers(ready, id_col, key, admitted)
 
     answers = groups.spread(src.filter(F.col(key).isNotNull()), key).applyInPandasWithState(
-        decide, _answer_schema(id_col, id_type, key, key_type), _state_schema(key_type, id_type), "append", GroupStateTimeout.EventTimeTimeout)
+        decide, _answer_schema(id_col, id_type, key, key_type), _state_schema(key_type), "append", GroupStateTimeout.EventTimeTimeout)
     return _unpacked(answers, id_col, key, ts)

@@ -68,10 +68,15 @@ def test_limiter_decides_requests_that_come_hours_late(spark, tmp_path):
     assert admitted == {0: True, 1: True, 2: True, 3: True, 4: True, 5: False, 6: False}
 
 
+def _stores(spark, folder):
+    """The state stores of a job, one for each of its stateful steps."""
+    steps = sorted(p.name for p in (folder / "checkpoint" / "state").iterdir() if p.name.isdigit())
+    return [spark.read.format("statestore").option("operatorId", i).load(f"{folder}/checkpoint") for i in steps]
+
+
 def _group_entries(spark, folder):
     """Entries of the state store that hold the states of a job's keys."""
-    stores = [spark.read.format("statestore").option("operatorId", i).load(f"{folder}/checkpoint") for i in (0, 1)]
-    return next(s for s in stores if s.select("key.*").columns == ["key_group"])
+    return next(s for s in _stores(spark, folder) if s.select("key.*").columns == ["key_group"])
 
 
 @pytest.mark.parametrize("decide, time", [(live_admission.arrival_decisions, "received_at"), (live_admission.event_time_decisions, "ts")])
@@ -96,7 +101,7 @@ def test_many_clients_share_few_state_entries(spark, tmp_path, decide, time):
 
 
 def test_known_requests_and_idle_groups_cost_little(spark, tmp_path):
-    """A request is remembered by id and arrival alone, and a group is not woken for each client that runs out."""
+    """Requests are remembered in the entry of their group, and a group is not woken for each client that runs out."""
     def build(stream):
         return live_admission.arrival_decisions(stream, traffic.limiters()["token_bucket"], late="1 minute")
 
@@ -105,14 +110,31 @@ def test_known_requests_and_idle_groups_cost_little(spark, tmp_path):
     same = keys.groupBy(F.pmod(F.xxhash64("k"), F.lit(groups.GROUPS)).alias("g")).agg(F.collect_list("k").alias("k")).first()["k"]
     _land(spark, tmp_path, 0, [(1, same[0], T0), (2, same[1], T0 + dt.timedelta(minutes=10))], REQUESTS)
     _run(spark, tmp_path, REQUESTS, build, "append")
-    stores = [spark.read.format("statestore").option("operatorId", i).load(f"{tmp_path}/checkpoint") for i in (0, 1)]
-    assert ["request_id", "received_at"] in [s.select("key.*").columns for s in stores]
+    assert [s.select("key.*").columns for s in _stores(spark, tmp_path)] == [["key_group"]]
     assert _group_entries(spark, tmp_path).select(F.explode("value.groupState.keys")).count() == 2
     _land(spark, tmp_path, 1, [(3, same[1], T0 + dt.timedelta(minutes=11))], REQUESTS)
     _run(spark, tmp_path, REQUESTS, build, "append")
     assert [r[0] for r in _group_entries(spark, tmp_path).select(F.explode("value.groupState.keys")).collect()] == [same[1]]
 
 
+@pytest.mark.parametrize("decide, time", [(live_admission.arrival_decisions, "received_at"), (live_admission.event_time_decisions, "ts")])
+def test_requests_leave_the_state_once_no_copy_can_count(spark, tmp_path, decide, time):
+    """A batch of ten days leaves only its last day behind, and a copy of any of its requests is not decided again."""
+    schema = f"request_id long, client_key string, {time} timestamp"
+    delay = {"late" if time == "received_at" else "delay": "1 day"}
+    rows = [(h, "a", T0 + dt.timedelta(hours=h)) for h in range(240)]
+    for part, landed in enumerate([rows, rows + [(240, "a", T0 + dt.timedelta(hours=240))], [(241, "a", T0 + dt.timedelta(days=20))]]):
+        _land(spark, tmp_path, part, landed, schema)
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
+        runs.run_available(decide(stream, traffic.token_bucket(), **delay), runs.append_once(f"{tmp_path}/out"),
+                           f"{tmp_path}/checkpoint", empty_batches=time == "ts")
+        if not part:
+            held = _group_entries(spark, tmp_path).select("value.groupState.requests").first()[0]
+            assert len(live_admission._unpack(held, [])) == 24
+    ids = sorted(r["request_id"] for r in batchlog.read_batches(spark, f"{tmp_path}/out").collect())
+    assert ids == list(range(242 if time == "received_at" else 241))
+
+
 def test_limiter_decides_copies_once_and_forgets_idle_clients(spark, tmp_path):
     """Copies of a request come back hours later, also when its client has left the state store."""
     def build(stream):
