@@ -241,6 +241,8 @@ def event_time_decisions(stream: DataFrame, limiter: Limiter, key: str = "client
         if admitted:
             yield _answers(ready, id_col, key, admitted)
 
-    answers = groups.spread(src.filter(F.col(key).isNotNull()), key).applyInPandasWithState(
+    # Rows without a key move the watermark too. The filter reads the time so that Spark leaves it behind the watermark.
+    keyed = src.filter(F.when(F.col("_t") > 0, F.col(key).isNotNull()))
+    answers = groups.spread(keyed, key).applyInPandasWithState(
         decide, _answer_schema(id_col, id_type, key, key_type), _state_schema(key_type), "append", GroupStateTimeout.EventTimeTimeout)
     return _unpacked(answers, id_col, key, ts)

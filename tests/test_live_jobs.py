@@ -119,11 +119,14 @@ def test_known_requests_and_idle_groups_cost_little(spark, tmp_path):
 
 @pytest.mark.parametrize("decide, time", [(live_admission.arrival_decisions, "received_at"), (live_admission.event_time_decisions, "ts")])
 def test_requests_leave_the_state_once_no_copy_can_count(spark, tmp_path, decide, time):
-    """A batch of ten days leaves only its last day behind, and a copy of any of its requests is not decided again."""
+    """A batch of ten days leaves only its last day behind, and a copy of any of its requests is not decided again.
+
+    In event-time order a last row without a client moves the watermark past the requests that wait.
+    """
     schema = f"request_id long, client_key string, {time} timestamp"
     delay = {"late" if time == "received_at" else "delay": "1 day"}
     rows = [(h, "a", T0 + dt.timedelta(hours=h)) for h in range(240)]
-    for part, landed in enumerate([rows, rows + [(240, "a", T0 + dt.timedelta(hours=240))], [(241, "a", T0 + dt.timedelta(days=20))]]):
+    for part, landed in enumerate([rows, rows + [(240, "a", T0 + dt.timedelta(hours=240))], [(None, None, T0 + dt.timedelta(days=20))]]):
         _land(spark, tmp_path, part, landed, schema)
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
         runs.run_available(decide(stream, traffic.token_bucket(), **delay), runs.append_once(f"{tmp_path}/out"),
@@ -132,7 +135,7 @@ def test_requests_leave_the_state_once_no_copy_can_count(spark, tmp_path, decide
             held = _group_entries(spark, tmp_path).select("value.groupState.requests").first()[0]
             assert len(live_admission._unpack(held, [])) == 24
     ids = sorted(r["request_id"] for r in batchlog.read_batches(spark, f"{tmp_path}/out").collect())
-    assert ids == list(range(242 if time == "received_at" else 241))
+    assert ids == list(range(241))
 
 
 def test_limiter_decides_copies_once_and_forgets_idle_clients(spark, tmp_path):
