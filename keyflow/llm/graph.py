@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.documents import stored
 
+#: Links for each file that a turn stores.
+FILE_LINKS = 200_000
 
-def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Link the neighbours of every node ``a`` to the smallest of them or ``a`` itself."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    joined = links.join(smallest, "a")
-    if larger_only:
-        return joined.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(smallest.select("a", "low"))
+
+def _turned(links: DataFrame) -> DataFrame:
+    """Links ``a > b`` rewired towards smaller nodes: first past ``b`` to its smallest neighbour, then to the smallest of ``a``."""
+    lows = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("low"))
+    past = links.join(lows, "b", "left").select("a", F.coalesce("low", "b").alias("b"))
+    smallest = past.withColumn("low", F.min("b").over(Window.partitionBy("a")))
+    moved = F.when(F.col("b") > F.col("low"), F.array("a", "b")).otherwise(F.array("a"))
+    return smallest.select(F.explode(moved).alias("a"), F.col("low").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,17 +28,16 @@ def components(links: DataFrame) -> DataFrame:
     component is a star around its smallest node; each turn is stored, and the
     number of turns grows with the logarithm of the component's size.
     """
-    def downward(df: DataFrame) -> DataFrame:
-        return df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    now = stored(downward(links), "components")
-    before, after = None, state(now)
+    def kept(df: DataFrame) -> tuple[DataFrame, dict]:
+        """The distinct links, stored, and what tells them from those of another turn."""
+        seen = Observation()
+        return stored(df.observe(seen, F.count("*").alias("links"), F.sum(
+            F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hashes")), "components"), seen.get
+
+    now, after = kept(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
+    before = None
     while before != after:
-        both = now.union(now.select("b", "a"))
-        turned = downward(_towards_smallest(both, larger_only=True))
-        now = stored(downward(_towards_smallest(turned, larger_only=False)), "components")
-        before, after = after, state(now)
+        before = after
+        # Turns over few links cost by their files.
+        now, after = kept(_turned(now).distinct().coalesce(12 + after["links"] // FILE_LINKS))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -98,7 +98,11 @@ class CountTree:
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the documents as all pairs above the similarity would, at most one for each document."""
+    """Links that connect the documents as all pairs above the similarity would.
+
+    Each document but the smallest of its group has one, to that smallest: the fewer steps
+    lie between documents, the fewer turns it takes to join the links of all tasks.
+    """
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = ids[order], [sets[k] for k in order]
     tree = CountTree(sets, percent)
@@ -106,7 +110,6 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     vocabulary, places = np.unique(np.concatenate(sets), return_inverse=True)
     seen = np.zeros(len(vocabulary), np.int64)
     group = np.arange(len(ids))
-    links = []
     for i in range(1, len(ids)):
         near = tree.near(i)
         if not len(near):
@@ -117,9 +120,9 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
         seen[places[offsets[i]:offsets[i + 1]]] = 0
         for j in near[100 * shared >= percent * (tree.sizes[near] + tree.sizes[i] - shared)]:
             if group[j] != group[i]:
-                links.append((int(ids[i]), int(ids[j])))
                 group[group == group[j]] = group[i]
-    return links
+    smallest = pd.Series(ids).groupby(group).transform("min")
+    return [(int(a), int(b)) for a, b in zip(ids, smallest) if a != b]
 
 
 def _links(texts: DataFrame, blocks: DataFrame, everywhere: Column, percent: int, words: int, chunk_shingles: int) -> DataFrame:

@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.llm import (block_repeats, decontamination, exact_dedup, jaccard_join, language_id, license_scan, mixing,
+from keyflow.llm import (block_repeats, decontamination, exact_dedup, graph, jaccard_join, language_id, license_scan, mixing,
                          personal_data, suffix_repeats, token_counts)
 from keyflow.llm.documents import documents
 
@@ -131,6 +131,26 @@ def test_similar_groups(docs, rows, chunk):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_similar_documents_link_to_the_smallest_of_their_group():
+    """A chain of texts, each near only the next, leaves no chain of links: those take many turns to join."""
+    sets = [np.arange(i, i + 100, dtype=np.uint64) for i in range(0, 30, 3)]
+    links = jaccard_join.linked(np.arange(20, 30), [*sets[5:], *sets[:5]], 90)
+    assert sorted(links) == [(i, 20) for i in range(21, 30)]
+
+
+def test_components_of_chains_stars_and_random_links(spark):
+    made = random.Random(3)
+    links = [(i, i + 1) for i in range(60)] + [(900, i) for i in range(800, 850)] + [
+        (made.randrange(200, 500), made.randrange(200, 500)) for _ in range(150)]
+    smallest = {n: n for link in links for n in link}
+    for _ in smallest:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    got = graph.components(spark.createDataFrame(links, "a long, b long"))
+    assert {tuple(r) for r in got.collect()} == {(n, c) for n, c in smallest.items() if n != c}
+    assert graph.components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def test_benchmark_leaks(spark, docs, rows):
     text = next(t for i, t in rows if i == 45 and t) + " and more words so that the item is long enough for one passage"
     words = text.split()
