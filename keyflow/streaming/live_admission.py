@@ -53,7 +53,7 @@ PACKED = 10_000
 def _state_schema(key_type: str) -> str:
     """One entry of the state store: the limiter states of its keys and the requests that it remembers.
 
-    Spark hands a group's entry over again with every few thousand of its rows, so what grows with the
+    Spark hands a group's entry over again with every Arrow batch of its rows, so what grows with the
     requests is kept as bytes (:func:`_pack`), which cost far less than arrays.
     """
     return f"keys array<{key_type}>, a array<long>, b array<long>, log array<array<long>>, requests binary"

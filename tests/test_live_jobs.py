@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.operators import admission
 from keyflow.plans import traffic
@@ -117,6 +119,21 @@ def test_known_requests_and_idle_groups_cost_little(spark, tmp_path):
     assert [r[0] for r in _group_entries(spark, tmp_path).select(F.explode("value.groupState.keys")).collect()] == [same[1]]
 
 
+def test_busy_group_gets_its_state_once_for_many_rows(spark, tmp_path):
+    """A group's state is handed over with every batch of its rows, so its rows must not come in small batches."""
+    def count(_, batches, state):
+        yield pd.DataFrame({"batches": [sum(1 for _ in batches)]})
+
+    def build(stream):
+        return groups.spread(stream, "client_key").applyInPandasWithState(count, "batches long", "n long", "append", GroupStateTimeout.NoTimeout)
+
+    before = spark.conf.get(runs.ARROW_ROWS)
+    spark.range(50_000).select(F.col("id").alias("request_id"), F.lit("a").alias("client_key")).write.parquet(f"{tmp_path}/in/0")
+    _run(spark, tmp_path, "request_id long, client_key string", build, "append")
+    assert [r["batches"] for r in batchlog.read_batches(spark, f"{tmp_path}/out").collect()] == [1]
+    assert spark.conf.get(runs.ARROW_ROWS) == before
+
+
 @pytest.mark.parametrize("decide, time", [(live_admission.arrival_decisions, "received_at"), (live_admission.event_time_decisions, "ts")])
 def test_requests_leave_the_state_once_no_copy_can_count(spark, tmp_path, decide, time):
     """A batch of ten days leaves only its last day behind, and a copy of any of its requests is not decided again.
