token_bucket_limit_plan: decide busy clients for all settings in one pass

Symptom: with one busy client, 0.038 GB of requests wrote 157.6 MB of shuffle data, four times the input.
Evidence: each of the twelve settings moved the busy client's requests twice more and was then joined to the others by request id; the plan had 79 exchanges and 60 joins.
Fix: bucket_decisions takes several buckets and decides them over the same moved and sorted requests; only the small rows of levels per time chunk exist for each bucket, so nothing is joined by id.
Effect: at 1 GB of input CPU 2142 -> 1638 s, shuffle 1.74 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 10221 -> 8451 s, shuffle 10.86 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 111 -> 61 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 3347 -> 2716 s, shuffle 2.43 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 839 -> 436 MB.

@@ -26,11 +26,14 @@ one group, folded once. The job runs in three steps:
    follows the time span, not the number of requests.
 3. Each chunk is folded again, concretely, from its true start state, giving
    the decisions. The decisions equal those of one ordered fold over the key.
+
+Several buckets share these steps: requests are moved and sorted once for all of them,
+and only the small rows of step 2 exist for each bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,6 +52,8 @@ MAX_HOT_KEYS = 10_000
 # Chunk number of a key folded in one piece.
 WHOLE_KEY = -(2 ** 63)
 
+Bucket = TokenBucket | LeakyBucketMeter
+
 # A piece maps start levels lo..hi (inclusive) to ``level + c`` when
 # ``const`` is false and to ``c`` when it is true.
 Piece = tuple[int, int, bool, int]
@@ -130,7 +135,7 @@ class _Algebra:
         return max(0, level - a) if self.leaky else min(self.cap, level + a)
 
 
-def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key: str = "client_key",
+def bucket_decisions(df: DataFrame, bucket: Bucket | Mapping[str, Bucket], key: str = "client_key",
                      ts: str = "ts", id_col: str = "request_id", keep: Sequence[str] = (),
                      out: str = "admitted", chunk_us: int = DEFAULT_CHUNK_US,
                      hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
@@ -147,6 +152,10 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     row (as :class:`keyflow.operators.admission.HomeNodeReset` does). Rows
     with a null key should be removed before.
 
+    ``bucket`` may also name several buckets, which are decided together: the output
+    then has a column for each name instead of ``out``. ``level_out`` and ``start``
+    belong to a single bucket.
+
     ``hot`` may give the hot keys (see :func:`keyflow.operators.kvlog.hot_keys`),
     for instance counted on raw input that is cheaper to scan. ``start`` resumes
     buckets from an earlier run: ``key``, ``level`` (in integer units, as
@@ -155,7 +164,10 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     """
     if chunk_us <= 0 or hot_rows < 1 or max_hot_keys < 1:
         raise ValueError("chunk, hot_rows and max_hot_keys must be positive")
-    alg = _Algebra(bucket)
+    buckets = dict(bucket) if isinstance(bucket, Mapping) else {out: bucket}
+    if not buckets or (len(buckets) > 1 and (level_out or start is not None)):
+        raise ValueError("give one bucket, or several without level_out and start")
+    algs = [_Algebra(b) for b in buckets.values()]
     resets = reset_col is not None
     passthrough = [id_col, key] + [c for c in keep if c not in (id_col, key)]
     aux = F.col(reset_col) if resets else F.lit(None).cast("string")
@@ -171,10 +183,11 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     key_field = src.schema[key]
     aux_type = src.schema["_aux"].dataType
 
-    # 1. Symbolic fold of each chunk.
+    # 1. Symbolic fold of each chunk. ``_kind`` is the number of the bucket.
     summary_schema = T.StructType([
         key_field,
         T.StructField("_chunk", T.LongType()),
+        T.StructField("_kind", T.IntegerType()),
         T.StructField("first_us", T.LongType()),
         T.StructField("last_us", T.LongType()),
         T.StructField("first_aux", aux_type),
@@ -188,36 +201,43 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         cur = None
-        pieces: list[Piece] = []
+        maps: list[list[Piece]] = []
         first = last = 0
         first_aux = last_aux = None
+
+        def finished() -> Iterator[tuple]:
+            for kind, pieces in enumerate(maps):
+                yield (*cur, kind, first, last, first_aux, last_aux, *map(list, zip(*pieces)))
+
         for pdf in batches:
             cols = [pdf[c].tolist() for c in (key, "_chunk", "_t", "_aux")]
             for k, ch, t, a in zip(*cols):
                 if cur is None or (k, ch) != cur:
                     if cur is not None:
-                        rows.append((*cur, first, last, first_aux, last_aux, *map(list, zip(*pieces))))
-                    cur, pieces, first, first_aux = (k, ch), alg.identity(), t, a
+                        rows.extend(finished())
+                    cur, maps, first, first_aux = (k, ch), [alg.identity() for alg in algs], t, a
                 elif resets and a != last_aux:
-                    pieces = alg.fresh()
+                    maps = [alg.fresh() for alg in algs]
                 else:
-                    pieces = alg.elapse(pieces, t - last)
-                pieces = alg.request(pieces)
+                    maps = [alg.elapse(pieces, t - last) for alg, pieces in zip(algs, maps)]
+                maps = [alg.request(pieces) for alg, pieces in zip(algs, maps)]
                 last, last_aux = t, a
             if rows:
                 yield pd.DataFrame(rows, columns=summary_schema.fieldNames())
                 rows = []
         if cur is not None:
-            rows.append((*cur, first, last, first_aux, last_aux, *map(list, zip(*pieces))))
+            rows.extend(finished())
             yield pd.DataFrame(rows, columns=summary_schema.fieldNames())
 
+    # Several buckets make each request far more work than its bytes tell, so partitions are not merged by size.
+    partitions = [int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if len(buckets) > 1 else []
     chunks = (base.join(hot, key).select(key, chunk.alias("_chunk"), "_t", id_col, "_aux")
-              .repartition(key, "_chunk")
+              .repartition(*partitions, key, "_chunk")
               .sortWithinPartitions(key, "_chunk", "_t", id_col)
               .mapInPandas(summarize, summary_schema))
 
-    # 2. Per key, the true start state of every chunk (null: start afresh).
-    start_schema = T.StructType([key_field, T.StructField("_chunk", T.LongType()),
+    # 2. Per key and bucket, the true start state of every chunk (null: start afresh).
+    start_schema = T.StructType([key_field, T.StructField("_chunk", T.LongType()), T.StructField("_kind", T.IntegerType()),
                                  T.StructField("_level", T.LongType()), T.StructField("_last", T.LongType())])
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,85 +245,92 @@ def bucket_decisions(df: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key:
         level = prev_last = prev_aux = None
         for pdf in batches:
             out_rows = []
-            cols = [pdf[c].tolist() for c in (key, "_chunk", "first_us", "last_us", "first_aux", "last_aux",
+            cols = [pdf[c].tolist() for c in (key, "_chunk", "_kind", "first_us", "last_us", "first_aux", "last_aux",
                                               "lo", "hi", "const", "c", "_level", "_last")]
-            for k, ch, first, last, first_aux, last_aux, lo, hi, const, c, saved, saved_us in zip(*cols):
-                if k != cur:
-                    cur, level, prev_aux = k, None, first_aux
+            for k, ch, kind, first, last, first_aux, last_aux, lo, hi, const, c, saved, saved_us in zip(*cols):
+                alg = algs[kind]
+                if (k, kind) != cur:
+                    cur, level, prev_aux = (k, kind), None, first_aux
                     if not pd.isna(saved):
                         level, prev_last = int(saved), int(saved_us)
                 if level is None or (resets and first_aux != prev_aux):
-                    out_rows.append((k, ch, None, None))
+                    out_rows.append((k, ch, kind, None, None))
                     start = alg.initial_level
                 else:
-                    out_rows.append((k, ch, level, prev_last))
+                    out_rows.append((k, ch, kind, level, prev_last))
                     start = alg.elapse_level(level, int(first) - prev_last)
                 pieces = [(int(a), int(b), bool(x), int(y)) for a, b, x, y in zip(lo, hi, const, c)]
                 level = _evaluate(pieces, int(start))
                 prev_last, prev_aux = int(last), last_aux
             yield pd.DataFrame(out_rows, columns=start_schema.fieldNames())
 
-    # One small row per (key, chunk); a key's rows are walked in chunk order.
+    # One small row per (key, chunk) and bucket; a key's rows are walked in chunk order.
     if start is None:
         chunks = chunks.select("*", *marker_cols)
     else:
         start = start.select(key, F.col("level").alias("_level"), F.col("last_us").alias("_last"))
         chunks = chunks.join(start, key, "left")
-    starts = (chunks.repartition(key).sortWithinPartitions(key, "_chunk")
+    starts = (chunks.repartition(key, "_kind").sortWithinPartitions(key, "_kind", "_chunk")
               .mapInPandas(chain, start_schema))
     if start is not None:
         # For a key that is split, this piece holds no request.
-        starts = starts.unionByName(start.withColumn("_chunk", F.lit(WHOLE_KEY)))
+        starts = starts.unionByName(start.withColumns({"_chunk": F.lit(WHOLE_KEY), "_kind": F.lit(0)}))
 
-    # 3. Concrete fold of each chunk from its true start (a marker row sorted
-    # first in its group); a whole key, with no marker, starts fresh.
-    marked = src.select("*", F.lit(1).alias("_kind"), *marker_cols)
+    # 3. Concrete fold of each chunk from its true start (a marker row for each bucket,
+    # sorted before the requests of its group); a whole key, with no marker, starts fresh.
+    marked = src.select("*", F.lit(len(buckets)).alias("_kind"), *marker_cols)
     markers = starts.select(
         *[F.lit(None).cast(src.schema[c].dataType).alias(c) if c != key else F.col(key) for c in passthrough],
         F.lit(None).cast("bigint").alias("_t"), F.lit(None).cast(aux_type).alias("_aux"), "_chunk",
-        F.lit(0).alias("_kind"), "_level", "_last")
-    return _final_pass(marked.unionByName(markers), bucket, key, id_col, passthrough, out, level_out, resets)
+        "_kind", "_level", "_last")
+    return _final_pass(marked.unionByName(markers), buckets, key, id_col, passthrough, level_out, resets)
 
 
-def _final_pass(rows: DataFrame, bucket: TokenBucket | LeakyBucketMeter, key: str, id_col: str,
-                passthrough: list[str], out: str, level_out: str | None, resets: bool) -> DataFrame:
-    """Fold every (key, chunk) group in order, starting from its marker's state or afresh."""
+def _final_pass(rows: DataFrame, buckets: Mapping[str, Bucket], key: str, id_col: str,
+                passthrough: list[str], level_out: str | None, resets: bool) -> DataFrame:
+    """Fold every (key, chunk) group in order, starting from its markers' states or afresh."""
     both = rows.repartition(key, "_chunk").sortWithinPartitions(key, "_chunk", "_kind", "_t", id_col)
     in_fields = {f.name: f for f in rows.schema.fields}
-    out_fields = [in_fields[c] for c in passthrough] + [T.StructField(out, T.BooleanType(), False)]
+    out_fields = [in_fields[c] for c in passthrough] + [T.StructField(n, T.BooleanType(), False) for n in buckets]
     if level_out:
         out_fields.append(T.StructField(level_out, T.LongType(), False))
     out_schema = T.StructType(out_fields)
     # Marker rows hold nulls, which turn integer columns of a batch into floats.
     integral = [c for c in passthrough if isinstance(in_fields[c].dataType, T.IntegralType)]
     unset = object()
+    lims = list(buckets.values())
+    fresh = [None] * len(lims)
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
+        states = list(fresh)
         cur = object()
         prev_aux = unset
         for pdf in batches:
             cols = [pdf[c].tolist() for c in (key, "_chunk", "_kind", "_level", "_last", "_t", "_aux")]
-            decided = []
+            decided: list[list[bool]] = [[] for _ in lims]
             levels = []
             for k, ch, kind, lv, ls, t, a in zip(*cols):
                 if (k, ch) != cur:
-                    cur, state, prev_aux = (k, ch), None, unset
-                if kind == 0:
-                    state = None if lv is None or pd.isna(lv) else (int(lv), int(ls))
+                    cur, states, prev_aux = (k, ch), list(fresh), unset
+                if kind < len(lims):
+                    states[kind] = None if lv is None or pd.isna(lv) else (int(lv), int(ls))
                     continue
                 if resets and prev_aux is not unset and a != prev_aux:
-                    state = None
+                    states = list(fresh)
                 prev_aux = a
-                state, ok = bucket.step(state, int(t))
-                decided.append(ok)
-                levels.append(state[0])
-            data = pdf[pdf["_kind"] == 1]
+                t = int(t)
+                for j, lim in enumerate(lims):
+                    states[j], ok = lim.step(states[j], t)
+                    decided[j].append(ok)
+                if level_out:
+                    levels.append(states[0][0])
+            data = pdf[pdf["_kind"] == len(lims)]
             if len(data):
                 res = data[passthrough].copy()
                 for c in integral:
                     res[c] = res[c].astype("Int64")
-                res[out] = decided
+                for n, passed in zip(buckets, decided):
+                    res[n] = passed
                 if level_out:
                     res[level_out] = levels
                 yield res

@@ -4,8 +4,8 @@ An ordered fold takes a key's requests one after the other, so a client with a l
 share of all traffic makes one long task. Each limiter has a way to cut such a key in time
 with the same decisions:
 
-* Buckets start from levels that chunks hand on (:mod:`keyflow.operators.bucket_scan`), and
-  clock-aligned windows are apart anyway.
+* Buckets start from levels that chunks hand on (:mod:`keyflow.operators.bucket_scan`), all
+  buckets in the same steps, and clock-aligned windows are apart anyway.
 * A **sliding log** admits few requests of a busy key, and each is found by a search in the
   times alone. So one pass over a key's times, packed by intervals, names the times at which requests
   are admitted; the requests themselves are then decided apart for each time.
@@ -141,8 +141,12 @@ def anchored_decisions(df: DataFrame, limiter: AnchoredWindow, key: str = "clien
         id_col, key, *[c for c in keep if c not in (id_col, key)], (F.row_number().over(in_window) <= limiter.limit).alias(out))
 
 
-def _cut(df: DataFrame, limiter: Limiter, hot: DataFrame, key: str, ts: str, id_col: str, keep: Sequence[str],
-         out: str) -> DataFrame:
+def _cut(df: DataFrame, limiters: Mapping[str, Limiter], hot: DataFrame, key: str, ts: str, id_col: str,
+         keep: Sequence[str]) -> DataFrame:
+    """Decisions of one limiter, or of several buckets, with every key cut in time."""
+    out, limiter = next(iter(limiters.items()))
+    if isinstance(limiter, bucket_scan.Bucket):
+        return bucket_scan.bucket_decisions(df, limiters, keep=keep, hot=hot, key=key, ts=ts, id_col=id_col)
     same = {"key": key, "ts": ts, "id_col": id_col, "out": out}
     if isinstance(limiter, SlidingLog):
         return sliding_log_decisions(df, limiter, keep=keep, **same)
@@ -150,7 +154,7 @@ def _cut(df: DataFrame, limiter: Limiter, hot: DataFrame, key: str, ts: str, id_
         return anchored_decisions(df, limiter, keep=keep, **same)
     if isinstance(limiter, ClockWindow):
         return admission.clock_window_admission(df, limiter.limit, limiter.width, **same)
-    return bucket_scan.bucket_decisions(df, limiter, keep=keep, hot=hot, **same)
+    raise TypeError(f"{limiter.name} cannot be cut in time")
 
 
 def decisions(df: DataFrame, limiters: Mapping[str, Limiter], key: str = "client_key", ts: str = "ts",
@@ -158,7 +162,8 @@ def decisions(df: DataFrame, limiters: Mapping[str, Limiter], key: str = "client
     """Decisions of one or more limiters for every row, as :func:`keyflow.operators.admission.fold_decisions`.
 
     The keys of ``hot`` (by default those of :func:`keyflow.operators.kvlog.hot_keys`) are cut in time
-    for each limiter; all other keys are folded once for all limiters. ``id_col`` must be unique.
+    for each limiter, once for all buckets; all other keys are folded once for all limiters.
+    ``id_col`` must be unique.
     """
     hot = kvlog.hot_keys(df.select(key), key) if hot is None else hot
     # A bounded list, settled here so that no later step counts again.
@@ -168,8 +173,10 @@ def decisions(df: DataFrame, limiters: Mapping[str, Limiter], key: str = "client
     hot = df.sparkSession.createDataFrame(busy, hot.select(key).schema)
     others = admission.fold_decisions(df.join(F.broadcast(hot), key, "left_anti"), limiters, key=key, ts=ts, id_col=id_col, keep=keep)
     rows = df.join(F.broadcast(hot), key, "left_semi")
+    buckets = {n: lim for n, lim in limiters.items() if isinstance(lim, bucket_scan.Bucket)}
+    parts = ([buckets] if buckets else []) + [{n: lim} for n, lim in limiters.items() if n not in buckets]
     decided = None
-    for name, limiter in limiters.items():
-        own = _cut(rows, limiter, hot, key, ts, id_col, keep if decided is None else (), name)
-        decided = own if decided is None else decided.join(own.select(id_col, name), id_col)
+    for part in parts:
+        own = _cut(rows, part, hot, key, ts, id_col, keep if decided is None else ())
+        decided = own if decided is None else decided.join(own.select(id_col, *part), id_col)
     return others.unionByName(decided.select(*others.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import US_PER_SECOND
 from keyflow.operators import admission, busy_keys
-from keyflow.operators.admission import AnchoredWindow, SlidingLog
+from keyflow.operators.admission import AnchoredWindow, LeakyBucketMeter, Rate, SlidingLog, TokenBucket
 from keyflow.plans import traffic
 
 
@@ -65,6 +65,26 @@ def test_all_limiters_with_some_busy_clients(spark, sf0001):
     _same(got, want, names)
 
 
+def test_busy_clients_move_once_for_all_buckets(spark):
+    """More bucket settings add no shuffle and no join, and decide as an ordered fold does."""
+    minute = 60 * US_PER_SECOND
+    # An empty text is a client like any other.
+    reqs = _dense(spark, random.Random(5), clients=3).replace("c0", "", "client_key").cache()
+    hot = spark.createDataFrame([("",), ("c1",)], "client_key string")
+    buckets = {"small": TokenBucket(5, Rate(1, minute)), "large": TokenBucket(50, Rate(10, minute)),
+               "half": TokenBucket(2.5, Rate(0.5, minute)), "leaky": LeakyBucketMeter(20, Rate(5, minute))}
+
+    def moves(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange hashpartitioning"), plan.count("Join")
+
+    got = busy_keys.decisions(reqs, buckets, keep=["ts"], hot=hot)
+    want = admission.fold_decisions(reqs, buckets, keep=["ts"])
+    assert got.columns == want.columns
+    _same(got, want, list(buckets))
+    assert moves(got) == moves(busy_keys.decisions(reqs, {"small": buckets["small"]}, keep=["ts"], hot=hot))
+
+
 def test_a_busy_client_spreads_over_tasks(spark):
     """Each pause starts a span of its own, and openings are found block by block."""
     reqs = _dense(spark, random.Random(1), clients=1)
