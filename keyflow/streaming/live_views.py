@@ -28,6 +28,7 @@ instance on a heartbeat row carrying a later time and no item.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -73,26 +74,28 @@ def arrival_closed_counts(stream: DataFrame, width_us: int = US_PER_HOUR, close_
                .withWatermark("_closes", f"{open_us} microseconds").dropDuplicates([id_col, "_closes"])
                .filter(F.col("_arrived") < F.col("_w") + F.lit(open_us)).select("_w", item, "_closes"))
     item_type = counted.schema[item].dataType.simpleString()
-    out_schema = f"window_start timestamp, {item} {item_type}, views long"
 
     def count(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = state.get if state.exists else ([], [], [])
-        parts = [pd.DataFrame({"_w": stored[0], item: stored[1], "views": stored[2]})]
+        # Most calls hold few counts, which dictionaries merge much cheaper than data frames do.
+        counts: defaultdict[int, Counter] = defaultdict(Counter)
+        for window, name, views in zip(*(state.get if state.exists else ((), (), ()))):
+            counts[window][name] = views
         if not state.hasTimedOut:
-            parts += [b[["_w", item]].assign(views=1) for b in batches]
-        counts = pd.concat([p for p in parts if len(p)]).groupby(["_w", item], as_index=False, sort=False)["views"].sum()
+            for batch in batches:
+                for (window, name), views in batch.groupby(["_w", item], sort=False).size().items():
+                    counts[window][name] += views
+        due = {window: -(-(window + open_us) // 1000) for window in counts}
         # The same rule in every group, so that a window's items all come in one batch.
-        closed = -(-(counts["_w"] + open_us) // 1000) < state.getCurrentWatermarkMs()
-        still_open = counts[~closed]
-        due = -(-(int(still_open["_w"].min()) + open_us) // 1000) if len(still_open) else None
-        groups.keep(state, tuple(still_open[c].tolist() for c in ("_w", item, "views")), due)
-        if closed.any():
-            done = counts[closed]
-            yield pd.DataFrame({"window_start": pd.to_datetime(done["_w"], unit="us", utc=True), item: done[item], "views": done["views"]})
+        closed = [window for window in counts if due[window] < state.getCurrentWatermarkMs()]
+        done = [(window, name, views) for window in closed for name, views in counts.pop(window).items()]
+        still_open = [(window, name, views) for window in counts for name, views in counts[window].items()]
+        groups.keep(state, tuple(map(list, zip(*still_open))), min((due[window] for window in counts), default=None))
+        if done:
+            yield pd.DataFrame(done, columns=["_w", item, "views"])
 
     return groups.spread(counted.filter(F.col(item).isNotNull()), item).applyInPandasWithState(
-        count, out_schema, f"windows array<long>, items array<{item_type}>, views array<long>", "append",
-        GroupStateTimeout.EventTimeTimeout)
+        count, f"_w long, {item} {item_type}, views long", f"windows array<long>, items array<{item_type}>, views array<long>",
+        "append", GroupStateTimeout.EventTimeTimeout).select(F.timestamp_micros("_w").alias("window_start"), item, "views")
 
 
 def watermark_closed_counts(stream: DataFrame, width: str = "1 hour", delay: str = "1 hour",

@@ -200,6 +200,19 @@ def test_views_count_until_their_window_closes_in_any_order(spark, tmp_path):
     assert hours == {0: {"x": 2, "y": 4}, 2: {"n": 1}, 4: {"n": 1}, 48: {"z": 1}}
 
 
+def test_hourly_counts_take_copies_once_and_items_as_exact_text(spark, tmp_path):
+    """Made-up views: copies in one landing and in the next, no item, an empty item, a blank at the end."""
+    schema = "view_id long, item string, viewed_at timestamp, received_at timestamp"
+    landed = [[(1, ""), (1, ""), (2, None), (3, "A"), (4, "a ")], [(1, ""), (5, ""), (6, "a ")]]
+    for part, rows in enumerate(landed):
+        _land(spark, tmp_path, part, [(*row, T0, T0) for row in rows], schema)
+        _run(spark, tmp_path, schema, live_views.arrival_closed_counts, "append")
+    _land(spark, tmp_path, 2, [(7, None, *[T0 + dt.timedelta(days=1)] * 2)], schema)
+    _run(spark, tmp_path, schema, live_views.arrival_closed_counts, "append")
+    counts = batchlog.read_batches(spark, f"{tmp_path}/out").select("window_start", "item", "views").collect()
+    assert sorted(map(tuple, counts)) == [(T0, "", 2), (T0, "A", 1), (T0, "a ", 2)]
+
+
 def test_items_of_all_windows_share_few_state_entries(spark, tmp_path):
     schema = "view_id long, item string, viewed_at timestamp, received_at timestamp"
     at = [T0 + dt.timedelta(hours=h) for h in range(3)]
